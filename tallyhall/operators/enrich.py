@@ -267,7 +267,7 @@ def missing_currency_rates(lines: DataFrame, locations: DataFrame, currency_rate
     Lines are counted per store and day first (combined map-side), so the joins see one row per store-day.
     """
     per_day = lines.groupBy("loc_code", "date_skey").agg(F.count(F.lit(1)).alias("lines"))
-    stores = bounded_broadcast(locations.select(F.col("loc_code").alias("_loc"), "currency_code"))
+    stores = bounded_broadcast(locations.select(F.col("loc_code").alias("_loc"), "currency_code").distinct())
     with_cur = per_day.join(stores, F.col("loc_code") == F.col("_loc"), "inner").drop("_loc")
     rates = currency_rates.select(F.col("currency_code").alias("_cur"), F.col("rate_date").alias("_date")).distinct()
     cond = (F.col("currency_code") == F.col("_cur")) & (day_of_key(F.col("date_skey")) == F.col("_date"))

@@ -128,6 +128,7 @@ def stage_groups(staged: DataFrame) -> DataFrame:
     return staged.groupBy(*ITEM).agg(
         _sum_if(raw_level, c).alias("raw_rows"),
         _sum_if(day_part_level, c).alias("day_part_rows"),
+        _sum_if(before_join(DAY_PART_ORD, HOUR_RANGE_ORD), c).alias("star_rows"),
         _sum_if(merged_level, c).alias("merged_rows"),
         _sum_if(merged_level & (F.col(GROUP_ROWS) == 1), c).alias("unique_rows"),
         _sum_if(merged_level & (F.col(GROUP_ROWS) > 1), c).alias("duplicate_rows"),
@@ -138,18 +139,22 @@ def stage_groups(staged: DataFrame) -> DataFrame:
     )
 
 
-def stage_counts_per_day(groups: DataFrame) -> DataFrame:
-    """Row counts of the job's input and of every stage output, per brand and day."""
+def stage_counts_per_day(groups: DataFrame, with_star_rows: bool = False) -> DataFrame:
+    """Row counts of the job's input and of every stage output, per brand and day.
+
+    With ``with_star_rows``, also ``star_rows``: the rows the lookup star alone yields for the day's lines.
+    """
     per_day = groups.groupBy(*DAY).agg(
         *[F.sum(c).cast("long").alias(c) for c in
-          ("raw_rows", "day_part_rows", "merged_rows", "unique_rows", "duplicate_rows", "final_rows")]
+          ("raw_rows", "day_part_rows", "star_rows", "merged_rows", "unique_rows", "duplicate_rows", "final_rows")]
     )
     same_as = {
         "keyed_rows": "day_part_rows", "measured_rows": "day_part_rows", "enriched_rows": "merged_rows",
         "priced_rows": "merged_rows", "mapped_rows": "merged_rows", "ratio_rows": "duplicate_rows",
         "sequenced_rows": "duplicate_rows", "flagged_rows": "duplicate_rows", "deduped_rows": "final_rows",
     }
-    return per_day.select(*DAY, *[F.col(same_as.get(c, c)).alias(c) for c in STAGE_COUNT_COLUMNS])
+    extra = ["star_rows"] if with_star_rows else []
+    return per_day.select(*DAY, *[F.col(same_as.get(c, c)).alias(c) for c in STAGE_COUNT_COLUMNS], *extra)
 
 
 def build_sales_fact(lines: DataFrame, run: RunLookups) -> DataFrame:
