@@ -22,8 +22,12 @@ def _data_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields if f.name not in PARTITION_COLUMNS]
 
 
+# Codes are compared exactly, so leading and trailing spaces must survive the round trip.
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def _write_csv(df: DataFrame, path: str, mode: str, partitioned: bool = True) -> None:
-    w = df.write.option("header", True).mode(mode)
+    w = df.write.option("header", True).options(**_KEEP_SPACES).mode(mode)
     if partitioned:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS)
     w.csv(path)
@@ -72,6 +76,7 @@ def read_tracking_table(spark: SparkSession, path: str, schema: T.StructType) ->
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .options(**_KEEP_SPACES)
         .csv(path)
         .select(*[f.name for f in schema.fields])
     )
