@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import iso_text
 from tallyhall.functions.status import joined_key_text
+from tallyhall.operators.lookup import bounded_rows
 from tallyhall.sources.schemas import ITEM_HISTORY_SNAPSHOT_COLUMNS, ITEM_MASTER_COLUMNS
 
 
@@ -65,15 +66,21 @@ def row_count_check(
     )
 
 
+def choose_copy(primary: DataFrame, legacy: DataFrame, primary_rows: int, legacy_rows: int) -> tuple[DataFrame, str]:
+    """The legacy copy when the row counts differ, else the primary copy, and the name of the chosen source."""
+    if primary_rows != legacy_rows:
+        return legacy, "legacy"
+    return primary, "primary"
+
+
 def source_fallback(primary: DataFrame, legacy: DataFrame) -> tuple[DataFrame, str]:
     """The legacy copy when the row counts differ, else the primary copy, and the name of the chosen source.
 
-    Only two counts of small dimension tables reach the driver; the chosen copy is returned as a plain scan so later
-    joins can broadcast it.
+    Both counts come from one job and only they reach the driver; the chosen copy is returned as a plain scan so
+    later joins can broadcast it.
     """
-    if primary.count() != legacy.count():
-        return legacy, "legacy"
-    return primary, "primary"
+    n = bounded_rows({"primary": primary, "legacy": legacy}, None)
+    return choose_copy(primary, legacy, n["primary"], n["legacy"])
 
 
 @dataclass(frozen=True)
@@ -86,20 +93,40 @@ class CheckedItems:
     master_source: str
 
 
+def item_copies(
+    brand: str,
+    item_history: DataFrame,
+    item_history_primary: DataFrame,
+    item_master: DataFrame,
+    item_master_primary: DataFrame,
+) -> dict[str, DataFrame]:
+    """The four copies the source check compares, restricted to the brand (legacy history to current rows)."""
+    return {
+        "history_primary": primary_for_brand(item_history_primary, brand, ITEM_HISTORY_SNAPSHOT_COLUMNS),
+        "history_legacy": current_dim_snapshot(item_history, brand),
+        "master_primary": primary_for_brand(item_master_primary, brand, ITEM_MASTER_COLUMNS),
+        "master_legacy": brand_item_master(item_master, brand),
+    }
+
+
 def checked_item_tables(
     brand: str,
     item_history: DataFrame,
     item_history_primary: DataFrame,
     item_master: DataFrame,
     item_master_primary: DataFrame,
+    counts: dict[str, int] | None = None,
 ) -> CheckedItems:
-    """Run the source check for both item tables of one brand, once per run."""
-    h_legacy = current_dim_snapshot(item_history, brand)
-    h_primary = primary_for_brand(item_history_primary, brand, ITEM_HISTORY_SNAPSHOT_COLUMNS)
-    m_legacy = brand_item_master(item_master, brand)
-    m_primary = primary_for_brand(item_master_primary, brand, ITEM_MASTER_COLUMNS)
-    history, h_src = source_fallback(h_primary, h_legacy)
-    master, m_src = source_fallback(m_primary, m_legacy)
+    """Run the source check for both item tables of one brand, once per run.
+
+    ``counts`` may hold the four copies' row counts (keys as in :func:`item_copies`) measured in a shared job.
+    """
+    copies = item_copies(brand, item_history, item_history_primary, item_master, item_master_primary)
+    n = counts if counts is not None else bounded_rows(copies, None)
+    history, h_src = choose_copy(copies["history_primary"], copies["history_legacy"], n["history_primary"],
+                                 n["history_legacy"])
+    master, m_src = choose_copy(copies["master_primary"], copies["master_legacy"], n["master_primary"],
+                                n["master_legacy"])
     return CheckedItems(history, h_src, master, m_src)
 
 

@@ -76,14 +76,16 @@ def annotate_duplicates(
     ordered = w.orderBy(*[F.col(c).asc_nulls_last() for c in order + (tie_break or [])])
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     c = F.col(COPIES)
-    out = weighted.withColumn(GROUP_ROWS, F.sum(c).over(w)).withColumn(
-        FIRST_SEQ, (F.coalesce(F.sum(c).over(before), F.lit(0)) + 1).cast("int")
-    )
-    if "orig_sales_amt" in weighted.columns:
-        out = out.withColumn(_AMT_TOTAL, F.sum(F.col("orig_sales_amt") * c).over(w))
-    if "disc_amt" in weighted.columns:
-        out = out.withColumn(_DISC_TOTAL, F.sum(F.col("disc_amt") * c).over(w))
-    return out
+    cols = {
+        GROUP_ROWS: F.sum(c).over(w),
+        FIRST_SEQ: (F.coalesce(F.sum(c).over(before), F.lit(0)) + 1).cast("int"),
+    }
+    present = set(weighted.columns)
+    if "orig_sales_amt" in present:
+        cols[_AMT_TOTAL] = F.sum(F.col("orig_sales_amt") * c).over(w)
+    if "disc_amt" in present:
+        cols[_DISC_TOTAL] = F.sum(F.col("disc_amt") * c).over(w)
+    return weighted.withColumns(cols)
 
 
 def _share(part: Column, total: Column) -> Column:
@@ -94,9 +96,10 @@ def _share(part: Column, total: Column) -> Column:
 def with_ratios(annotated: DataFrame) -> DataFrame:
     """Each row's share of its group's sales amount and discount, NULL when the numerator or the group sum is NULL
     or 0; the shares of a group with a non-zero sum add up to 1."""
-    return annotated.withColumn("ratio_amount", _share(F.col("orig_sales_amt"), F.col(_AMT_TOTAL))).withColumn(
-        "ratio_discount", _share(F.col("disc_amt"), F.col(_DISC_TOTAL))
-    )
+    return annotated.withColumns({
+        "ratio_amount": _share(F.col("orig_sales_amt"), F.col(_AMT_TOTAL)),
+        "ratio_discount": _share(F.col("disc_amt"), F.col(_DISC_TOTAL)),
+    })
 
 
 def finish_branches(annotated: DataFrame) -> DataFrame:
@@ -106,13 +109,11 @@ def finish_branches(annotated: DataFrame) -> DataFrame:
     ``is_duplicate`` false, ``first_seq`` 1 and NULL ratios. Working totals are dropped.
     """
     dup = F.col(GROUP_ROWS) > 1
-    with_r = with_ratios(annotated)
-    return (
-        with_r.withColumn("is_duplicate", dup)
-        .withColumn("ratio_amount", F.when(dup, F.col("ratio_amount")))
-        .withColumn("ratio_discount", F.when(dup, F.col("ratio_discount")))
-        .drop(_AMT_TOTAL, _DISC_TOTAL)
-    )
+    return annotated.withColumns({
+        "is_duplicate": dup,
+        "ratio_amount": F.when(dup, _share(F.col("orig_sales_amt"), F.col(_AMT_TOTAL))),
+        "ratio_discount": F.when(dup, _share(F.col("disc_amt"), F.col(_DISC_TOTAL))),
+    }).drop(_AMT_TOTAL, _DISC_TOTAL)
 
 
 def weighted_lines(lines: DataFrame, columns: list[str]) -> DataFrame:

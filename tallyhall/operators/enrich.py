@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.dates import day_of_key, iso_weekday, minute_of_day
 from tallyhall.functions.quantity import qty_value
 from tallyhall.functions.status import joined_key_text
-from tallyhall.operators.lookup import bounded_broadcast, with_match_ordinal
+from tallyhall.operators.lookup import DEFAULT_BROADCAST_ROWS, bounded_broadcast, is_small, with_match_ordinal
 
 MINUTES_PER_DAY = 1440
 
@@ -37,18 +37,32 @@ def _expand_minutes(bands: DataFrame) -> DataFrame:
 
 def with_day_part_inputs(lines: DataFrame) -> DataFrame:
     """ISO weekday of the business day and minute of the sale time, which keeps its business day overnight."""
-    return lines.withColumn("iso_weekday", iso_weekday(day_of_key(F.col("date_skey")))).withColumn(
-        "minute", minute_of_day(F.col("trans_ts"))
+    return lines.withColumns(
+        {"iso_weekday": iso_weekday(day_of_key(F.col("date_skey"))), "minute": minute_of_day(F.col("trans_ts"))}
     )
 
 
-def attach_day_part(lines: DataFrame, day_parts: DataFrame) -> DataFrame:
+def _prepared(
+    df: DataFrame, keys: list[str], ordinal: str, rows: int | None, max_rows: int, expansion: int = 1
+) -> DataFrame:
+    """A lookup numbered by join key and hinted for broadcast when its measured size (times ``expansion``, the most
+    rows one source row can become) is within the bound."""
+    if rows is None:
+        rows = df.limit(max_rows + 1).count()
+    small = is_small(rows * expansion, max_rows)
+    numbered = with_match_ordinal(df, keys, ordinal, small)
+    return F.broadcast(numbered) if small else numbered
+
+
+def attach_day_part(
+    lines: DataFrame, day_parts: DataFrame, rows: int | None = None, max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Left join to day parts on weekday and minute band; adds ``day_part_no`` (and ``day_part_name``)."""
     lines = with_day_part_inputs(lines)
-    bands = _expand_minutes(
-        day_parts.select(F.col("iso_weekday").alias("_wd"), "from_minute", "to_minute", "day_part_no", "day_part_name")
-    )
-    bands = bounded_broadcast(with_match_ordinal(bands, ["_wd", "_minute"], DAY_PART_ORD))
+    src = day_parts.select(F.col("iso_weekday").alias("_wd"), "from_minute", "to_minute", "day_part_no", "day_part_name")
+    if rows is None:
+        rows = src.limit(max_rows + 1).count()
+    bands = _prepared(_expand_minutes(src), ["_wd", "_minute"], DAY_PART_ORD, rows, max_rows, MINUTES_PER_DAY)
     cond = (F.col("iso_weekday") == F.col("_wd")) & (F.col("minute") == F.col("_minute"))
     return lines.join(bands, cond, "left").drop("_wd", "_minute")
 
@@ -57,12 +71,16 @@ def day_part_lookup(lines: DataFrame, day_parts: DataFrame) -> DataFrame:
     return attach_day_part(lines, day_parts).select("land_id", "date_skey", "iso_weekday", "minute", "day_part_no")
 
 
-def attach_hour_range(lines: DataFrame, hour_ranges: DataFrame) -> DataFrame:
+def attach_hour_range(
+    lines: DataFrame, hour_ranges: DataFrame, rows: int | None = None, max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Left join to hour ranges on the minute of the sale time; adds ``hour_range_skey``."""
     if "minute" not in lines.columns:
         lines = lines.withColumn("minute", minute_of_day(F.col("trans_ts")))
-    bands = _expand_minutes(hour_ranges.select("hour_range_skey", "from_minute", "to_minute"))
-    bands = bounded_broadcast(with_match_ordinal(bands, ["_minute"], HOUR_RANGE_ORD))
+    src = hour_ranges.select("hour_range_skey", "from_minute", "to_minute")
+    if rows is None:
+        rows = src.limit(max_rows + 1).count()
+    bands = _prepared(_expand_minutes(src), ["_minute"], HOUR_RANGE_ORD, rows, max_rows, MINUTES_PER_DAY)
     return lines.join(bands, F.col("minute") == F.col("_minute"), "left").drop("_minute")
 
 
@@ -76,12 +94,12 @@ def derive_line_keys(lines: DataFrame) -> DataFrame:
     A NULL part is written as empty text, so every separator is kept.
     """
     c = F.col
-    return lines.withColumn(
-        "uniqu_ticket_number", joined_key_text(c("loc_code"), c("date_skey"), c("ticket_id"), sep="-")
-    ).withColumn(
-        "item_sales_bkey",
-        joined_key_text(c("brand"), c("date_skey"), c("loc_code"), c("ticket_id"), c("ticket_seq"), c("ticket_sub_seq")),
-    )
+    return lines.withColumns({
+        "uniqu_ticket_number": joined_key_text(c("loc_code"), c("date_skey"), c("ticket_id"), sep="-"),
+        "item_sales_bkey": joined_key_text(
+            c("brand"), c("date_skey"), c("loc_code"), c("ticket_id"), c("ticket_seq"), c("ticket_sub_seq")
+        ),
+    })
 
 
 def derive_line_measures(lines: DataFrame) -> DataFrame:
@@ -92,12 +110,12 @@ def derive_line_measures(lines: DataFrame) -> DataFrame:
     """
     q = qty_value(F.col("qty"))
     same = F.coalesce(F.col("main_item_code") == F.col("detail_item_code"), F.lit(False))
-    return (
-        lines.withColumn("qty_value", q)
-        .withColumn("unit_price", F.when(F.col("qty_value") != 0, F.col("orig_sales_amt").cast("double") / F.col("qty_value")))
-        .withColumn("main_item_qty", F.when(same, F.col("qty_value")).otherwise(F.lit(0.0)))
-        .withColumn("detail_item_qty", F.when(same, F.lit(0.0)).otherwise(F.col("qty_value")))
-    )
+    return lines.withColumns({
+        "qty_value": q,
+        "unit_price": F.when(q != 0, F.col("orig_sales_amt").cast("double") / q),
+        "main_item_qty": F.when(same, q).otherwise(F.lit(0.0)),
+        "detail_item_qty": F.when(same, F.lit(0.0)).otherwise(q),
+    })
 
 
 ORDER_STATUS_RANK = {"PLACED": 1, "ACCEPTED": 2, "COMPLETED": 3, "CANCELLED": 4}
@@ -123,10 +141,12 @@ def online_order_current(online_orders: DataFrame) -> DataFrame:
     return online_orders.groupBy("olo_order_id").agg(best).select("_row.*")
 
 
-def _lookup(df: DataFrame, keys: dict[str, str], payload: dict[str, str], ordinal: str, max_rows: int) -> DataFrame:
+def _lookup(
+    df: DataFrame, keys: dict[str, str], payload: dict[str, str], ordinal: str, max_rows: int, rows: int | None = None
+) -> DataFrame:
     """Project a lookup to renamed keys and payload plus a match ordinal, broadcast when small enough."""
     proj = df.select(*[F.col(k).alias(a) for k, a in keys.items()], *[F.col(p).alias(a) for p, a in payload.items()])
-    return bounded_broadcast(with_match_ordinal(proj, list(keys.values()), ordinal), max_rows)
+    return _prepared(proj, list(keys.values()), ordinal, rows, max_rows)
 
 
 def _left(lines: DataFrame, lookup: DataFrame, pairs: list[tuple[Column, str]]) -> DataFrame:
@@ -137,7 +157,9 @@ def _left(lines: DataFrame, lookup: DataFrame, pairs: list[tuple[Column, str]])
     return lines.join(lookup, cond, "left").drop(*[a for _, a in pairs])
 
 
-def attach_channel(lines: DataFrame, sales_channels: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def attach_channel(
+    lines: DataFrame, sales_channels: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, rows: int | None = None
+) -> DataFrame:
     """Left join to sales channels on the raw code: matched ``sales_channel_code``, description and method groups."""
     ch = _lookup(
         sales_channels,
@@ -147,6 +169,7 @@ def attach_channel(lines: DataFrame, sales_channels: DataFrame, max_rows: int =
          "sales_method_type": "sales_method_type"},
         "_o_channel",
         max_rows,
+        rows,
     )
     return _left(lines, ch, [(F.col("org_sales_channel_code"), "_ch_key")])
 
@@ -154,9 +177,10 @@ def attach_channel(lines: DataFrame, sales_channels: DataFrame, max_rows: int =
 def apply_channel_mapping(enriched: DataFrame) -> DataFrame:
     """Conformed channel code: the matched code, or the raw code itself when unmatched; ``mapped`` tells which."""
     mapped = F.col("_o_channel").isNotNull()
-    return enriched.withColumn("mapped", mapped).withColumn(
-        "sales_channel_code", F.when(mapped, F.col("sales_channel_code")).otherwise(F.col("org_sales_channel_code"))
-    )
+    return enriched.withColumns({
+        "mapped": mapped,
+        "sales_channel_code": F.when(mapped, F.col("sales_channel_code")).otherwise(F.col("org_sales_channel_code")),
+    })
 
 
 def map_codes(lines: DataFrame, sales_channels: DataFrame) -> DataFrame:
@@ -173,36 +197,40 @@ def star_enrich(
     item_master: DataFrame,
     orders_current: DataFrame,
     currency_rates: DataFrame,
-    max_broadcast_rows: int = 2_000_000,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    sizes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Left-join lines to store, channel, item history and item master (main and detail item), online order and
     currency rate. ``item_history`` and ``item_master`` are the copies chosen by the source check for the brand.
 
     Every combination of matches is a row; each join leaves an ordinal column (``_o_*``) for stage counting.
+    ``sizes`` holds measured row counts by lookup name (locations, sales_channels, item_history, item_master,
+    orders, currency_rates); lookups without one are counted before planning.
     """
     n = max_broadcast_rows
+    size = (sizes or {}).get
     loc = _lookup(locations, {"loc_code": "_loc_key"},
                   {"loc_skey": "loc_skey", "store_name": "store_name", "store_chi_name": "store_chi_name",
-                   "currency_code": "currency_code"}, "_o_loc", n)
+                   "currency_code": "currency_code"}, "_o_loc", n, size("locations"))
     out = _left(lines, loc, [(F.col("loc_code"), "_loc_key")])
-    out = attach_channel(out, sales_channels, n)
+    out = attach_channel(out, sales_channels, n, size("sales_channels"))
     for role in ("main", "detail"):
         code = F.col(f"{role}_item_code")
         hist = _lookup(item_history, {"brand": "_h_brand", "pos_fcode": "_h_code"},
                        {"scd_item_skey": f"{role}_scd_item_skey", "pos_item_desc": f"{role}_item_desc"},
-                       f"_o_{role}_hist", n)
+                       f"_o_{role}_hist", n, size("item_history"))
         out = _left(out, hist, [(F.col("brand"), "_h_brand"), (code, "_h_code")])
         master = _lookup(item_master, {"brand": "_m_brand", "pos_fcode": "_m_code"},
                          {"item_skey": f"{role}_item_skey", "food_type": f"{role}_food_type",
                           "non_food_type": f"{role}_non_food_type"},
-                         f"_o_{role}_master", n)
+                         f"_o_{role}_master", n, size("item_master"))
         out = _left(out, master, [(F.col("brand"), "_m_brand"), (code, "_m_code")])
     orders = _lookup(orders_current, {"olo_order_id": "_ord_key"},
                      {"order_mode": "order_mode", "platform": "order_platform",
-                      "deliver_long": "deliver_long", "deliver_lat": "deliver_lat"}, "_o_order", n)
+                      "deliver_long": "deliver_long", "deliver_lat": "deliver_lat"}, "_o_order", n, size("orders"))
     out = _left(out, orders, [(F.col("order_ref"), "_ord_key")])
     rates = _lookup(currency_rates, {"currency_code": "_r_cur", "rate_date": "_r_date"},
-                    {"rate_to_base": "rate_to_base"}, "_o_rate", n)
+                    {"rate_to_base": "rate_to_base"}, "_o_rate", n, size("currency_rates"))
     return _left(out, rates, [(F.col("currency_code"), "_r_cur"), (day_of_key(F.col("date_skey")), "_r_date")])
 
 
@@ -216,13 +244,17 @@ def derive_money_measures(enriched: DataFrame) -> DataFrame:
     net = sales - discount; gross profit = net - cost. A NULL rate makes all of them NULL. Exact decimal."""
     rate = F.col("rate_to_base")
     zero = F.lit(0).cast("decimal(18,2)")
-    return (
-        enriched.withColumn("sales_base", _cents(F.col("orig_sales_amt") * rate))
-        .withColumn("disc_base", _cents(F.coalesce(F.col("disc_amt"), zero) * rate))
-        .withColumn("cost_base", _cents(F.col("cost_amt") * rate))
-        .withColumn("net_sales_base", (F.col("sales_base") - F.col("disc_base")).cast("decimal(18,2)"))
-        .withColumn("gross_profit_base", (F.col("net_sales_base") - F.col("cost_base")).cast("decimal(18,2)"))
-    )
+    sales = _cents(F.col("orig_sales_amt") * rate)
+    disc = _cents(F.coalesce(F.col("disc_amt"), zero) * rate)
+    cost = _cents(F.col("cost_amt") * rate)
+    net = (sales - disc).cast("decimal(18,2)")
+    return enriched.withColumns({
+        "sales_base": sales,
+        "disc_base": disc,
+        "cost_base": cost,
+        "net_sales_base": net,
+        "gross_profit_base": (net - cost).cast("decimal(18,2)"),
+    })
 
 
 def unmatched_lookup_counts(
@@ -231,7 +263,7 @@ def unmatched_lookup_counts(
     sales_channels: DataFrame,
     item_master: DataFrame,
     online_orders: DataFrame,
-    max_broadcast_rows: int = 2_000_000,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per brand and day: lines, and lines whose store, channel, item or (non-NULL) online order finds no lookup row.
 

@@ -14,21 +14,45 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast for ``lookup`` only when it holds at most ``max_rows`` rows."""
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
+def bounded_rows(tables: dict[str, DataFrame], max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> dict[str, int]:
+    """Row counts of several tables in one Spark job, each capped at ``max_rows + 1`` (exact with ``None``).
+
+    Only one row per table reaches the driver.
+    """
+    parts = None
+    for name, df in tables.items():
+        src = df if max_rows is None else df.limit(max_rows + 1)
+        part = src.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
+        parts = part if parts is None else parts.unionByName(part)
+    if parts is None:
+        return {}
+    return {r.name: r.rows for r in parts.collect()}
+
+
+def is_small(rows: int | None, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    return rows is not None and rows <= max_rows
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
+    """Hint a broadcast for ``lookup`` only when it holds at most ``max_rows`` rows.
+
+    ``rows`` is an already measured row count (or an upper bound); without it the lookup is counted here.
+    """
+    if rows is None:
+        rows = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if rows <= max_rows else lookup
 
 
-def with_match_ordinal(lookup: DataFrame, keys: list[str], name: str) -> DataFrame:
+def with_match_ordinal(lookup: DataFrame, keys: list[str], name: str, small: bool = False) -> DataFrame:
     """Number the rows sharing a join key 1, 2, ... in ``name``.
 
     After a left join, the rows whose ordinal is 1 or NULL are exactly the rows that existed before the join, so a
-    single pass can count every stage even when a repeated lookup key multiplies lines.
+    single pass can count every stage even when a repeated lookup key multiplies lines. A ``small`` lookup (one that
+    will be broadcast) is numbered in a single partition, which needs no shuffle.
     """
     order = [F.col(c) for c in lookup.columns]
-    return lookup.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    src = lookup.coalesce(1) if small else lookup
+    return src.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
 
 def before_join(*ordinals: str) -> Column:

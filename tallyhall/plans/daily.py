@@ -26,7 +26,7 @@ from tallyhall.functions.dates import date_spine
 from tallyhall.functions.quantity import is_bad_qty
 from tallyhall.functions.status import diff_percent
 from tallyhall.operators.conform import SALES_FACT_SCHEMA, conform_schema
-from tallyhall.operators.dimensions import CheckedItems, checked_item_tables
+from tallyhall.operators.dimensions import CheckedItems, checked_item_tables, item_copies
 from tallyhall.operators.duplicates import COPIES, FIRST_SEQ, GROUP_ROWS, annotate_duplicates, collapse_copies, finish_branches
 from tallyhall.operators.enrich import (
     DAY_PART_ORD,
@@ -41,7 +41,7 @@ from tallyhall.operators.enrich import (
     online_order_current,
     star_enrich,
 )
-from tallyhall.operators.lookup import before_join
+from tallyhall.operators.lookup import DEFAULT_BROADCAST_ROWS, before_join, bounded_rows
 from tallyhall.operators.reconcile import (
     DAY,
     ITEM,
@@ -51,7 +51,7 @@ from tallyhall.operators.reconcile import (
     item_counts_per_day,
     legacy_item_totals,
 )
-from tallyhall.session import checkpoint_dir
+from tallyhall.session import checkpoint_dir, materialize
 from tallyhall.sources.schemas import DAILY_SUMMARY, ITEM_DIFF, STAGE_COUNT_COLUMNS
 from tallyhall.sources.tables import Lookups, brand_days, read_lookups, read_table
 from tallyhall.sources.tracking import APPEND, REPLACE, read_item_diff, read_summary, write_tracking_table
@@ -69,13 +69,28 @@ class RunLookups:
     day_parts: DataFrame
     hour_ranges: DataFrame
     orders_current: DataFrame
+    sizes: dict[str, int]
 
 
-def prepare_run(lookups: Lookups, brand: str) -> RunLookups:
-    """Check the item dimensions for the brand (two small counts per table) and reduce the order feed to current rows."""
-    items = checked_item_tables(
-        brand, lookups.item_history, lookups.item_history_primary, lookups.item_master, lookups.item_master_primary
-    )
+def prepare_run(lookups: Lookups, brand: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> RunLookups:
+    """Check the item dimensions for the brand and measure every lookup, all in one Spark job.
+
+    The four item copies are counted exactly (the source check compares their counts); the other lookups are counted
+    up to the broadcast bound, which decides how each is joined. The order feed is reduced to current rows.
+    """
+    copies = item_copies(brand, lookups.item_history, lookups.item_history_primary, lookups.item_master,
+                         lookups.item_master_primary)
+    orders = online_order_current(lookups.online_orders)
+    capped = {
+        "locations": lookups.locations, "sales_channels": lookups.sales_channels,
+        "currency_rates": lookups.currency_rates, "day_parts": lookups.day_parts,
+        "hour_ranges": lookups.hour_ranges, "orders": orders,
+    }
+    sizes = {**bounded_rows(copies, None), **bounded_rows(capped, max_broadcast_rows)}
+    items = checked_item_tables(brand, lookups.item_history, lookups.item_history_primary, lookups.item_master,
+                                lookups.item_master_primary, counts=sizes)
+    sizes["item_history"] = sizes["history_primary" if items.history_source == "primary" else "history_legacy"]
+    sizes["item_master"] = sizes["master_primary" if items.master_source == "primary" else "master_legacy"]
     return RunLookups(
         brand=brand,
         items=items,
@@ -84,7 +99,8 @@ def prepare_run(lookups: Lookups, brand: str) -> RunLookups:
         currency_rates=lookups.currency_rates,
         day_parts=lookups.day_parts,
         hour_ranges=lookups.hour_ranges,
-        orders_current=online_order_current(lookups.online_orders),
+        orders_current=orders,
+        sizes=sizes,
     )
 
 
@@ -105,13 +121,13 @@ def sales_line_stages(lines: DataFrame, run: RunLookups, columns: list[str] | No
     """
     cols = list(dict.fromkeys([*STAGE_INPUT_COLUMNS, *(columns or [])]))
     weighted = collapse_copies(lines.select(*cols))
-    s1 = attach_day_part(weighted, run.day_parts)
+    s1 = attach_day_part(weighted, run.day_parts, run.sizes["day_parts"])
     s3 = derive_line_measures(derive_line_keys(s1))
     s4 = star_enrich(s3, run.locations, run.sales_channels, run.items.history, run.items.master,
-                     run.orders_current, run.currency_rates)
+                     run.orders_current, run.currency_rates, sizes=run.sizes)
     s6 = apply_channel_mapping(derive_money_measures(s4))
     merged = finish_branches(annotate_duplicates(s6, tie_break=[DAY_PART_ORD, *STAR_ORDS]))
-    return attach_hour_range(merged, run.hour_ranges)
+    return attach_hour_range(merged, run.hour_ranges, run.sizes["hour_ranges"])
 
 
 def _sum_if(cond: Column, weight: Column) -> Column:
@@ -295,9 +311,9 @@ def run_days(
     lines = read_table(spark, root, "ticket_lines").where(day_filter)
     legacy = read_table(spark, root, "legacy_sales").where(day_filter)
     spine = spark.createDataFrame([(d,) for d in days], "date_skey int")
-    groups = stage_groups(sales_line_stages(lines, run)).checkpoint(eager=True)
-    diff = item_diff_rows(groups, legacy).checkpoint(eager=True)
-    summary = summary_rows(spark, brand, spine, groups, diff).checkpoint(eager=True)
+    groups = materialize(stage_groups(sales_line_stages(lines, run)), "stage_groups")
+    diff = materialize(item_diff_rows(groups, legacy), "item_diff")
+    summary = materialize(summary_rows(spark, brand, spine, groups, diff), "daily_summary")
     write_tracking_table(diff, out.item_diff, ITEM_DIFF, mode, brand, days)
     write_tracking_table(summary, out.daily_summary, DAILY_SUMMARY, mode, brand, days)
     return summary

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -32,3 +32,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the checkpoint folder for one run's tables; nothing is created until written."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and return a scan of it, cutting the lineage.
+
+    Unlike an eager ``checkpoint()`` of an unpersisted plan, the plan runs once; the written table survives the loss
+    of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -25,6 +25,7 @@ from tallyhall.operators.monitoring import with_lateness
 from tallyhall.operators.quality import LINE_COLUMNS, read_landed_lines
 from tallyhall.operators.reconcile import ITEM, compare_totals, legacy_item_totals
 from tallyhall.sources.schemas import ONLINE_ORDERS, TICKET_LINES
+from tallyhall.session import materialize
 from tallyhall.sources.state import merge_current_orders, merge_state, read_current_orders, read_state
 
 
@@ -166,11 +167,11 @@ def stream_item_totals(
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         held = read_state(s, state, SURVIVOR_SCHEMA).join(batch.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
-        old_days = held.select("brand", "date_skey").distinct().checkpoint(eager=True)
+        old_days = materialize(held.select("brand", "date_skey").distinct(), "touched_days")
         merge_survivors(s, batch, state, batch_id)
         days = old_days.union(batch.select("brand", "date_skey")).distinct()
         survivors = read_state(s, state, SURVIVOR_SCHEMA).join(F.broadcast(days), ["brand", "date_skey"], "left_semi")
-        fresh = item_totals_of(survivors).checkpoint(eager=True)
+        fresh = materialize(item_totals_of(survivors), "item_totals")
         (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("brand", "date_skey").parquet(totals))
 
