@@ -477,3 +477,20 @@ def stream_online_order_state(spark: SparkSession, root: str) -> DataFrame:
     state, progress = _stream_paths(spark, "stream_orders")
     st.stream_online_order_state(spark, st.read_order_stream(spark, root, "online_orders.parquet"), state, progress)
     return st.read_current_orders(spark, state)
+
+
+# Further jobs in the same domain
+
+
+def store_amount_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Net sales amount per day, store and item against the legacy warehouse, exactly in decimal."""
+    by = ["brand", "date_skey", "loc_code", "detail_item_code"]
+    return rec.amount_reconcile_items(_lines(spark, root), _legacy(spark, root), by=by)
+
+
+def late_days_to_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand and day: lines landing more than 48 hours after the day closed and the worst lateness, the re-run
+    worklist."""
+    from tallyhall.streaming import lines as st
+
+    return st.days_to_rerun(st.late_rows(read_table(spark, root, "ticket_lines")))

@@ -222,3 +222,30 @@ SELECT coalesce(l.brand, n.brand) AS brand, coalesce(l.date_skey, n.date_skey) A
        CAST(coalesce(n.new_amt, 0) - coalesce(l.legacy_amt, 0) AS DECIMAL(38, 2)) AS diff_amt
 FROM l FULL JOIN n ON l.brand = n.brand AND l.date_skey = n.date_skey AND l.detail_item_code = n.detail_item_code
 """
+
+STORE_AMOUNT_RECONCILE = f"""
+WITH {_LINES}, {_SURVIVORS},
+n AS (SELECT brand, date_skey, loc_code, detail_item_code, sum(orig_sales_amt - coalesce(disc_amt, 0)) AS new_amt
+      FROM survivors GROUP BY ALL),
+l AS (SELECT brand, date_skey, loc_code, detail_item_code, sum(net_sales_amt) AS legacy_amt
+      FROM legacy_sales WHERE brand = {_BRAND} AND {_RANGE} GROUP BY ALL)
+SELECT coalesce(l.brand, n.brand) AS brand, coalesce(l.date_skey, n.date_skey) AS date_skey,
+       coalesce(l.loc_code, n.loc_code) AS loc_code, coalesce(l.detail_item_code, n.detail_item_code) AS detail_item_code,
+       CASE WHEN l.date_skey IS NOT NULL AND n.date_skey IS NOT NULL THEN 'both'
+            WHEN l.date_skey IS NOT NULL THEN 'legacy_only' ELSE 'new_only' END AS presence,
+       CAST(l.legacy_amt AS DECIMAL(38, 2)) AS legacy_amt, CAST(n.new_amt AS DECIMAL(38, 2)) AS new_amt,
+       CAST(coalesce(n.new_amt, 0) - coalesce(l.legacy_amt, 0) AS DECIMAL(38, 2)) AS diff_amt
+FROM l FULL JOIN n ON l.brand = n.brand AND l.date_skey = n.date_skey AND l.loc_code = n.loc_code
+                  AND l.detail_item_code = n.detail_item_code
+"""
+
+LATE_DAYS_TO_RERUN = """
+WITH landed AS (SELECT DISTINCT land_id, brand, date_skey, loaded_at FROM ticket_lines),
+late AS (
+    SELECT brand, date_skey,
+           date_diff('microsecond', CAST(strptime(CAST(date_skey AS VARCHAR), '%Y%m%d') AS DATE) + INTERVAL 1 DAY,
+                     loaded_at) / 3.6e9 AS hours_late
+    FROM landed)
+SELECT brand, date_skey, count(*) AS late_lines, max(hours_late) AS max_hours_late
+FROM late WHERE hours_late > 48.0 GROUP BY brand, date_skey
+"""

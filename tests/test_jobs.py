@@ -36,6 +36,8 @@ CASES = {
     "derive_line_keys": jobs.derive_line_keys,
     "item_mismatch_history": jobs.item_mismatch_history,
     "amount_reconcile_items": jobs.amount_reconcile_items,
+    "store_amount_reconcile": jobs.store_amount_reconcile,
+    "late_days_to_rerun": jobs.late_days_to_rerun,
 }
 
 
