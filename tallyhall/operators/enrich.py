@@ -149,16 +149,22 @@ def _lookup(
     return _prepared(proj, list(keys.values()), ordinal, rows, max_rows)
 
 
-def _left(lines: DataFrame, lookup: DataFrame, pairs: list[tuple[Column, str]]) -> DataFrame:
+def _left(lines: DataFrame, lookup: DataFrame, pairs: list[tuple[Column, str]], drop_keys: bool = True) -> DataFrame:
+    """Left join on renamed lookup keys; the key copies are dropped unless the caller drops them later in one go."""
     cond = None
     for fact_col, key_alias in pairs:
         e = fact_col == F.col(key_alias)
         cond = e if cond is None else cond & e
-    return lines.join(lookup, cond, "left").drop(*[a for _, a in pairs])
+    joined = lines.join(lookup, cond, "left")
+    return joined.drop(*[a for _, a in pairs]) if drop_keys else joined
 
 
 def attach_channel(
-    lines: DataFrame, sales_channels: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, rows: int | None = None
+    lines: DataFrame,
+    sales_channels: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    rows: int | None = None,
+    drop_keys: bool = True,
 ) -> DataFrame:
     """Left join to sales channels on the raw code: matched ``sales_channel_code``, description and method groups."""
     ch = _lookup(
@@ -171,7 +177,7 @@ def attach_channel(
         max_rows,
         rows,
     )
-    return _left(lines, ch, [(F.col("org_sales_channel_code"), "_ch_key")])
+    return _left(lines, ch, [(F.col("org_sales_channel_code"), "_ch_key")], drop_keys)
 
 
 def apply_channel_mapping(enriched: DataFrame) -> DataFrame:
@@ -212,26 +218,31 @@ def star_enrich(
     loc = _lookup(locations, {"loc_code": "_loc_key"},
                   {"loc_skey": "loc_skey", "store_name": "store_name", "store_chi_name": "store_chi_name",
                    "currency_code": "currency_code"}, "_o_loc", n, size("locations"))
-    out = _left(lines, loc, [(F.col("loc_code"), "_loc_key")])
-    out = attach_channel(out, sales_channels, n, size("sales_channels"))
+    out = _left(lines, loc, [(F.col("loc_code"), "_loc_key")], False)
+    out = attach_channel(out, sales_channels, n, size("sales_channels"), drop_keys=False)
     for role in ("main", "detail"):
         code = F.col(f"{role}_item_code")
         hist = _lookup(item_history, {"brand": "_h_brand", "pos_fcode": "_h_code"},
                        {"scd_item_skey": f"{role}_scd_item_skey", "pos_item_desc": f"{role}_item_desc"},
                        f"_o_{role}_hist", n, size("item_history"))
-        out = _left(out, hist, [(F.col("brand"), "_h_brand"), (code, "_h_code")])
+        out = _left(out, hist.withColumnsRenamed({"_h_brand": f"_h_brand_{role}", "_h_code": f"_h_code_{role}"}),
+                    [(F.col("brand"), f"_h_brand_{role}"), (code, f"_h_code_{role}")], False)
         master = _lookup(item_master, {"brand": "_m_brand", "pos_fcode": "_m_code"},
                          {"item_skey": f"{role}_item_skey", "food_type": f"{role}_food_type",
                           "non_food_type": f"{role}_non_food_type"},
                          f"_o_{role}_master", n, size("item_master"))
-        out = _left(out, master, [(F.col("brand"), "_m_brand"), (code, "_m_code")])
+        out = _left(out, master.withColumnsRenamed({"_m_brand": f"_m_brand_{role}", "_m_code": f"_m_code_{role}"}),
+                    [(F.col("brand"), f"_m_brand_{role}"), (code, f"_m_code_{role}")], False)
     orders = _lookup(orders_current, {"olo_order_id": "_ord_key"},
                      {"order_mode": "order_mode", "platform": "order_platform",
                       "deliver_long": "deliver_long", "deliver_lat": "deliver_lat"}, "_o_order", n, size("orders"))
-    out = _left(out, orders, [(F.col("order_ref"), "_ord_key")])
+    out = _left(out, orders, [(F.col("order_ref"), "_ord_key")], False)
     rates = _lookup(currency_rates, {"currency_code": "_r_cur", "rate_date": "_r_date"},
                     {"rate_to_base": "rate_to_base"}, "_o_rate", n, size("currency_rates"))
-    return _left(out, rates, [(F.col("currency_code"), "_r_cur"), (day_of_key(F.col("date_skey")), "_r_date")])
+    out = _left(out, rates, [(F.col("currency_code"), "_r_cur"), (day_of_key(F.col("date_skey")), "_r_date")], False)
+    keys = ["_loc_key", "_ch_key", "_ord_key", "_r_cur", "_r_date"]
+    keys += [f"{k}_{role}" for role in ("main", "detail") for k in ("_h_brand", "_h_code", "_m_brand", "_m_code")]
+    return out.drop(*keys)
 
 
 def _cents(x: Column) -> Column:

@@ -78,8 +78,10 @@ def sampled_line_audit(lines: DataFrame, fraction: float = 0.01, seed: int = 7)
     partitioning or task retries.
     """
     cols = ["land_id", *LINE_KEY, "date_skey", "detail_item_code", "qty"]
-    surv = surviving_lines(lines, cols)
-    return surv.where(_unit_hash(seed, LINE_KEY) < F.lit(float(fraction))).select(*cols)
+    # The draw depends on the line key only, so every version of a drawn key is kept and the rest are dropped before
+    # the survivor choice: only about ``fraction`` of the rows reach its shuffle.
+    drawn = lines.where(_unit_hash(seed, LINE_KEY) < F.lit(float(fraction)))
+    return surviving_lines(drawn, cols).select(*cols)
 
 
 def store_volume_trend(lines: DataFrame) -> DataFrame:

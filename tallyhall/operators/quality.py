@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.quantity import is_bad_qty
 from tallyhall.operators.lookup import bounded_broadcast
+from tallyhall.session import balanced
 from tallyhall.sources.schemas import TICKET_LINES
 
 LINE_COLUMNS = [f.name for f in TICKET_LINES.fields]
@@ -47,7 +48,8 @@ def quarantine_bad_lines(lines: DataFrame, locations: DataFrame, quarantine_path
     """Append failing rows with their reasons to the quarantine table (Parquet, partitioned by brand and day) and
     return the clean rows for the next stage."""
     tagged = tag_failures(lines, locations)
-    quarantine_rows(tagged).write.mode("append").partitionBy("brand", "date_skey").parquet(quarantine_path)
+    failing = balanced(quarantine_rows(tagged), "brand", "date_skey")
+    failing.write.mode("append").partitionBy("brand", "date_skey").parquet(quarantine_path)
     return clean_rows(tagged)
 
 
@@ -85,7 +87,7 @@ def ingest_ticket_lines(spark: SparkSession, lines: DataFrame, table_path: str)
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         new = batch
-    new.write.mode("append").partitionBy("brand", "date_skey").parquet(table_path)
+    balanced(new, "brand", "date_skey").write.mode("append").partitionBy("brand", "date_skey").parquet(table_path)
     return new
 
 

@@ -81,10 +81,11 @@ def prepare_run(lookups: Lookups, brand: str, max_broadcast_rows: int = DEFAULT_
     copies = item_copies(brand, lookups.item_history, lookups.item_history_primary, lookups.item_master,
                          lookups.item_master_primary)
     orders = online_order_current(lookups.online_orders)
+    # The raw feed's row count bounds the current orders, so the reduction is never run just to be measured.
     capped = {
         "locations": lookups.locations, "sales_channels": lookups.sales_channels,
         "currency_rates": lookups.currency_rates, "day_parts": lookups.day_parts,
-        "hour_ranges": lookups.hour_ranges, "orders": orders,
+        "hour_ranges": lookups.hour_ranges, "orders": lookups.online_orders,
     }
     sizes = {**bounded_rows(copies, None), **bounded_rows(capped, max_broadcast_rows)}
     items = checked_item_tables(brand, lookups.item_history, lookups.item_history_primary, lookups.item_master,
@@ -298,9 +299,9 @@ def run_days(
 ) -> DataFrame:
     """Run the job for the given days of one brand and store its outputs; returns the summary rows written.
 
-    The aggregated per-item groups and the diff rows are checkpointed (reliably, in the session's checkpoint folder),
-    so both sinks read materialized aggregates instead of re-running the fact plan. Diff rows are written before
-    summary rows; a day is finished once its summary row exists.
+    The aggregated per-item groups and the diff rows are written once as tables in the session's checkpoint folder,
+    so both sinks and the returned summary read materialized aggregates instead of re-running the fact plan. Diff
+    rows are written before summary rows; a day is finished once its summary row exists.
     """
     checkpoint_dir(spark)
     if not days:
@@ -313,7 +314,7 @@ def run_days(
     spine = spark.createDataFrame([(d,) for d in days], "date_skey int")
     groups = materialize(stage_groups(sales_line_stages(lines, run)), "stage_groups")
     diff = materialize(item_diff_rows(groups, legacy), "item_diff")
-    summary = materialize(summary_rows(spark, brand, spine, groups, diff), "daily_summary")
+    summary = summary_rows(spark, brand, spine, groups, diff)
     write_tracking_table(diff, out.item_diff, ITEM_DIFF, mode, brand, days)
     write_tracking_table(summary, out.daily_summary, DAILY_SUMMARY, mode, brand, days)
     return summary

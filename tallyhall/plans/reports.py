@@ -13,6 +13,7 @@ from tallyhall.functions.dates import iso_text, key_of_day, strict_day_of_key
 from tallyhall.functions.status import is_mismatch, match_status
 from tallyhall.operators.duplicates import LINE_KEY, surviving_lines
 from tallyhall.functions.quantity import qty_value
+from tallyhall.operators.lookup import bounded_broadcast
 from tallyhall.operators.reconcile import DAY
 
 
@@ -81,9 +82,13 @@ def day_item_counts(diff: DataFrame, day: int | None = None) -> DataFrame:
 def item_probe(lines: DataFrame, item_code: str) -> DataFrame:
     """Every surviving line of one item code (exact, case and spaces included) with its parsed quantity.
 
-    The code filter runs after the survivor choice, since an earlier version may carry another code.
+    The code filter runs after the survivor choice, since an earlier version may carry another code; only line keys
+    that ever carried the code go through that choice.
     """
-    surv = surviving_lines(lines, ["date_skey", *LINE_KEY, "detail_item_code", "qty"])
+    cols = ["date_skey", *LINE_KEY, "detail_item_code", "qty", "load_seq", "land_id"]
+    keys = lines.where(F.col("detail_item_code") == F.lit(item_code)).select(*LINE_KEY).distinct()
+    candidates = lines.select(*cols).join(bounded_broadcast(keys), LINE_KEY, "left_semi")
+    surv = surviving_lines(candidates, ["date_skey", *LINE_KEY, "detail_item_code", "qty"])
     return surv.where(F.col("detail_item_code") == F.lit(item_code)).select(
         "date_skey", *LINE_KEY, "detail_item_code", qty_value(F.col("qty")).alias("qty_value")
     )

@@ -44,3 +44,9 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     path = scratch_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def balanced(df: DataFrame, *columns: str) -> DataFrame:
+    """Group rows by the given (partition) columns before a partitioned write, so each folder gets few, similar-sized
+    files; adaptive execution splits a hot group across tasks and merges small ones."""
+    return df.hint("rebalance", *columns)

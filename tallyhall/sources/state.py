@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhall.operators.enrich import online_order_current
-from tallyhall.session import checkpoint_dir, materialize
+from tallyhall.session import balanced, checkpoint_dir, materialize
 from tallyhall.sources.schemas import ONLINE_ORDERS
 
 BUCKET = "_bucket"
@@ -68,7 +68,7 @@ def merge_state(
     else:
         merged = new.select(*cols)
     merged = merged.withColumn(BUCKET, bucket_of(key, buckets)).withColumn(BATCH, F.lit(batch_id).cast("long"))
-    merged = materialize(merged, "state_merge")
+    merged = materialize(balanced(merged, BUCKET), "state_merge")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     return merged.select(*cols)
 

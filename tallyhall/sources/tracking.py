@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhall.session import balanced
 from tallyhall.sources.schemas import DAILY_SUMMARY, ITEM_DIFF, REQUIRED_SUMMARY_COLUMNS
 
 PARTITION_COLUMNS = ["brand", "date_skey"]
@@ -27,6 +28,8 @@ _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fa
 
 
 def _write_csv(df: DataFrame, path: str, mode: str, partitioned: bool = True) -> None:
+    if partitioned:
+        df = balanced(df, *PARTITION_COLUMNS)
     w = df.write.option("header", True).options(**_KEEP_SPACES).mode(mode)
     if partitioned:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS)

@@ -25,7 +25,7 @@ from tallyhall.operators.monitoring import with_lateness
 from tallyhall.operators.quality import LINE_COLUMNS, read_landed_lines
 from tallyhall.operators.reconcile import ITEM, compare_totals, legacy_item_totals
 from tallyhall.sources.schemas import ONLINE_ORDERS, TICKET_LINES
-from tallyhall.session import materialize
+from tallyhall.session import balanced, materialize
 from tallyhall.sources.state import merge_current_orders, merge_state, read_current_orders, read_state
 
 
@@ -79,7 +79,7 @@ def _ingest_batch(table: str):
         except Exception as err:  # the first batch creates the table
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
-        rows.write.mode("append").partitionBy("brand", "date_skey").parquet(table)
+        balanced(rows, "brand", "date_skey").write.mode("append").partitionBy("brand", "date_skey").parquet(table)
 
     return handle
 
@@ -172,7 +172,7 @@ def stream_item_totals(
         days = old_days.union(batch.select("brand", "date_skey")).distinct()
         survivors = read_state(s, state, SURVIVOR_SCHEMA).join(F.broadcast(days), ["brand", "date_skey"], "left_semi")
         fresh = materialize(item_totals_of(survivors), "item_totals")
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (balanced(fresh, "brand", "date_skey").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("brand", "date_skey").parquet(totals))
 
     return _run(stream, handle, checkpoint, available_now)
@@ -221,7 +221,7 @@ def stream_late_lines(
         except Exception as err:  # the first late batch creates the table
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
-        rows.write.mode("append").partitionBy("brand", "date_skey").parquet(table)
+        balanced(rows, "brand", "date_skey").write.mode("append").partitionBy("brand", "date_skey").parquet(table)
 
     return _run(stream, handle, checkpoint, available_now)
 
