@@ -448,7 +448,7 @@ def _streamed_totals(spark: SparkSession, root: str) -> DataFrame:
     from tallyhall.streaming import lines as st
 
     base = scratch_dir(spark, "stream_totals")
-    st.stream_item_totals(spark, st.read_line_stream(spark, root, "ticket_lines.parquet"), f"{base}/survivors",
+    st.stream_item_totals(spark, st.read_line_stream(spark, root, "ticket_lines.parquet"), f"{base}/survivor_log",
                           f"{base}/totals", f"{base}/progress")
     return st.read_item_totals(spark, f"{base}/totals")
 
@@ -476,7 +476,7 @@ def stream_online_order_state(spark: SparkSession, root: str) -> DataFrame:
 
     state, progress = _stream_paths(spark, "stream_orders")
     st.stream_online_order_state(spark, st.read_order_stream(spark, root, "online_orders.parquet"), state, progress)
-    return st.read_current_orders(spark, state)
+    return st.read_order_state(spark, state)
 
 
 # Further jobs in the same domain

@@ -1,32 +1,40 @@
 """Structured Streaming jobs over arriving ticket lines and order events.
 
-Each job reads a file stream with the declared schema and applies every micro-batch with ``foreachBatch`` to a stored
-table. Progress lives in the query's checkpoint folder, and every table update is idempotent per batch id, so a restart
-from saved progress at any point neither loses nor repeats rows. Results depend only on the rows received, never on
-arrival order or batch boundaries.
-
-* ``ingest``: append lines whose landing id is not yet in the partitioned line table.
-* ``dedup``: keep the surviving version of every line key in a current-state table.
-* ``item totals``: keep per-item totals of surviving lines, recomputed for the days a batch touches.
-* ``reconcile``: compare the streamed totals with the static legacy table.
-* ``late lines``: route lines landing long after their business day closed to a late-rows table.
-* ``order state``: keep the current row of every online order.
+Each job reads a file stream with the declared schema. Progress and operator state live in the query's checkpoint
+folder, so a restart from saved progress neither loses nor repeats rows, and results depend only on the rows received,
+never on arrival order or batch boundaries. Work per micro-batch grows with the batch, not with the history:
+
+* ``ingest``: streaming ``dropDuplicates`` on the landing id (state keyed by id) into the exactly-once file sink,
+  partitioned by brand and day.
+* ``late lines``: lateness filter, then the same de-duplication and sink.
+* ``dedup``: a streaming aggregation per line key (``min_by`` of the version order, rows received) in update mode;
+  each micro-batch appends the keys it changed to a survivor log, and readers keep each key's latest row.
+* ``item totals``: each batch turns changed survivors into signed contributions (the new version in, the replaced
+  version out) and adds them to the totals of the days they touch.
+* ``reconcile``: streamed totals against the static legacy table.
+* ``order state``: a streaming ``max_by`` per order (latest update, then status rank) into an order log.
+
+State stores grow with the number of keys ever seen (landing ids, line keys, orders), as exact de-duplication over an
+unbounded history requires; a RocksDB state store provider keeps that state on local disk of the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhall.functions.quantity import is_bad_qty, qty_value
+from tallyhall.functions.quantity import SIGNED_DECIMAL, is_bad_qty, trimmed
 from tallyhall.operators.duplicates import LINE_KEY
+from tallyhall.operators.enrich import status_rank
+from tallyhall.operators.lookup import bounded_broadcast
 from tallyhall.operators.monitoring import with_lateness
-from tallyhall.operators.quality import LINE_COLUMNS, read_landed_lines
+from tallyhall.operators.quality import LINE_COLUMNS
 from tallyhall.operators.reconcile import ITEM, compare_totals, legacy_item_totals
-from tallyhall.sources.schemas import ONLINE_ORDERS, TICKET_LINES
 from tallyhall.session import balanced, materialize
-from tallyhall.sources.state import merge_current_orders, merge_state, read_current_orders, read_state
+from tallyhall.sources.schemas import ONLINE_ORDERS, TICKET_LINES
+
+BATCH = "_batch"
 
 
 def _file_stream(
@@ -55,41 +63,122 @@ def read_order_stream(
     return _file_stream(spark, ONLINE_ORDERS, folder, pattern, files_per_batch)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
-    """Start a ``foreachBatch`` query; with ``available_now`` it processes everything present and stops."""
-    w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    q = w.start()
+def _finish(writer, available_now: bool):
+    """Start a query; with ``available_now`` it processes everything present, then stops."""
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    q = writer.start()
     if available_now:
         q.awaitTermination()
     return q
 
 
-# Landing
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
 
 
-def _ingest_batch(table: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*LINE_COLUMNS).distinct()
-        try:
-            existing = spark.read.schema(TICKET_LINES).parquet(table).select("brand", "date_skey", "land_id")
-            existing.limit(1).collect()
-            rows = rows.join(existing, ["brand", "date_skey", "land_id"], "left_anti")
-        except Exception as err:  # the first batch creates the table
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-        balanced(rows, "brand", "date_skey").write.mode("append").partitionBy("brand", "date_skey").parquet(table)
+def _read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(1).collect()
+        return df
+    except Exception as err:  # a table that has not been written yet
+        if _missing(err):
+            return None
+        raise
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+
+
+def _applied(table: DataFrame | None, batch_id: int) -> bool:
+    """Whether a committed write of this batch is already in the table (a replayed batch)."""
+    return table is not None and not table.where(F.col(BATCH) == F.lit(batch_id)).limit(1).isEmpty()
+
+
+def _append_log(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, batch_id: int) -> None:
+    """Append a micro-batch's rows to a log table once, tagged with the batch id."""
+    if _applied(_read_optional(spark, path, _with_batch(schema)), batch_id):
+        return
+    tagged = rows.select(*[f.name for f in schema.fields]).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    tagged.write.mode("append").parquet(path)
+
 
-    return handle
+def _latest_per_key(log: DataFrame, key: list[str], schema: T.StructType) -> DataFrame:
+    """Each key's row from the latest batch that changed it."""
+    cols = [f.name for f in schema.fields]
+    payload = [c for c in cols if c not in key]
+    latest = F.max_by(F.struct(*[F.col(c) for c in payload]), F.col(BATCH)).alias("_row")
+    return log.groupBy(*key).agg(latest).select(
+        *[F.col(f"_row.{c}").alias(c) if c in payload else F.col(c) for c in cols]
+    )
+
+
+# Landing
 
 
 def stream_ingest_lines(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Land streamed lines into a table partitioned by brand and day, each landing id once.
 
-    A landing id already written (by an earlier batch, or by a replayed batch whose write committed) is skipped.
+    Re-delivered copies are dropped by streaming de-duplication on the landing id, whose state survives restarts; the
+    file sink commits each micro-batch exactly once. Read the table back with :func:`read_landed_lines`.
+    """
+    deduped = stream.select(*LINE_COLUMNS).dropDuplicates(["land_id"])
+    writer = (deduped.writeStream.format("parquet").outputMode("append").partitionBy("brand", "date_skey")
+              .option("checkpointLocation", checkpoint).option("path", table))
+    return _finish(writer, available_now)
+
+
+def read_landed_lines(spark: SparkSession, table: str) -> DataFrame:
+    """The landed lines: only files committed by the sink (or by a batch load) are read."""
+    df = _read_optional(spark, table, TICKET_LINES)
+    return (df if df is not None else spark.createDataFrame([], TICKET_LINES)).select(*LINE_COLUMNS)
+
+
+# Late lines
+
+
+LATE_SCHEMA = T.StructType([
+    T.StructField("land_id", T.LongType()), T.StructField("brand", T.StringType()),
+    T.StructField("date_skey", T.IntegerType()), T.StructField("loaded_at", T.TimestampNTZType()),
+    T.StructField("hours_late", T.DoubleType()),
+])
+
+
+def late_rows(lines: DataFrame, threshold_hours: float = 48.0) -> DataFrame:
+    """Distinct landing ids that arrived more than the threshold after their business day closed."""
+    late = with_lateness(lines.select("land_id", "brand", "date_skey", "loaded_at"))
+    return late.where(F.col("hours_late") > F.lit(float(threshold_hours))).dropDuplicates(["land_id"]).select(
+        *[f.name for f in LATE_SCHEMA.fields]
+    )
+
+
+def stream_late_lines(
+    spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, threshold_hours: float = 48.0,
+    available_now: bool = True,
+):
+    """Route late lines, once per landing id, to a late-rows table partitioned by brand and day.
+
+    Lateness is computed from each row's own values, so which rows are late does not depend on arrival order.
     """
-    return _run(stream, _ingest_batch(table), checkpoint, available_now)
+    writer = (late_rows(stream, threshold_hours).writeStream.format("parquet").outputMode("append")
+              .partitionBy("brand", "date_skey").option("checkpointLocation", checkpoint).option("path", table))
+    return _finish(writer, available_now)
+
+
+def read_late_lines(spark: SparkSession, path: str) -> DataFrame:
+    df = _read_optional(spark, path, LATE_SCHEMA)
+    return (df if df is not None else spark.createDataFrame([], LATE_SCHEMA)).select(
+        *[f.name for f in LATE_SCHEMA.fields]
+    )
+
+
+def days_to_rerun(late: DataFrame) -> DataFrame:
+    """Brand-days holding late lines, with how many and the worst lateness, for manual re-runs."""
+    return late.groupBy("brand", "date_skey").agg(
+        F.count(F.lit(1)).alias("late_lines"), F.max("hours_late").alias("max_hours_late")
+    )
 
 
 # Surviving versions
@@ -102,84 +191,141 @@ SURVIVOR_SCHEMA = T.StructType([
     T.StructField("received", T.LongType()),
 ])
 _SURVIVOR_COLS = [f.name for f in SURVIVOR_SCHEMA.fields]
+_SURVIVOR_PAYLOAD = [c for c in _SURVIVOR_COLS if c not in (*LINE_KEY, "received")]
 
 
-def reduce_survivors(rows: DataFrame) -> DataFrame:
-    """One row per line key: the version with the lowest ``load_seq`` then ``land_id``, and all rows received."""
-    payload = [c for c in _SURVIVOR_COLS if c not in (*LINE_KEY, "received")]
-    best = F.min_by(F.struct(*[F.col(c) for c in payload]), F.struct(F.col("load_seq"), F.col("land_id")))
-    return rows.groupBy(*LINE_KEY).agg(best.alias("_best"), F.sum("received").cast("long").alias("received")).select(
-        *[F.col(f"_best.{c}").alias(c) if c in payload else F.col(c) for c in _SURVIVOR_COLS]
-    )
+def survivor_updates(stream: DataFrame) -> DataFrame:
+    """Streaming aggregation per line key: the version with the lowest ``load_seq`` then ``land_id`` over all rows
+    received so far, and how many rows were received. In update mode each micro-batch yields the keys it changed."""
+    best = F.min_by(F.struct(*[F.col(c) for c in _SURVIVOR_PAYLOAD]), F.struct(F.col("load_seq"), F.col("land_id")))
+    agg = stream.groupBy(*LINE_KEY).agg(best.alias("_best"), F.count(F.lit(1)).alias("received"))
+    return agg.select(*[F.col(f"_best.{c}").alias(c) if c in _SURVIVOR_PAYLOAD else F.col(c) for c in _SURVIVOR_COLS])
 
 
-def _as_received(batch: DataFrame) -> DataFrame:
-    return batch.withColumn("received", F.lit(1).cast("long")).select(*_SURVIVOR_COLS)
+def _survivor_writer(updates: DataFrame, handler, checkpoint: str):
+    return updates.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint)
 
 
-def merge_survivors(spark: SparkSession, batch: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Merge a batch of raw lines into the survivor state; returns the rewritten survivors."""
-    return merge_state(spark, _as_received(batch), path, LINE_KEY, SURVIVOR_SCHEMA, reduce_survivors, batch_id)
+def stream_dedup_lines(spark: SparkSession, stream: DataFrame, log: str, checkpoint: str, available_now: bool = True):
+    """Maintain the surviving version of every line key; a late version that ranks first replaces the one held.
 
+    Changed survivors are appended to the log at ``log``; :func:`read_survivors` gives the current table.
+    """
 
-def read_survivors(spark: SparkSession, path: str) -> DataFrame:
-    """Surviving lines with the columns of the batch drop-repeats stage."""
-    s = read_state(spark, path, SURVIVOR_SCHEMA)
-    return s.select("land_id", *LINE_KEY, "load_seq", "qty", "orig_sales_amt",
-                    (F.col("received") > 1).alias("is_duplicate"))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _append_log(batch.sparkSession, batch, log, SURVIVOR_SCHEMA, batch_id)
 
+    return _finish(_survivor_writer(survivor_updates(stream), handle, checkpoint), available_now)
 
-def stream_dedup_lines(spark: SparkSession, stream: DataFrame, state: str, checkpoint: str, available_now: bool = True):
-    """Maintain the surviving version of every line key; a late version that ranks first replaces the one held."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_survivors(batch.sparkSession, batch, state, batch_id)
+def current_survivors(spark: SparkSession, log: str) -> DataFrame:
+    df = _read_optional(spark, log, _with_batch(SURVIVOR_SCHEMA))
+    if df is None:
+        return spark.createDataFrame([], SURVIVOR_SCHEMA)
+    return _latest_per_key(df, LINE_KEY, SURVIVOR_SCHEMA)
 
-    return _run(stream, handle, checkpoint, available_now)
+
+def read_survivors(spark: SparkSession, log: str) -> DataFrame:
+    """Surviving lines with the columns of the batch drop-repeats stage."""
+    return current_survivors(spark, log).select(
+        "land_id", *LINE_KEY, "load_seq", "qty", "orig_sales_amt", (F.col("received") > 1).alias("is_duplicate")
+    )
 
 
 # Item totals and reconciliation
 
 
-ITEM_TOTALS_SCHEMA = T.StructType([
+# Quantities are summed exactly in decimal, so adding and removing contributions leaves no rounding residue.
+_QTY_SUM = T.DecimalType(38, 9)
+TOTALS_SCHEMA = T.StructType([
     T.StructField("brand", T.StringType()), T.StructField("date_skey", T.IntegerType()),
-    T.StructField("detail_item_code", T.StringType()), T.StructField("new_qty", T.DoubleType()),
+    T.StructField("detail_item_code", T.StringType()), T.StructField("qty_sum", _QTY_SUM),
     T.StructField("lines", T.LongType()), T.StructField("bad_rows", T.LongType()),
 ])
+_TOTAL_COLS = [f.name for f in TOTALS_SCHEMA.fields]
+_MEASURES = ("qty_sum", "lines", "bad_rows")
 
 
-def item_totals_of(survivors: DataFrame) -> DataFrame:
-    """Per brand, day and item code: quantity of surviving lines (malformed as NULL, 0.0 when all NULL), lines and
-    lines with malformed quantity."""
-    return survivors.groupBy(*ITEM).agg(
-        F.coalesce(F.sum(qty_value(F.col("qty"))), F.lit(0.0)).alias("new_qty"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(is_bad_qty(F.col("qty"))).alias("bad_rows"),
+def _exact_qty(qty: Column) -> Column:
+    t = trimmed(qty)
+    return F.when(t.rlike(SIGNED_DECIMAL), t.try_cast(_QTY_SUM))
+
+
+def _contributions(survivors: DataFrame, sign: int) -> DataFrame:
+    s = F.lit(sign)
+    return survivors.select(
+        *ITEM,
+        (F.coalesce(_exact_qty(F.col("qty")), F.lit(0).cast(_QTY_SUM)) * s).cast(_QTY_SUM).alias("qty_sum"),
+        s.cast("long").alias("lines"),
+        (F.when(is_bad_qty(F.col("qty")), F.lit(1)).otherwise(F.lit(0)) * s).cast("long").alias("bad_rows"),
     )
 
 
+def _summed(df: DataFrame) -> DataFrame:
+    return df.groupBy(*ITEM).agg(
+        F.sum("qty_sum").cast(_QTY_SUM).alias("qty_sum"), F.sum("lines").cast("long").alias("lines"),
+        F.sum("bad_rows").cast("long").alias("bad_rows"),
+    )
+
+
+def _apply_totals(spark: SparkSession, changed: DataFrame, log: str, totals: str, batch_id: int) -> None:
+    """Add a batch's signed contributions to the totals of the days it touches, once per batch."""
+    table = _read_optional(spark, totals, _with_batch(TOTALS_SCHEMA))
+    if _applied(table, batch_id):
+        return
+    held_log = _read_optional(spark, log, _with_batch(SURVIVOR_SCHEMA))
+    parts = _contributions(changed, 1)
+    if held_log is not None:
+        keys = bounded_broadcast(changed.select(*LINE_KEY))
+        held = _latest_per_key(held_log.join(keys, LINE_KEY, "left_semi"), LINE_KEY, SURVIVOR_SCHEMA)
+        parts = parts.unionByName(_contributions(held, -1))
+    delta = materialize(_summed(parts), "totals_delta")
+    if table is not None:
+        days = F.broadcast(delta.select("brand", "date_skey").distinct())
+        current = table.join(days, ["brand", "date_skey"], "left_semi").select(*_TOTAL_COLS)
+        delta = _summed(current.unionByName(delta))
+    fresh = materialize(delta.withColumn(BATCH, F.lit(batch_id).cast("long")), "item_totals")
+    (balanced(fresh, "brand", "date_skey").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("brand", "date_skey").parquet(totals))
+
+
 def stream_item_totals(
-    spark: SparkSession, stream: DataFrame, state: str, totals: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, stream: DataFrame, log: str, totals: str, checkpoint: str, available_now: bool = True
 ):
-    """Keep per-item totals of surviving lines; each batch recomputes the days it touched, so a replaced survivor
-    moves its quantity to the right group. Totals are a Parquet table partitioned by brand and day."""
+    """Keep per-item totals of surviving lines per brand and day; a replaced survivor moves its quantity to its new
+    group. Totals are a Parquet table partitioned by brand and day; :func:`read_item_totals` reads them.
+
+    Each batch first updates the totals (recording the batch id), then appends the changed survivors to the log, so
+    a replayed batch finds its totals applied and only completes the log.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        held = read_state(s, state, SURVIVOR_SCHEMA).join(batch.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
-        old_days = materialize(held.select("brand", "date_skey").distinct(), "touched_days")
-        merge_survivors(s, batch, state, batch_id)
-        days = old_days.union(batch.select("brand", "date_skey")).distinct()
-        survivors = read_state(s, state, SURVIVOR_SCHEMA).join(F.broadcast(days), ["brand", "date_skey"], "left_semi")
-        fresh = materialize(item_totals_of(survivors), "item_totals")
-        (balanced(fresh, "brand", "date_skey").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("brand", "date_skey").parquet(totals))
+        changed = materialize(batch, "changed_survivors")
+        _apply_totals(s, changed, log, totals, batch_id)
+        _append_log(s, changed, log, SURVIVOR_SCHEMA, batch_id)
 
-    return _run(stream, handle, checkpoint, available_now)
+    return _finish(_survivor_writer(survivor_updates(stream), handle, checkpoint), available_now)
+
+
+def item_totals_of_survivors(survivors: DataFrame) -> DataFrame:
+    """The totals a batch computation gives from surviving lines, in the layout of :func:`read_item_totals`."""
+    return survivors.groupBy(*ITEM).agg(
+        F.coalesce(F.sum(_exact_qty(F.col("qty"))), F.lit(0)).cast("double").alias("new_qty"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_bad_qty(F.col("qty"))).alias("bad_rows"),
+    )
 
 
 def read_item_totals(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ITEM_TOTALS_SCHEMA).parquet(path).select(*[f.name for f in ITEM_TOTALS_SCHEMA.fields])
+    """Per brand, day and item code: quantity of surviving lines (malformed text as NULL, 0.0 when all NULL), lines
+    and lines with malformed quantity."""
+    df = _read_optional(spark, path, _with_batch(TOTALS_SCHEMA))
+    if df is None:
+        df = spark.createDataFrame([], _with_batch(TOTALS_SCHEMA))
+    return df.where(F.col("lines") > 0).select(
+        *ITEM, F.col("qty_sum").cast("double").alias("new_qty"), "lines", "bad_rows"
+    )
 
 
 def reconcile_streamed_totals(totals: DataFrame, legacy: DataFrame) -> DataFrame:
@@ -189,77 +335,32 @@ def reconcile_streamed_totals(totals: DataFrame, legacy: DataFrame) -> DataFrame
     return compare_totals(old, new)
 
 
-# Late lines
-
-
-LATE_SCHEMA = T.StructType([
-    T.StructField("land_id", T.LongType()), T.StructField("brand", T.StringType()),
-    T.StructField("date_skey", T.IntegerType()), T.StructField("loaded_at", T.TimestampNTZType()),
-    T.StructField("hours_late", T.DoubleType()),
-])
-
-
-def late_rows(lines: DataFrame, threshold_hours: float = 48.0) -> DataFrame:
-    """Distinct landing ids that arrived more than the threshold after their business day closed."""
-    late = with_lateness(lines.select("land_id", "brand", "date_skey", "loaded_at").distinct())
-    return late.where(F.col("hours_late") > F.lit(float(threshold_hours))).select(*[f.name for f in LATE_SCHEMA.fields])
-
-
-def stream_late_lines(
-    spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, threshold_hours: float = 48.0,
-    available_now: bool = True,
-):
-    """Append late lines, once per landing id, to a late-rows table partitioned by brand and day."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        rows = late_rows(batch, threshold_hours)
-        try:
-            existing = s.read.schema(LATE_SCHEMA).parquet(table).select("brand", "date_skey", "land_id")
-            existing.limit(1).collect()
-            rows = rows.join(existing, ["brand", "date_skey", "land_id"], "left_anti")
-        except Exception as err:  # the first late batch creates the table
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-        balanced(rows, "brand", "date_skey").write.mode("append").partitionBy("brand", "date_skey").parquet(table)
-
-    return _run(stream, handle, checkpoint, available_now)
-
-
-def read_late_lines(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        df = spark.read.schema(LATE_SCHEMA).parquet(path)
-        df.limit(1).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], LATE_SCHEMA)
-        raise
-    return df.select(*[f.name for f in LATE_SCHEMA.fields])
-
-
-def days_to_rerun(late: DataFrame) -> DataFrame:
-    """Brand-days holding late lines, with how many and the worst lateness, for manual re-runs."""
-    return late.groupBy("brand", "date_skey").agg(
-        F.count(F.lit(1)).alias("late_lines"), F.max("hours_late").alias("max_hours_late")
-    )
+# Online order state
 
 
-# Online order state
+def order_state_updates(stream: DataFrame) -> DataFrame:
+    """Streaming aggregation per order: the event with the latest ``updated_at``, ties by status rank."""
+    cols = [f.name for f in ONLINE_ORDERS.fields]
+    ordering = F.struct(F.col("updated_at"), status_rank(F.col("order_status")))
+    best = F.max_by(F.struct(*[F.col(c) for c in cols]), ordering)
+    return stream.groupBy("olo_order_id").agg(best.alias("_row")).select("_row.*")
 
 
 def stream_online_order_state(
-    spark: SparkSession, stream: DataFrame, state: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, stream: DataFrame, log: str, checkpoint: str, available_now: bool = True
 ):
     """Keep the current row of every order; an older event arriving after a newer one changes nothing."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_current_orders(batch.sparkSession, batch, state, batch_id)
+        _append_log(batch.sparkSession, batch, log, ONLINE_ORDERS, batch_id)
 
-    return _run(stream, handle, checkpoint, available_now)
+    writer = (order_state_updates(stream).writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    return _finish(writer, available_now)
 
 
-__all__ = [
-    "read_line_stream", "read_order_stream", "stream_ingest_lines", "stream_dedup_lines", "stream_item_totals",
-    "stream_late_lines", "stream_online_order_state", "read_landed_lines", "read_survivors", "read_item_totals",
-    "reconcile_streamed_totals", "read_late_lines", "days_to_rerun", "read_current_orders",
-]
+def read_order_state(spark: SparkSession, log: str) -> DataFrame:
+    df = _read_optional(spark, log, _with_batch(ONLINE_ORDERS))
+    if df is None:
+        return spark.createDataFrame([], ONLINE_ORDERS)
+    return _latest_per_key(df, ["olo_order_id"], ONLINE_ORDERS)
