@@ -1,28 +1,34 @@
 """Volume and lateness monitoring over ticket lines.
 
-Estimates use mergeable sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna for quantiles) that are built
-per partition and merged, so a hot brand or day is summarized where it lies instead of being shuffled whole.
+Estimates use mergeable sketches (HyperLogLog for distinct counts, Greenwald-Khanna for quantiles) that are built per
+partition and merged, so a hot brand or day is summarized where it lies instead of being shuffled whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import day_end, hours_between
 from tallyhall.operators.duplicates import LINE_KEY, surviving_lines
 
-# Relative standard deviation asked of the distinct-count sketch; errors beyond 5% are then very unlikely.
-DISTINCT_RSD = 0.01
+# Log2 of the distinct-count sketch's register count: relative standard error about 1.04 / sqrt(2**14), under 1%.
+# Small groups stay in the sketch's exact list mode, so a few dozen tickets are counted exactly.
+DISTINCT_LG_K = 14
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
+def approx_distinct(col: Column) -> Column:
+    """Estimated number of distinct non-NULL values, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, DISTINCT_LG_K)).cast("double")
+
+
 def approx_distinct_tickets(lines: DataFrame) -> DataFrame:
     """Per brand and day: exact line count and an estimate of distinct tickets."""
     return lines.groupBy("brand", "date_skey").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("ticket_id", DISTINCT_RSD).cast("double").alias("approx_tickets"),
+        approx_distinct(F.col("ticket_id")).alias("approx_tickets"),
     )
 
 
@@ -30,7 +36,7 @@ def approx_item_coverage(lines: DataFrame) -> DataFrame:
     """Per brand and day with surviving lines: an estimate of distinct non-NULL item codes sold."""
     surv = surviving_lines(lines, ["brand", "date_skey", "detail_item_code"])
     return surv.groupBy("brand", "date_skey").agg(
-        F.approx_count_distinct("detail_item_code", DISTINCT_RSD).cast("double").alias("approx_items")
+        approx_distinct(F.col("detail_item_code")).alias("approx_items")
     )
 
 
