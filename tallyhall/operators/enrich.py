@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhall.functions.dates import day_of_key, iso_weekday, minute_of_day
 from tallyhall.functions.quantity import qty_value
@@ -149,6 +150,26 @@ def _lookup(
     return _prepared(proj, list(keys.values()), ordinal, rows, max_rows)
 
 
+# Number of partitions NULL join keys are spread over when a lookup is joined by shuffle.
+NULL_KEY_SPREAD = 1024
+
+
+def null_spread_pairs(
+    key: Column, lookup_key: str, lookup_null: str, lookup_salt: str, spread_by: tuple[str, ...] = ("land_id",)
+) -> list[tuple[Column, str]]:
+    """Join pairs for a mostly-NULL fact key against a lookup whose ``lookup_null`` is false and ``lookup_salt`` 0.
+
+    A NULL key never matches (its null flag is true), exactly as a plain equality join; but instead of hashing every
+    NULL row to one partition of a shuffle join, a hash of ``spread_by`` spreads them over ``NULL_KEY_SPREAD``
+    partitions.
+    """
+    is_null = key.isNull()
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(NULL_KEY_SPREAD))
+    salt = F.when(is_null, spread).otherwise(F.lit(0))
+    return [(F.coalesce(key, F.lit(0).cast(T.LongType())), lookup_key), (is_null, lookup_null),
+            (salt.cast("int"), lookup_salt)]
+
+
 def _left(lines: DataFrame, lookup: DataFrame, pairs: list[tuple[Column, str]], drop_keys: bool = True) -> DataFrame:
     """Left join on renamed lookup keys; the key copies are dropped unless the caller drops them later in one go."""
     cond = None
@@ -236,11 +257,13 @@ def star_enrich(
     orders = _lookup(orders_current, {"olo_order_id": "_ord_key"},
                      {"order_mode": "order_mode", "platform": "order_platform",
                       "deliver_long": "deliver_long", "deliver_lat": "deliver_lat"}, "_o_order", n, size("orders"))
-    out = _left(out, orders, [(F.col("order_ref"), "_ord_key")], False)
+    orders = orders.withColumns({"_ord_null": F.lit(False), "_ord_salt": F.lit(0)})
+    spread = ("land_id", "ticket_id", "ticket_seq", "ticket_sub_seq")
+    out = _left(out, orders, null_spread_pairs(F.col("order_ref"), "_ord_key", "_ord_null", "_ord_salt", spread), False)
     rates = _lookup(currency_rates, {"currency_code": "_r_cur", "rate_date": "_r_date"},
                     {"rate_to_base": "rate_to_base"}, "_o_rate", n, size("currency_rates"))
     out = _left(out, rates, [(F.col("currency_code"), "_r_cur"), (day_of_key(F.col("date_skey")), "_r_date")], False)
-    keys = ["_loc_key", "_ch_key", "_ord_key", "_r_cur", "_r_date"]
+    keys = ["_loc_key", "_ch_key", "_ord_key", "_ord_null", "_ord_salt", "_r_cur", "_r_date"]
     keys += [f"{k}_{role}" for role in ("main", "detail") for k in ("_h_brand", "_h_code", "_m_brand", "_m_code")]
     return out.drop(*keys)
 
@@ -291,7 +314,9 @@ def unmatched_lookup_counts(
                 [(F.col("org_sales_channel_code"), "_k_ch")])
     out = _left(out, keys(item_master, {"brand": "_k_b", "pos_fcode": "_k_item"}, "_has_item"),
                 [(F.col("brand"), "_k_b"), (F.col("detail_item_code"), "_k_item")])
-    out = _left(out, keys(online_orders, {"olo_order_id": "_k_ord"}, "_has_order"), [(F.col("order_ref"), "_k_ord")])
+    orders = keys(online_orders, {"olo_order_id": "_k_ord"}, "_has_order")
+    orders = orders.withColumns({"_k_ord_null": F.lit(False), "_k_ord_salt": F.lit(0)})
+    out = _left(out, orders, null_spread_pairs(F.col("order_ref"), "_k_ord", "_k_ord_null", "_k_ord_salt"))
     def miss(flag: str) -> Column:
         return F.col(flag).isNull()
 

@@ -102,3 +102,36 @@ def test_enrichment_broadcasts_lookups_and_uses_no_python(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_shuffle_fallback_equals_broadcast(spark, data_root):
+    from tallyhall.operators import enrich
+    from tallyhall.plans import daily
+    from tallyhall.sources.tables import day_batch_scan, read_lookups
+
+    folder = f"{data_root}/sf0.01"
+    run = daily.prepare_run(read_lookups(spark, folder), "CRSP")
+    lines = day_batch_scan(spark, folder, "CRSP", 20260312, 20260312)
+    cols = ["land_id", "loc_skey", "sales_channel_code", "main_scd_item_skey", "detail_scd_item_skey",
+            "main_item_skey", "detail_item_skey", "order_mode", "rate_to_base"]
+
+    def star(limit):
+        return enrich.star_enrich(lines, run.locations, run.sales_channels, run.items.history, run.items.master,
+                                  run.orders_current, run.currency_rates, max_broadcast_rows=limit).select(*cols)
+
+    broadcast_rows = _rows(star(2_000_000).collect())
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        shuffled = star(0)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert _rows(shuffled.collect()) == broadcast_rows
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
