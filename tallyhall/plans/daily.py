@@ -52,7 +52,7 @@ from tallyhall.operators.reconcile import (
     legacy_item_totals,
 )
 from tallyhall.session import checkpoint_dir, materialize
-from tallyhall.sources.schemas import DAILY_SUMMARY, ITEM_DIFF, STAGE_COUNT_COLUMNS
+from tallyhall.sources.schemas import DAILY_SUMMARY, ITEM_DIFF, RUN_STATUS, STAGE_COUNT_COLUMNS
 from tallyhall.sources.tables import Lookups, brand_days, read_lookups, read_table
 from tallyhall.sources.tracking import APPEND, REPLACE, read_item_diff, read_summary, write_tracking_table
 
@@ -272,15 +272,30 @@ def plan_range(
 
 @dataclass(frozen=True)
 class TrackingPaths:
-    """Where the stored item diff and daily summary tables live."""
+    """Where the stored item diff, daily summary and run status tables live."""
 
     item_diff: str
     daily_summary: str
+    run_status: str
 
     @staticmethod
     def under(root: str) -> "TrackingPaths":
         r = root.rstrip("/")
-        return TrackingPaths(item_diff=f"{r}/item_diff", daily_summary=f"{r}/daily_summary")
+        return TrackingPaths(item_diff=f"{r}/item_diff", daily_summary=f"{r}/daily_summary",
+                             run_status=f"{r}/run_status")
+
+
+def run_status_rows(brand: str, days: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per requested day: 'failed' when any line has malformed quantity text, else 'empty' without lines, else 'ok',
+    with the raw and malformed row counts (from the per-item groups, so the lines are not read again)."""
+    per_day = groups.groupBy(*DAY).agg(F.sum("raw_rows").cast("long").alias("raw_rows"),
+                                       F.sum("bad_rows").cast("long").alias("bad_rows"))
+    zero = F.lit(0).cast("long")
+    s = days.select(F.lit(brand).alias("brand"), "date_skey").join(per_day, DAY, "left").select(
+        *DAY, F.coalesce("raw_rows", zero).alias("raw_rows"), F.coalesce("bad_rows", zero).alias("bad_rows")
+    )
+    status = F.when(F.col("bad_rows") > 0, "failed").when(F.col("raw_rows") == 0, "empty").otherwise("ok")
+    return s.select(*DAY, status.alias("status"), "raw_rows", "bad_rows")
 
 
 def _days_in(spark: SparkSession, first_day: int, last_day: int) -> list[int]:
@@ -300,8 +315,9 @@ def run_days(
     """Run the job for the given days of one brand and store its outputs; returns the summary rows written.
 
     The aggregated per-item groups and the diff rows are written once as tables in the session's checkpoint folder,
-    so both sinks and the returned summary read materialized aggregates instead of re-running the fact plan. Diff
-    rows are written before summary rows; a day is finished once its summary row exists.
+    so the sinks and the returned summary read materialized aggregates instead of re-running the fact plan. Diff rows
+    are written before summary rows (a day is finished once its summary row exists); the run status of every requested
+    day, failed days included, is written last.
     """
     checkpoint_dir(spark)
     if not days:
@@ -317,6 +333,7 @@ def run_days(
     summary = summary_rows(spark, brand, spine, groups, diff)
     write_tracking_table(diff, out.item_diff, ITEM_DIFF, mode, brand, days)
     write_tracking_table(summary, out.daily_summary, DAILY_SUMMARY, mode, brand, days)
+    write_tracking_table(run_status_rows(brand, spine, groups), out.run_status, RUN_STATUS, mode, brand, days)
     return summary
 
 

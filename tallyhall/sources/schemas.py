@@ -113,3 +113,6 @@ DAILY_SUMMARY = _schema(
 
 # A summary file lacking any of these cannot be reported on; checked in this order.
 REQUIRED_SUMMARY_COLUMNS = ["legacy_total_items", "new_total_items", "diff_item_count", "diff_percent"]
+
+# Stored outcome of each requested day of a run: 'ok', 'empty' (no ticket lines) or 'failed' (malformed quantities).
+RUN_STATUS = _schema(("brand", S), ("date_skey", I), ("status", S), ("raw_rows", L), ("bad_rows", L))

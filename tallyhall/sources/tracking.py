@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhall.session import balanced
-from tallyhall.sources.schemas import DAILY_SUMMARY, ITEM_DIFF, REQUIRED_SUMMARY_COLUMNS
+from tallyhall.sources.schemas import DAILY_SUMMARY, ITEM_DIFF, REQUIRED_SUMMARY_COLUMNS, RUN_STATUS
 
 PARTITION_COLUMNS = ["brand", "date_skey"]
 APPEND, REPLACE = "append", "replace"
@@ -96,3 +96,7 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def read_item_diff(spark: SparkSession, path: str) -> DataFrame:
     return read_tracking_table(spark, path, ITEM_DIFF)
+
+
+def read_run_status(spark: SparkSession, path: str) -> DataFrame:
+    return read_tracking_table(spark, path, RUN_STATUS)
