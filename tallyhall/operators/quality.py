@@ -82,6 +82,13 @@ def ingest_ticket_lines(spark: SparkSession, lines: DataFrame, table_path: str)
     batch = lines.select(*LINE_COLUMNS).distinct()
     try:
         existing = spark.read.schema(TICKET_LINES).parquet(table_path).select("brand", "date_skey", "land_id")
+        existing.limit(1).collect()
+        # Copies of a landing id share its brand and day, so only the partitions this load touches can hold it; their
+        # list is bounded by the load's brands and days and prunes the scan of the stored table.
+        touched = lines.select("brand", "date_skey").distinct().collect()
+        brands = sorted({r.brand for r in touched if r.brand is not None})
+        days = sorted({r.date_skey for r in touched if r.date_skey is not None})
+        existing = existing.where(F.col("brand").isin(brands) & F.col("date_skey").isin(days))
         new = batch.join(existing, ["brand", "date_skey", "land_id"], "left_anti")
     except Exception as err:  # no table yet: everything is new
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):

@@ -62,8 +62,10 @@ def merge_state(
         return state.where(F.col(BATCH) == F.lit(batch_id)).select(*cols)
     new = reduce(updates.select(*cols)).withColumn(BUCKET, bucket_of(key, buckets))
     if state is not None:
-        touched = new.select(BUCKET).distinct()
-        old = state.join(F.broadcast(touched), BUCKET, "left_semi").select(*cols)
+        new = materialize(new, "state_updates")
+        # At most ``buckets`` values: the folders to read (and rewrite) are pruned to the ones the updates touch.
+        touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
+        old = state.where(F.col(BUCKET).isin(touched)).select(*cols)
         merged = reduce(old.unionByName(new.select(*cols)))
     else:
         merged = new.select(*cols)
