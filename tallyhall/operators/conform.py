@@ -24,16 +24,16 @@ def conform_schema(df: DataFrame, target: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-# The conformed daily sales fact, 134 columns in the stored order. Names are those of the warehouse table the daily
-# job loads; types are ours: day key INT, other surrogate keys BIGINT, money DECIMAL(18,2), quantities and ratios
-# DOUBLE, flags BOOLEAN, the sale date DATE, audit times TIMESTAMP_NTZ, everything else STRING.
+# The conformed daily sales fact, 134 columns in the stored order. Names follow the warehouse table the daily job
+# loads, without brand-specific prefixes; types: day key INT, other surrogate keys BIGINT, money DECIMAL(18,2),
+# quantities and ratios DOUBLE, flags BOOLEAN, the sale date DATE, audit times TIMESTAMP_NTZ, everything else STRING.
 SALES_FACT_COLUMNS = [
     "item_sales_bkey", "scd_item_skey", "brand", "uniqu_ticket_number", "loc_skey", "day_part_no", "main_item_skey",
-    "detail_item_skey", "date_skey", "vip_pool_skey", "storl_vip_no", "yuu_vip_no", "vip_type",
+    "detail_item_skey", "date_skey", "vip_pool_skey", "storl_vip_no", "member_vip_no", "vip_type",
     "org_sales_channel_code", "sales_channel_code", "sales_channel_desc", "loc_code", "olo_order_mode_desc",
     "store_name", "store_chi_name", "deliver_info_skey", "long", "lag", "food_type", "main_item_code",
     "main_item_desc", "org_detail_item_code", "detail_item_code", "detail_item_desc", "sales_method_group",
-    "sales_method_sub_group", "sales_method_type", "kfc_main_item_plu_code", "kfc_detail_item_plu_code",
+    "sales_method_sub_group", "sales_method_type", "main_item_plu_code", "detail_item_plu_code",
     "orig_sales_amt", "orig_sales_amt_hkd", "unit_price", "qty", "disc_amt", "disc_amt_hkd", "cost_hkd",
     "net_sales_amt_hkd", "gross_profit_amt_hkd", "main_item_sales_amt_hkd", "main_item_cost_hkd",
     "main_item_disc_amt_hkd", "main_item_net_sales_amt_hkd", "main_item_gross_profit_amt_hkd", "main_item_qty",
@@ -47,7 +47,7 @@ SALES_FACT_COLUMNS = [
     "cti_ixrewards", "cti_ixrewardrd", "cti_irdrequire", "cti_syncid", "cti_old", "cti_bumped", "cti_nsitem",
     "cti_nmnp", "cti_siflag", "cti_siflag2", "cti_ddx", "cti_pname1", "cti_pname2", "cti_mapcode", "cti_pmcode",
     "cti_dx1", "cti_dx2", "cti_spf", "cti_mxtt", "cti_mxeo", "cti_mxnew", "cti_txtn", "cti_txhandleby", "cti_txtime",
-    "cti_ooprice", "cti_odx1", "cti_odx2", "cti_ospf", "cti_cbc", "kfc_non_food_type", "Is_Duplicate",
+    "cti_ooprice", "cti_odx1", "cti_odx2", "cti_ospf", "cti_cbc", "item_non_food_type", "Is_Duplicate",
     "ratio_amount", "ratio_discount", "hour_range_skey",
 ]
 

@@ -216,7 +216,7 @@ def build_sales_fact(lines: DataFrame, run: RunLookups) -> DataFrame:
         F.col("trans_ts").alias("trans_time"),
         F.col("points").alias("cti_points"),
         F.col("oprice").alias("cti_oprice"),
-        F.col("detail_non_food_type").alias("kfc_non_food_type"),
+        F.col("detail_non_food_type").alias("item_non_food_type"),
         F.lit(True).alias("is_sales"),
     ).drop("qty").withColumnRenamed("qty_value", "qty")
     return conform_schema(fact, SALES_FACT_SCHEMA)
