@@ -99,4 +99,12 @@ def ingest_ticket_lines(spark: SparkSession, lines: DataFrame, table_path: str)
 
 
 def read_landed_lines(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(TICKET_LINES).parquet(table_path).select(*LINE_COLUMNS)
+    """The landed lines; a streaming landing's table is read through its sink log, so only committed files count."""
+    try:
+        df = spark.read.schema(TICKET_LINES).parquet(table_path)
+        df.limit(1).collect()
+    except Exception as err:  # nothing landed yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        df = spark.createDataFrame([], TICKET_LINES)
+    return df.select(*LINE_COLUMNS)
