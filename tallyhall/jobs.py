@@ -45,9 +45,10 @@ def _diff(spark: SparkSession, root: str) -> DataFrame:
     return rec.reconcile_items(_lines(spark, root), _legacy(spark, root))
 
 
-def _ok_days(spark: SparkSession, root: str, groups: DataFrame) -> DataFrame:
+def _ok_days(spark: SparkSession, failed: list[tuple[str, int]]) -> DataFrame:
+    """Calendar days of the default range that did not fail."""
     days = date_spine(spark, FIRST_DAY, LAST_DAY).select(F.lit(BRAND).alias("brand"), "date_skey")
-    return rec.drop_failed_days(days, rec.failed_days(groups))
+    return rec.without_days(days, failed)
 
 
 # Dimensions and source checks
@@ -328,12 +329,10 @@ def mismatched_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    groups = rec.new_side_groups(_lines(spark, root))
-    failed = rec.failed_days(groups)
-    new = rec.drop_failed_days(groups.where(F.col("new_rows") > 0), failed)
-    old = rec.drop_failed_days(rec.legacy_item_totals(_legacy(spark, root)), failed)
-    diff = rec.compare_totals(old, new)
-    return rec.daily_summary(diff, _ok_days(spark, root, groups))
+    lines = _lines(spark, root)
+    failed = rec.failed_day_list(lines)
+    diff = rec.reconcile_items(lines, _legacy(spark, root), failed=failed)
+    return rec.daily_summary(diff, _ok_days(spark, failed))
 
 
 def store_item_reconcile(spark: SparkSession, root: str) -> DataFrame:
@@ -378,9 +377,11 @@ def summary_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def volume_trend(spark: SparkSession, root: str) -> DataFrame:
-    groups = rec.new_side_groups(_lines(spark, root))
+    lines = _lines(spark, root)
+    failed = rec.failed_day_list(lines)
+    groups = rec.new_side_groups(rec.without_days(lines, failed))
     per_day = groups.groupBy("brand", "date_skey").agg(F.sum("new_rows").cast("long").alias("final_rows"))
-    days = _ok_days(spark, root, groups)
+    days = _ok_days(spark, failed)
     out = days.join(per_day, ["brand", "date_skey"], "left").select(
         "date_skey", F.coalesce("final_rows", F.lit(0).cast("long")).alias("final_rows")
     )

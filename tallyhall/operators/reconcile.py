@@ -71,16 +71,36 @@ def drop_failed_days(df: DataFrame, failed: DataFrame) -> DataFrame:
     return df.join(F.broadcast(failed), DAY, "left_anti")
 
 
+def failed_day_list(lines: DataFrame) -> list[tuple[str, int]]:
+    """(brand, day) pairs holding malformed quantity text, from a three-column aggregate combined on the map side.
+
+    The list is bounded by the brands and days of the input, so it is collected and used as a filter.
+    """
+    bad = lines.where(is_bad_qty(F.col("qty"))).select(*DAY).distinct()
+    return sorted((r.brand, r.date_skey) for r in bad.collect())
+
+
+def without_days(df: DataFrame, days: list[tuple[str, int]]) -> DataFrame:
+    """Rows whose (brand, date_skey) is not listed; the predicate reaches the scan and prunes day partitions."""
+    by_brand: dict[str, list[int]] = {}
+    for brand, day in days:
+        by_brand.setdefault(brand, []).append(day)
+    cond = None
+    for brand, ds in by_brand.items():
+        c = (F.col("brand") == F.lit(brand)) & F.col("date_skey").isin(ds)
+        cond = c if cond is None else cond | c
+    return df if cond is None else df.where(~F.coalesce(cond, F.lit(False)))
+
+
 def new_item_totals(lines: DataFrame, by: list[str] = ITEM, skip_failed_days: bool = True) -> DataFrame:
     """New-side quantity per group over surviving lines: ``new_qty`` and ``new_rows``.
 
-    With ``skip_failed_days``, days holding any malformed quantity text are left out entirely.
+    With ``skip_failed_days``, days holding any malformed quantity text are left out entirely (before any shuffle).
     """
-    groups = new_side_groups(lines, by)
-    out = groups.where(F.col("new_rows") > 0)
     if skip_failed_days:
-        out = drop_failed_days(out, failed_days(groups))
-    return out.select(*by, "new_qty", "new_rows")
+        lines = without_days(lines, failed_day_list(lines))
+    groups = new_side_groups(lines, by)
+    return groups.where(F.col("new_rows") > 0).select(*by, "new_qty", "new_rows")
 
 
 def compare_totals(
@@ -118,15 +138,17 @@ def compare_totals(
     )
 
 
-def reconcile_items(lines: DataFrame, legacy: DataFrame, by: list[str] = ITEM) -> DataFrame:
+def reconcile_items(
+    lines: DataFrame, legacy: DataFrame, by: list[str] = ITEM, failed: list[tuple[str, int]] | None = None
+) -> DataFrame:
     """Item diff rows for the given lines and legacy rows (already filtered to a brand and day range).
 
-    Days with malformed quantity text are left out on both sides.
+    Days with malformed quantity text (``failed``, found from the lines when not given) are left out on both sides,
+    as a filter applied before either side is aggregated.
     """
-    groups = new_side_groups(lines, by)
-    failed = failed_days(groups)
-    new = drop_failed_days(groups.where(F.col("new_rows") > 0), failed)
-    old = drop_failed_days(legacy_item_totals(legacy, by), failed)
+    failed = failed_day_list(lines) if failed is None else failed
+    new = new_item_totals(without_days(lines, failed), by, skip_failed_days=False)
+    old = legacy_item_totals(without_days(legacy, failed), by)
     return compare_totals(old, new, by)
 
 

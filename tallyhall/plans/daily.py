@@ -47,9 +47,11 @@ from tallyhall.operators.reconcile import (
     ITEM,
     compare_totals,
     drop_failed_days,
+    failed_day_list,
     failed_days,
     item_counts_per_day,
     legacy_item_totals,
+    without_days,
 )
 from tallyhall.session import checkpoint_dir, materialize
 from tallyhall.sources.schemas import DAILY_SUMMARY, ITEM_DIFF, RUN_STATUS, STAGE_COUNT_COLUMNS
@@ -223,7 +225,8 @@ def build_sales_fact(lines: DataFrame, run: RunLookups) -> DataFrame:
 
 
 def item_diff_rows(groups: DataFrame, legacy: DataFrame) -> DataFrame:
-    """Item diff rows from the new side's groups and the raw legacy rows, failed days left out on both sides."""
+    """Item diff rows from the new side's (materialized) groups and the raw legacy rows, failed days left out on both
+    sides; the failed days come from the groups' malformed-row counts."""
     failed = failed_days(groups)
     new = drop_failed_days(groups.where(F.col("new_rows") > 0), failed).select(*ITEM, "new_qty")
     old = drop_failed_days(legacy_item_totals(legacy), failed).select(*ITEM, "legacy_qty")
@@ -239,9 +242,19 @@ class RangePlan:
     summary: DataFrame
 
 
-def summary_rows(spark: SparkSession, brand: str, days: DataFrame, groups: DataFrame, diff: DataFrame) -> DataFrame:
-    """One summary row per non-failed day of ``days``: stage counts, item counts and the mismatch percentage."""
-    ok_days = drop_failed_days(days.select(F.lit(brand).alias("brand"), "date_skey"), failed_days(groups))
+def summary_rows(
+    spark: SparkSession,
+    brand: str,
+    days: DataFrame,
+    groups: DataFrame,
+    diff: DataFrame,
+    failed: list[tuple[str, int]] | None = None,
+) -> DataFrame:
+    """One summary row per non-failed day of ``days``: stage counts, item counts and the mismatch percentage.
+
+    Failed days are ``failed`` when given, else those whose groups hold malformed rows."""
+    listed = days.select(F.lit(brand).alias("brand"), "date_skey")
+    ok_days = drop_failed_days(listed, failed_days(groups)) if failed is None else without_days(listed, failed)
     counts = stage_counts_per_day(groups)
     items = item_counts_per_day(diff)
     zero = F.lit(0).cast("long")
@@ -262,12 +275,15 @@ def plan_range(
     last_day: int,
     days: DataFrame | None = None,
 ) -> RangePlan:
-    """The whole range as one lazy plan. ``lines`` and ``legacy`` are raw rows already limited to the brand and days;
-    ``days`` (default every calendar day of the range) lists the days that get summary rows."""
-    groups = stage_groups(sales_line_stages(lines, run))
-    diff = item_diff_rows(groups, legacy)
+    """The whole range as one plan. ``lines`` and ``legacy`` are raw rows already limited to the brand and days;
+    ``days`` (default every calendar day of the range) lists the days that get summary rows. Failed days are found
+    first with a small aggregate and filtered out of both sides before the stages run."""
+    failed = failed_day_list(lines)
+    groups = stage_groups(sales_line_stages(without_days(lines, failed), run))
+    new = groups.where(F.col("new_rows") > 0).select(*ITEM, "new_qty")
+    diff = compare_totals(legacy_item_totals(without_days(legacy, failed)).select(*ITEM, "legacy_qty"), new)
     spine = days if days is not None else date_spine(spark, first_day, last_day)
-    return RangePlan(groups, diff, summary_rows(spark, run.brand, spine, groups, diff))
+    return RangePlan(groups, diff, summary_rows(spark, run.brand, spine, groups, diff, failed))
 
 
 @dataclass(frozen=True)
