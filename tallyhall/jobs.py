@@ -393,15 +393,44 @@ def item_coverage_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def available_days(spark: SparkSession, root: str) -> DataFrame:
-    return reports.available_days(_diff(spark, root))
+    return reports.available_days(_days_with_diff_rows(spark, root)[0])
+
+
+def _days_with_diff_rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[tuple[str, int]]]:
+    """The days that have item diff rows, and the failed days.
+
+    A day has diff rows exactly when it did not fail and holds a ticket line or a legacy row, so small aggregates
+    over the raw tables answer it without reconciling anything.
+    """
+    lines = _lines(spark, root)
+    failed = rec.failed_day_list(lines)
+    days = lines.select("brand", "date_skey").unionByName(_legacy(spark, root).select("brand", "date_skey"))
+    return rec.without_days(days, failed).select("date_skey").distinct(), failed
+
+
+def _latest_diff_day(spark: SparkSession, root: str) -> tuple[int | None, list[tuple[str, int]]]:
+    """The latest day that has item diff rows, and the failed days."""
+    days, failed = _days_with_diff_rows(spark, root)
+    return days.agg(F.max("date_skey")).first()[0], failed
+
+
+def _one_day_diff(spark: SparkSession, root: str, day: int, failed: list[tuple[str, int]]) -> DataFrame:
+    """Item diff rows of one day; the day predicate reaches both scans."""
+    return rec.reconcile_items(_lines(spark, root, day, day), _legacy(spark, root, day, day), failed=failed)
 
 
 def day_drilldown(spark: SparkSession, root: str) -> DataFrame:
-    return reports.day_drilldown(_diff(spark, root))
+    day, failed = _latest_diff_day(spark, root)
+    if day is None:
+        return reports.day_drilldown(_diff(spark, root))
+    return reports.day_drilldown(_one_day_diff(spark, root, day, failed), day)
 
 
 def day_item_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.day_item_counts(_diff(spark, root))
+    day, failed = _latest_diff_day(spark, root)
+    if day is None:
+        return reports.day_item_counts(_diff(spark, root))
+    return reports.day_item_counts(_one_day_diff(spark, root, day, failed), day)
 
 
 def item_probe(spark: SparkSession, root: str) -> DataFrame:

@@ -135,3 +135,15 @@ def test_shuffle_fallback_equals_broadcast(spark, data_root):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_day_reports_equal_reports_over_the_full_diff(spark, data_root):
+    from tallyhall.plans import reports
+
+    for folder in _folders(data_root):
+        diff = jobs.reconcile_items(spark, folder)
+        assert [tuple(r) for r in jobs.available_days(spark, folder).collect()] == [
+            tuple(r) for r in reports.available_days(diff).collect()]
+        assert [tuple(r) for r in jobs.day_drilldown(spark, folder).collect()] == [
+            tuple(r) for r in reports.day_drilldown(diff).collect()]
+        assert jobs.day_item_counts(spark, folder).collect() == reports.day_item_counts(diff).collect()
