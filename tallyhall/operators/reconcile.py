@@ -58,19 +58,6 @@ def new_side_groups(lines: DataFrame, by: list[str] = ITEM) -> DataFrame:
     )
 
 
-def failed_days(groups: DataFrame) -> DataFrame:
-    """(brand, date_skey) of days with at least one malformed quantity, from :func:`new_side_groups` output.
-
-    The result holds at most one row per brand and day of the requested range, so it is safe to broadcast.
-    """
-    return groups.groupBy(*DAY).agg(F.sum("bad_rows").alias("bad_rows")).where(F.col("bad_rows") > 0).select(*DAY)
-
-
-def drop_failed_days(df: DataFrame, failed: DataFrame) -> DataFrame:
-    """Rows of days that did not fail; ``failed`` is bounded by the days of the range, so it is broadcast."""
-    return df.join(F.broadcast(failed), DAY, "left_anti")
-
-
 def failed_day_list(lines: DataFrame) -> list[tuple[str, int]]:
     """(brand, day) pairs holding malformed quantity text, from a three-column aggregate combined on the map side.
 

@@ -42,13 +42,12 @@ from tallyhall.operators.enrich import (
     star_enrich,
 )
 from tallyhall.operators.lookup import DEFAULT_BROADCAST_ROWS, before_join, bounded_rows
+from tallyhall.operators.quality import day_run_status
 from tallyhall.operators.reconcile import (
     DAY,
     ITEM,
     compare_totals,
-    drop_failed_days,
     failed_day_list,
-    failed_days,
     item_counts_per_day,
     legacy_item_totals,
     without_days,
@@ -224,15 +223,6 @@ def build_sales_fact(lines: DataFrame, run: RunLookups) -> DataFrame:
     return conform_schema(fact, SALES_FACT_SCHEMA)
 
 
-def item_diff_rows(groups: DataFrame, legacy: DataFrame) -> DataFrame:
-    """Item diff rows from the new side's (materialized) groups and the raw legacy rows, failed days left out on both
-    sides; the failed days come from the groups' malformed-row counts."""
-    failed = failed_days(groups)
-    new = drop_failed_days(groups.where(F.col("new_rows") > 0), failed).select(*ITEM, "new_qty")
-    old = drop_failed_days(legacy_item_totals(legacy), failed).select(*ITEM, "legacy_qty")
-    return compare_totals(old, new)
-
-
 @dataclass(frozen=True)
 class RangePlan:
     """Lazy results of a range run: per-item groups, item diff rows and summary rows."""
@@ -248,13 +238,10 @@ def summary_rows(
     days: DataFrame,
     groups: DataFrame,
     diff: DataFrame,
-    failed: list[tuple[str, int]] | None = None,
+    failed: list[tuple[str, int]],
 ) -> DataFrame:
-    """One summary row per non-failed day of ``days``: stage counts, item counts and the mismatch percentage.
-
-    Failed days are ``failed`` when given, else those whose groups hold malformed rows."""
-    listed = days.select(F.lit(brand).alias("brand"), "date_skey")
-    ok_days = drop_failed_days(listed, failed_days(groups)) if failed is None else without_days(listed, failed)
+    """One summary row per day of ``days`` not in ``failed``: stage counts, item counts and the mismatch percentage."""
+    ok_days = without_days(days.select(F.lit(brand).alias("brand"), "date_skey"), failed)
     counts = stage_counts_per_day(groups)
     items = item_counts_per_day(diff)
     zero = F.lit(0).cast("long")
@@ -301,19 +288,6 @@ class TrackingPaths:
                              run_status=f"{r}/run_status")
 
 
-def run_status_rows(brand: str, days: DataFrame, groups: DataFrame) -> DataFrame:
-    """Per requested day: 'failed' when any line has malformed quantity text, else 'empty' without lines, else 'ok',
-    with the raw and malformed row counts (from the per-item groups, so the lines are not read again)."""
-    per_day = groups.groupBy(*DAY).agg(F.sum("raw_rows").cast("long").alias("raw_rows"),
-                                       F.sum("bad_rows").cast("long").alias("bad_rows"))
-    zero = F.lit(0).cast("long")
-    s = days.select(F.lit(brand).alias("brand"), "date_skey").join(per_day, DAY, "left").select(
-        *DAY, F.coalesce("raw_rows", zero).alias("raw_rows"), F.coalesce("bad_rows", zero).alias("bad_rows")
-    )
-    status = F.when(F.col("bad_rows") > 0, "failed").when(F.col("raw_rows") == 0, "empty").otherwise("ok")
-    return s.select(*DAY, status.alias("status"), "raw_rows", "bad_rows")
-
-
 def _days_in(spark: SparkSession, first_day: int, last_day: int) -> list[int]:
     """Keys of the calendar days of a range; bounded by the range length, computed by Spark."""
     return [r.date_skey for r in date_spine(spark, first_day, last_day).collect()]
@@ -330,10 +304,11 @@ def run_days(
 ) -> DataFrame:
     """Run the job for the given days of one brand and store its outputs; returns the summary rows written.
 
-    The aggregated per-item groups and the diff rows are written once as tables in the session's checkpoint folder,
-    so the sinks and the returned summary read materialized aggregates instead of re-running the fact plan. Diff rows
-    are written before summary rows (a day is finished once its summary row exists); the run status of every requested
-    day, failed days included, is written last.
+    A per-day aggregate of the raw lines (rows and malformed rows) gives every requested day's run status; failed days
+    are then filtered out of both sides before the stages run. The aggregated per-item groups and the diff rows are
+    written once as tables in the session's checkpoint folder, so the sinks and the returned summary read materialized
+    aggregates instead of re-running the fact plan. Diff rows are written before summary rows (a day is finished once
+    its summary row exists); the run status of every requested day, failed days included, is written last.
     """
     checkpoint_dir(spark)
     if not days:
@@ -344,12 +319,16 @@ def run_days(
     lines = read_table(spark, root, "ticket_lines").where(day_filter)
     legacy = read_table(spark, root, "legacy_sales").where(day_filter)
     spine = spark.createDataFrame([(d,) for d in days], "date_skey int")
-    groups = materialize(stage_groups(sales_line_stages(lines, run)), "stage_groups")
-    diff = materialize(item_diff_rows(groups, legacy), "item_diff")
-    summary = summary_rows(spark, brand, spine, groups, diff)
+    status = materialize(day_run_status(lines, spine, brand), "run_status")
+    failed = [(brand, r.date_skey) for r in status.where(F.col("status") == "failed").select("date_skey").collect()]
+    groups = materialize(stage_groups(sales_line_stages(without_days(lines, failed), run)), "stage_groups")
+    new = groups.where(F.col("new_rows") > 0).select(*ITEM, "new_qty")
+    old = legacy_item_totals(without_days(legacy, failed)).select(*ITEM, "legacy_qty")
+    diff = materialize(compare_totals(old, new), "item_diff")
+    summary = summary_rows(spark, brand, spine, groups, diff, failed)
     write_tracking_table(diff, out.item_diff, ITEM_DIFF, mode, brand, days)
     write_tracking_table(summary, out.daily_summary, DAILY_SUMMARY, mode, brand, days)
-    write_tracking_table(run_status_rows(brand, spine, groups), out.run_status, RUN_STATUS, mode, brand, days)
+    write_tracking_table(status, out.run_status, RUN_STATUS, mode, brand, days)
     return summary
 
 
