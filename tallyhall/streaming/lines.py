@@ -273,8 +273,9 @@ def _apply_totals(spark: SparkSession, changed: DataFrame, log: str, totals: str
         keys = bounded_broadcast(changed.select(*LINE_KEY))
         held = _latest_per_key(held_log.join(keys, LINE_KEY, "left_semi"), LINE_KEY, SURVIVOR_SCHEMA)
         parts = parts.unionByName(_contributions(held, -1))
-    delta = materialize(_summed(parts), "totals_delta")
+    delta = _summed(parts)
     if table is not None:
+        delta = materialize(delta, "totals_delta")  # read twice below: for the touched days and for the sum
         days = F.broadcast(delta.select("brand", "date_skey").distinct())
         current = table.join(days, ["brand", "date_skey"], "left_semi").select(*_TOTAL_COLS)
         delta = _summed(current.unionByName(delta))
