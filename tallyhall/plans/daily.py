@@ -3,16 +3,20 @@
 For one brand and a range of business days (one day is a range of one), as one set-based plan keyed by ``date_skey``:
 
 1. Check the item dimensions once per run (row counts of the primary and legacy copies; the legacy copy wins when they
-   differ).
-2. Run the twelve transform stages on the raw ticket lines: day part, line keys, measures, the lookup star, money,
+   differ) and measure every lookup, in one small job.
+2. Find each day's run status with a per-day aggregate of the raw lines: a day with malformed quantity text fails and
+   is left out of everything that follows, on both sides.
+3. Run the twelve transform stages on the raw ticket lines: day part, line keys, measures, the lookup star, money,
    channel mapping, the duplicate path (split, ratios, sequence, flag, merge), then drop repeats and attach the hour
    range. Exact re-deliveries are collapsed into weighted rows first, so nothing downstream shuffles copies.
-3. Count rows per stage and day, from the same single aggregate that produces the new side's item totals.
-4. Reconcile quantity per item with the legacy warehouse; days with malformed quantity text fail and are left out.
-5. Write every item diff row, matches included, then one summary row per day that did not fail.
+4. Count rows per stage and day, from the same single aggregate that produces the new side's item totals.
+5. Reconcile quantity per item with the legacy warehouse.
+6. Write every item diff row, matches included, then one summary row per day that did not fail, then the run status
+   of every requested day.
 
 Only aggregated data (days x items) is ever materialized; the fact itself flows through one scan, one shuffle to
-collapse copies, one window shuffle on the line key and one partially-aggregated shuffle.
+collapse copies, one window shuffle on the line key and one partially-aggregated shuffle, plus a three-column scan
+for the run status.
 """
 
 from __future__ import annotations
