@@ -100,3 +100,13 @@ def read_item_diff(spark: SparkSession, path: str) -> DataFrame:
 
 def read_run_status(spark: SparkSession, path: str) -> DataFrame:
     return read_tracking_table(spark, path, RUN_STATUS)
+
+
+def append_summary(rows: DataFrame, path: str) -> None:
+    """Append summary rows to the stored daily summary (fixed column order, header written with each file)."""
+    write_tracking_table(rows, path, DAILY_SUMMARY, APPEND)
+
+
+def append_item_diff(rows: DataFrame, path: str) -> None:
+    """Append item diff rows to the stored diff table; nothing is written for an empty result."""
+    write_tracking_table(rows, path, ITEM_DIFF, APPEND)
