@@ -50,3 +50,23 @@ def balanced(df: DataFrame, *columns: str) -> DataFrame:
     """Group rows by the given (partition) columns before a partitioned write, so each folder gets few, similar-sized
     files; adaptive execution splits a hot group across tasks and merges small ones."""
     return df.hint("rebalance", *columns)
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for a job reading ``input_bytes``: shuffles start with one partition per
+    ``partition_bytes`` of input so no task outgrows executor memory, and adaptive execution merges the small ones,
+    splits skewed join partitions and rebalances partitioned writes. Apply them when building the session.
+    """
+    partitions = max(8, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

@@ -29,3 +29,11 @@ def test_bad_day_key_fails(spark):
     df = spark.createDataFrame([(20260230,)], "k int")
     with pytest.raises(Exception):
         df.select(strict_day_of_key(F.col("k"))).collect()
+
+
+def test_scale_settings_size_partitions():
+    from tallyhall.session import scale_settings
+
+    conf = scale_settings(100 * 1024**4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert scale_settings(1)["spark.sql.shuffle.partitions"] == "8"
