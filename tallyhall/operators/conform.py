@@ -7,21 +7,27 @@ never added or removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def conform_schema(df: DataFrame, target: T.StructType) -> DataFrame:
-    by_lower: dict[str, str] = {}
-    for name in df.columns:
-        by_lower.setdefault(name.lower(), name)
+def conformed_columns(available: dict[str, Column], target: T.StructType) -> list[Column]:
+    """The target columns, each taken from the available expression of the same name ignoring case (first wins) and
+    cast to the target type, or a typed NULL."""
+    by_lower: dict[str, Column] = {}
+    for name, expr in available.items():
+        by_lower.setdefault(name.lower(), expr)
     cols = []
     for field in target.fields:
         src = by_lower.get(field.name.lower())
-        expr = F.col(f"`{src}`").cast(field.dataType) if src is not None else F.lit(None).cast(field.dataType)
+        expr = src.cast(field.dataType) if src is not None else F.lit(None).cast(field.dataType)
         cols.append(expr.alias(field.name))
-    return df.select(*cols)
+    return cols
+
+
+def conform_schema(df: DataFrame, target: T.StructType) -> DataFrame:
+    return df.select(*conformed_columns({name: F.col(f"`{name}`") for name in df.columns}, target))
 
 
 # The conformed daily sales fact, 134 columns in the stored order. Names follow the warehouse table the daily job

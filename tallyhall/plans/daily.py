@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.dates import date_spine
 from tallyhall.functions.quantity import is_bad_qty
 from tallyhall.functions.status import diff_percent
-from tallyhall.operators.conform import SALES_FACT_SCHEMA, conform_schema
+from tallyhall.operators.conform import SALES_FACT_SCHEMA, conformed_columns
 from tallyhall.operators.dimensions import CheckedItems, checked_item_tables, item_copies
 from tallyhall.operators.duplicates import COPIES, FIRST_SEQ, GROUP_ROWS, annotate_duplicates, collapse_copies, finish_branches
 from tallyhall.operators.enrich import (
@@ -195,36 +195,37 @@ def build_sales_fact(lines: DataFrame, run: RunLookups) -> DataFrame:
     def detail_part(c: str) -> Column:
         return F.when(same, zero).otherwise(F.col(c))
 
-    fact = final.select(
-        "*",
-        F.col("detail_scd_item_skey").alias("scd_item_skey"),
-        F.col("order_mode").alias("olo_order_mode_desc"),
-        F.col("deliver_long").alias("long"),
-        F.col("deliver_lat").alias("lag"),
-        F.col("detail_food_type").alias("food_type"),
-        F.col("detail_item_code").alias("org_detail_item_code"),
-        F.col("sales_base").alias("orig_sales_amt_hkd"),
-        F.col("disc_base").alias("disc_amt_hkd"),
-        F.col("cost_base").alias("cost_hkd"),
-        F.col("net_sales_base").alias("net_sales_amt_hkd"),
-        F.col("gross_profit_base").alias("gross_profit_amt_hkd"),
-        main_part("sales_base").alias("main_item_sales_amt_hkd"),
-        main_part("cost_base").alias("main_item_cost_hkd"),
-        main_part("disc_base").alias("main_item_disc_amt_hkd"),
-        main_part("net_sales_base").alias("main_item_net_sales_amt_hkd"),
-        main_part("gross_profit_base").alias("main_item_gross_profit_amt_hkd"),
-        detail_part("orig_sales_amt").alias("detail_item_orig_sales_amt"),
-        detail_part("sales_base").alias("detail_item_sales_amt"),
-        detail_part("net_sales_base").alias("detail_item_net_sales_amt_hkd"),
-        detail_part("gross_profit_base").alias("detail_item_gross_profit_amt_hkd"),
-        F.to_date(F.col("trans_ts")).alias("trans_date"),
-        F.col("trans_ts").alias("trans_time"),
-        F.col("points").alias("cti_points"),
-        F.col("oprice").alias("cti_oprice"),
-        F.col("detail_non_food_type").alias("item_non_food_type"),
-        F.lit(True).alias("is_sales"),
-    ).drop("qty").withColumnRenamed("qty_value", "qty")
-    return conform_schema(fact, SALES_FACT_SCHEMA)
+    derived = {
+        "scd_item_skey": F.col("detail_scd_item_skey"),
+        "olo_order_mode_desc": F.col("order_mode"),
+        "long": F.col("deliver_long"),
+        "lag": F.col("deliver_lat"),
+        "food_type": F.col("detail_food_type"),
+        "org_detail_item_code": F.col("detail_item_code"),
+        "orig_sales_amt_hkd": F.col("sales_base"),
+        "disc_amt_hkd": F.col("disc_base"),
+        "cost_hkd": F.col("cost_base"),
+        "net_sales_amt_hkd": F.col("net_sales_base"),
+        "gross_profit_amt_hkd": F.col("gross_profit_base"),
+        "main_item_sales_amt_hkd": main_part("sales_base"),
+        "main_item_cost_hkd": main_part("cost_base"),
+        "main_item_disc_amt_hkd": main_part("disc_base"),
+        "main_item_net_sales_amt_hkd": main_part("net_sales_base"),
+        "main_item_gross_profit_amt_hkd": main_part("gross_profit_base"),
+        "detail_item_orig_sales_amt": detail_part("orig_sales_amt"),
+        "detail_item_sales_amt": detail_part("sales_base"),
+        "detail_item_net_sales_amt_hkd": detail_part("net_sales_base"),
+        "detail_item_gross_profit_amt_hkd": detail_part("gross_profit_base"),
+        "trans_date": F.to_date(F.col("trans_ts")),
+        "trans_time": F.col("trans_ts"),
+        "cti_points": F.col("points"),
+        "cti_oprice": F.col("oprice"),
+        "item_non_food_type": F.col("detail_non_food_type"),
+        "is_sales": F.lit(True),
+        "qty": F.col("qty_value"),
+    }
+    available = {**derived, **{c: F.col(c) for c in final.columns if c.lower() not in derived}}
+    return final.select(*conformed_columns(available, SALES_FACT_SCHEMA))
 
 
 @dataclass(frozen=True)
