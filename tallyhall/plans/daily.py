@@ -21,6 +21,7 @@ for the run status.
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -293,9 +294,11 @@ class TrackingPaths:
                              run_status=f"{r}/run_status")
 
 
-def _days_in(spark: SparkSession, first_day: int, last_day: int) -> list[int]:
-    """Keys of the calendar days of a range; bounded by the range length, computed by Spark."""
-    return [r.date_skey for r in date_spine(spark, first_day, last_day).collect()]
+def _days_in(first_day: int, last_day: int) -> list[int]:
+    """Keys of the calendar days of an inclusive range (empty when reversed): the run's parameter list."""
+    d1 = datetime.datetime.strptime(str(first_day), "%Y%m%d").date()
+    d2 = datetime.datetime.strptime(str(last_day), "%Y%m%d").date()
+    return [int((d1 + datetime.timedelta(days=i)).strftime("%Y%m%d")) for i in range((d2 - d1).days + 1)]
 
 
 def run_days(
@@ -324,8 +327,10 @@ def run_days(
     lines = read_table(spark, root, "ticket_lines").where(day_filter)
     legacy = read_table(spark, root, "legacy_sales").where(day_filter)
     spine = spark.createDataFrame([(d,) for d in days], "date_skey int")
-    status = materialize(day_run_status(lines, spine, brand), "run_status")
-    failed = [(brand, r.date_skey) for r in status.where(F.col("status") == "failed").select("date_skey").collect()]
+    # One row per requested day, so the status comes back to the driver and is written from there.
+    status_rows = day_run_status(lines, spine, brand).collect()
+    status = spark.createDataFrame(status_rows, RUN_STATUS)
+    failed = [(brand, r.date_skey) for r in status_rows if r.status == "failed"]
     groups = materialize(stage_groups(sales_line_stages(without_days(lines, failed), run)), "stage_groups")
     new = groups.where(F.col("new_rows") > 0).select(*ITEM, "new_qty")
     old = legacy_item_totals(without_days(legacy, failed)).select(*ITEM, "legacy_qty")
@@ -341,7 +346,7 @@ def validate_range(
     spark: SparkSession, root: str, brand: str, first_day: int, last_day: int, out: TrackingPaths, mode: str = APPEND
 ) -> DataFrame:
     """Backfill every calendar day of an inclusive range for one brand as one job; failed days leave no rows."""
-    return run_days(spark, root, brand, _days_in(spark, first_day, last_day), out, mode)
+    return run_days(spark, root, brand, _days_in(first_day, last_day), out, mode)
 
 
 def validate_day(spark: SparkSession, root: str, brand: str, day: int, out: TrackingPaths, mode: str = APPEND) -> DataFrame:
@@ -366,7 +371,7 @@ def resume_range(
     """Finish an interrupted backfill: redo every day of the range without a summary row, replacing any diff rows a
     partial run left, and return the stored summary rows of the range. A second resume changes nothing."""
     done = set(finished_days(spark, out, brand, first_day, last_day))
-    todo = [d for d in _days_in(spark, first_day, last_day) if d not in done]
+    todo = [d for d in _days_in(first_day, last_day) if d not in done]
     if todo:
         run_days(spark, root, brand, todo, out, REPLACE)
     return read_summary(spark, out.daily_summary).where(brand_days(brand, first_day, last_day))
