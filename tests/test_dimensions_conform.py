@@ -33,3 +33,22 @@ def test_conform_adds_drops_orders_and_casts(spark):
 
 def test_fact_schema_width():
     assert len(SALES_FACT_SCHEMA.fields) == 134
+
+
+def test_item_copy_diff_treats_null_as_equal(spark):
+    from tallyhall.operators.dimensions import current_flag_conflicts, item_dimension_diff
+
+    hist = spark.createDataFrame(
+        [(1, "A", "B", None, "Y", None, None), (2, "C", "B", "two", "Y", None, None), (3, "C", "B", "old", "N", None, None),
+         (4, None, "B", "x", "N", None, None)],
+        "scd_item_skey long, pos_fcode string, brand string, pos_item_desc string, current_flag string, "
+        "valid_from date, valid_to date")
+    hist_p = spark.createDataFrame([(1, "A", "B", None), (2, "C", "B", "TWO")],
+                                   "scd_item_skey long, pos_fcode string, brand string, pos_item_desc string")
+    master_schema = ("item_skey long, pos_fcode string, brand string, code_food_mlist string, erp_item_code string, "
+                     "pos_item_desc string, pos_item_chi_desc string, food_type string, non_food_type string")
+    master = spark.createDataFrame([(9, "A", "B", None, None, "a", None, None, None)], master_schema)
+    diff = sorted(tuple(r) for r in item_dimension_diff("B", hist, hist_p, master, master).collect())
+    assert diff == [("item_history", "legacy_only", 2, "C", "two"), ("item_history", "primary_only", 2, "C", "TWO")]
+    conflicts = sorted((r.pos_fcode or "", r.versions, r.current_rows) for r in current_flag_conflicts(hist).collect())
+    assert conflicts == [("", 1, 0)]
