@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving ticket lines and order events."""
