@@ -379,7 +379,7 @@ def summary_report(spark: SparkSession, root: str) -> DataFrame:
 def volume_trend(spark: SparkSession, root: str) -> DataFrame:
     lines = _lines(spark, root)
     failed = rec.failed_day_list(lines)
-    groups = rec.new_side_groups(rec.without_days(lines, failed))
+    groups = rec.without_days(rec.new_side_groups(lines), failed)
     per_day = groups.groupBy("brand", "date_skey").agg(F.sum("new_rows").cast("long").alias("final_rows"))
     days = _ok_days(spark, failed)
     out = days.join(per_day, ["brand", "date_skey"], "left").select(

@@ -82,11 +82,12 @@ def without_days(df: DataFrame, days: list[tuple[str, int]]) -> DataFrame:
 def new_item_totals(lines: DataFrame, by: list[str] = ITEM, skip_failed_days: bool = True) -> DataFrame:
     """New-side quantity per group over surviving lines: ``new_qty`` and ``new_rows``.
 
-    With ``skip_failed_days``, days holding any malformed quantity text are left out entirely (before any shuffle).
+    With ``skip_failed_days``, days holding any malformed quantity text are left out entirely. Survivors are chosen
+    over all the lines first, since a line's versions may fall on different days.
     """
-    if skip_failed_days:
-        lines = without_days(lines, failed_day_list(lines))
     groups = new_side_groups(lines, by)
+    if skip_failed_days:
+        groups = without_days(groups, failed_day_list(lines))
     return groups.where(F.col("new_rows") > 0).select(*by, "new_qty", "new_rows")
 
 
@@ -130,11 +131,11 @@ def reconcile_items(
 ) -> DataFrame:
     """Item diff rows for the given lines and legacy rows (already filtered to a brand and day range).
 
-    Days with malformed quantity text (``failed``, found from the lines when not given) are left out on both sides,
-    as a filter applied before either side is aggregated.
+    Days with malformed quantity text (``failed``, found from the lines when not given) are left out on both sides:
+    the legacy rows are filtered before they are aggregated, the new side after survivors are chosen over all lines.
     """
     failed = failed_day_list(lines) if failed is None else failed
-    new = new_item_totals(without_days(lines, failed), by, skip_failed_days=False)
+    new = without_days(new_item_totals(lines, by, skip_failed_days=False), failed)
     old = legacy_item_totals(without_days(legacy, failed), by)
     return compare_totals(old, new, by)
 

@@ -5,7 +5,7 @@ For one brand and a range of business days (one day is a range of one), as one s
 1. Check the item dimensions once per run (row counts of the primary and legacy copies; the legacy copy wins when they
    differ) and measure every lookup, in one small job.
 2. Find each day's run status with a per-day aggregate of the raw lines: a day with malformed quantity text fails and
-   is left out of everything that follows, on both sides.
+   is left out of the reconciliation and the summary, on both sides.
 3. Run the twelve transform stages on the raw ticket lines: day part, line keys, measures, the lookup star, money,
    channel mapping, the duplicate path (split, ratios, sequence, flag, merge), then drop repeats and attach the hour
    range. Exact re-deliveries are collapsed into weighted rows first, so nothing downstream shuffles copies.
@@ -270,10 +270,11 @@ def plan_range(
 ) -> RangePlan:
     """The whole range as one plan. ``lines`` and ``legacy`` are raw rows already limited to the brand and days;
     ``days`` (default every calendar day of the range) lists the days that get summary rows. Failed days are found
-    first with a small aggregate and filtered out of both sides before the stages run."""
+    first with a small aggregate; survivors are chosen over all lines (a line's versions may fall on different days),
+    then failed days are left out of both sides and of the summary."""
     failed = failed_day_list(lines)
-    groups = stage_groups(sales_line_stages(without_days(lines, failed), run))
-    new = groups.where(F.col("new_rows") > 0).select(*ITEM, "new_qty")
+    groups = stage_groups(sales_line_stages(lines, run))
+    new = without_days(groups.where(F.col("new_rows") > 0), failed).select(*ITEM, "new_qty")
     diff = compare_totals(legacy_item_totals(without_days(legacy, failed)).select(*ITEM, "legacy_qty"), new)
     spine = days if days is not None else date_spine(spark, first_day, last_day)
     return RangePlan(groups, diff, summary_rows(spark, run.brand, spine, groups, diff, failed))
@@ -313,7 +314,7 @@ def run_days(
     """Run the job for the given days of one brand and store its outputs; returns the summary rows written.
 
     A per-day aggregate of the raw lines (rows and malformed rows) gives every requested day's run status; failed days
-    are then filtered out of both sides before the stages run. The aggregated per-item groups and the diff rows are
+    are left out of the reconciliation and the summary after survivors are chosen over all lines. The aggregated per-item groups and the diff rows are
     written once as tables in the session's checkpoint folder, so the sinks and the returned summary read materialized
     aggregates instead of re-running the fact plan. Diff rows are written before summary rows (a day is finished once
     its summary row exists); the run status of every requested day, failed days included, is written last.
@@ -331,8 +332,8 @@ def run_days(
     status_rows = day_run_status(lines, spine, brand).collect()
     status = spark.createDataFrame(status_rows, RUN_STATUS)
     failed = [(brand, r.date_skey) for r in status_rows if r.status == "failed"]
-    groups = materialize(stage_groups(sales_line_stages(without_days(lines, failed), run)), "stage_groups")
-    new = groups.where(F.col("new_rows") > 0).select(*ITEM, "new_qty")
+    groups = materialize(stage_groups(sales_line_stages(lines, run)), "stage_groups")
+    new = without_days(groups.where(F.col("new_rows") > 0), failed).select(*ITEM, "new_qty")
     old = legacy_item_totals(without_days(legacy, failed)).select(*ITEM, "legacy_qty")
     diff = materialize(compare_totals(old, new), "item_diff")
     summary = summary_rows(spark, brand, spine, groups, diff, failed)
