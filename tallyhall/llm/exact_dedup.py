@@ -12,6 +12,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.session import materialize
+
 #: A chunk has at least 512 characters and ends after a space that stands between one of the first and one of the second
 #: letters, at the text's end, or after 8191 characters. The letters make a cut likely about every 600 characters.
 CHUNK = r"(?s).{512,8191}?(?:(?<=[aeiourn] )(?=[a-dA-D])|\z)|.{1,8191}"
@@ -52,10 +54,12 @@ def exact_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     bodies = df.select(F.col(key).alias("key"), normalised(F.col(text)).alias("body"))
     attempt = next(n for n in count() if stands_for_one_text(bodies, n))
-    recipes = bodies.select(
+    recipes = materialize(bodies.select(
         "key", F.sha2("body", 256).alias("text_sha256"),
-        F.transform(chunks(F.col("body")), lambda c: chunk_identifier(c, attempt)).alias("recipe"))
-    groups = recipes.groupBy("recipe").agg(F.min("key").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return recipes.join(groups, "recipe").select(
-        F.col("key").alias(key), "keep_id", "group_size", F.col("key").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "text_sha256")
+        F.transform(chunks(F.col("body")), lambda c: chunk_identifier(c, attempt)).alias("recipe")), "recipes")
+    groups = materialize(recipes.groupBy("recipe").agg(
+        F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "recipe-groups")
+    keep = F.when(F.col("n").isNull(), F.col("key")).otherwise(F.col("first"))
+    return recipes.join(groups, "recipe", "left").select(
+        F.col("key").alias(key), keep.alias("keep_id"), F.coalesce("n", F.lit(1).cast("long")).alias("group_size"),
+        F.col("key").eqNullSafe(keep).alias("kept"), "text_sha256")
