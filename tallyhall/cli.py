@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.plans import daily, reports
 from tallyhall.sources.tables import brand_days
@@ -37,6 +37,11 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _print(df: DataFrame) -> None:
+    """Every row; there is one for each requested day."""
+    df.show(max(1, df.count()), truncate=False)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"tallyhall {args.command}").getOrCreate()
@@ -46,9 +51,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "resume":
         daily.resume_range(spark, args.root, args.brand, args.first, args.last, out)
     days = brand_days(args.brand, args.first, args.last)
-    reports.summary_report(read_summary(spark, out.daily_summary).where(days)).show(400, truncate=False)
+    _print(reports.summary_report(read_summary(spark, out.daily_summary).where(days)))
     if args.command != "summary":
-        read_run_status(spark, out.run_status).where(days).orderBy("date_skey").show(400, truncate=False)
+        _print(read_run_status(spark, out.run_status).where(days).orderBy("date_skey"))
     return 0
 
 

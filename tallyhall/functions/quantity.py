@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # Signed decimal: optional sign, ASCII digits, optional fraction of ASCII digits.
 SIGNED_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# Outer white space as the till pads it: spaces, tabs and line breaks.
-_OUTER_SPACE = r"^\s+|\s+$"
+# Outer white space as the till pads it, full-width spaces included.
+_OUTER_SPACE = r"(?U)^\s+|\s+$"
 
 
 def trimmed(qty: Column) -> Column:

@@ -182,7 +182,7 @@ def _star(spark: SparkSession, root: str) -> DataFrame:
     run = _run(spark, root)
     lines = day_batch_scan(spark, root, BRAND, DAY, DAY)
     return enrich.star_enrich(lines, run.locations, run.sales_channels, run.items.history, run.items.master,
-                              run.orders_current, run.currency_rates)
+                              run.orders_current, run.currency_rates, sizes=run.sizes)
 
 
 def star_enrich(spark: SparkSession, root: str) -> DataFrame:
@@ -250,7 +250,8 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine failing rows of every brand and day into a fresh table and return what was quarantined."""
     path = scratch_dir(spark, "quarantine")
     quality.quarantine_bad_lines(read_table(spark, root, "ticket_lines"), read_table(spark, root, "locations"), path)
-    return spark.read.parquet(path).select("land_id", "brand", "loc_code", "date_skey", "qty", "reason")
+    columns = "land_id long, brand string, loc_code string, date_skey int, qty string, reason string"
+    return spark.read.schema(columns).parquet(path)
 
 
 def ingest_ticket_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -379,8 +380,8 @@ def summary_report(spark: SparkSession, root: str) -> DataFrame:
 def volume_trend(spark: SparkSession, root: str) -> DataFrame:
     lines = _lines(spark, root)
     failed = rec.failed_day_list(lines)
-    groups = rec.without_days(rec.new_side_groups(lines), failed)
-    per_day = groups.groupBy("brand", "date_skey").agg(F.sum("new_rows").cast("long").alias("final_rows"))
+    kept = rec.without_days(lines, failed).select("brand", "date_skey", *dup.LINE_KEY).distinct()
+    per_day = kept.groupBy("brand", "date_skey").agg(F.count(F.lit(1)).alias("final_rows"))
     days = _ok_days(spark, failed)
     out = days.join(per_day, ["brand", "date_skey"], "left").select(
         "date_skey", F.coalesce("final_rows", F.lit(0).cast("long")).alias("final_rows")
@@ -389,7 +390,7 @@ def volume_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_coverage_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.item_coverage_trend(daily_summary(spark, root))
+    return reports.item_coverage_trend(_range_plan(spark, root).summary)
 
 
 def available_days(spark: SparkSession, root: str) -> DataFrame:
@@ -415,8 +416,11 @@ def _latest_diff_day(spark: SparkSession, root: str) -> tuple[int | None, list[t
 
 
 def _one_day_diff(spark: SparkSession, root: str, day: int, failed: list[tuple[str, int]]) -> DataFrame:
-    """Item diff rows of one day; the day predicate reaches both scans."""
-    return rec.reconcile_items(_lines(spark, root, day, day), _legacy(spark, root, day, day), failed=failed)
+    """Item diff rows of one day, as reconciling the whole range gives them: the survivors of the lines seen on that day
+    are chosen over all their versions in the range."""
+    seen = _lines(spark, root, day, day).select(*dup.LINE_KEY).distinct()
+    lines = _lines(spark, root).join(seen, dup.LINE_KEY, "left_semi")
+    return rec.reconcile_items(lines, _legacy(spark, root, day, day), failed=failed).where(F.col("date_skey") == day)
 
 
 def day_drilldown(spark: SparkSession, root: str) -> DataFrame:
@@ -453,6 +457,11 @@ def date_key_convert(spark: SparkSession, root: str) -> DataFrame:
 # stops); the stored results are returned.
 
 
+def stored_table(root: str, table: str) -> str:
+    """A pattern that a file stream reads fully whether the table is one file or a folder of part files."""
+    return f"{root}/{table}.parque[t]"
+
+
 def _stream_paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
     base = scratch_dir(spark, purpose)
     return f"{base}/table", f"{base}/progress"
@@ -462,7 +471,7 @@ def stream_ingest_lines(spark: SparkSession, root: str) -> DataFrame:
     from tallyhall.streaming import lines as st
 
     table, progress = _stream_paths(spark, "stream_ingest")
-    st.stream_ingest_lines(spark, st.read_line_stream(spark, root, "ticket_lines.parquet"), table, progress)
+    st.stream_ingest_lines(spark, st.read_line_stream(spark, stored_table(root, "ticket_lines")), table, progress)
     return st.read_landed_lines(spark, table)
 
 
@@ -470,7 +479,7 @@ def stream_dedup_lines(spark: SparkSession, root: str) -> DataFrame:
     from tallyhall.streaming import lines as st
 
     state, progress = _stream_paths(spark, "stream_dedup")
-    st.stream_dedup_lines(spark, st.read_line_stream(spark, root, "ticket_lines.parquet"), state, progress)
+    st.stream_dedup_lines(spark, st.read_line_stream(spark, stored_table(root, "ticket_lines")), state, progress)
     return st.read_survivors(spark, state)
 
 
@@ -478,7 +487,7 @@ def _streamed_totals(spark: SparkSession, root: str) -> DataFrame:
     from tallyhall.streaming import lines as st
 
     base = scratch_dir(spark, "stream_totals")
-    st.stream_item_totals(spark, st.read_line_stream(spark, root, "ticket_lines.parquet"), f"{base}/survivor_log",
+    st.stream_item_totals(spark, st.read_line_stream(spark, stored_table(root, "ticket_lines")), f"{base}/survivor_log",
                           f"{base}/totals", f"{base}/progress")
     return st.read_item_totals(spark, f"{base}/totals")
 
@@ -497,7 +506,7 @@ def stream_late_lines(spark: SparkSession, root: str) -> DataFrame:
     from tallyhall.streaming import lines as st
 
     table, progress = _stream_paths(spark, "stream_late")
-    st.stream_late_lines(spark, st.read_line_stream(spark, root, "ticket_lines.parquet"), table, progress)
+    st.stream_late_lines(spark, st.read_line_stream(spark, stored_table(root, "ticket_lines")), table, progress)
     return st.read_late_lines(spark, table)
 
 
@@ -505,7 +514,7 @@ def stream_online_order_state(spark: SparkSession, root: str) -> DataFrame:
     from tallyhall.streaming import lines as st
 
     state, progress = _stream_paths(spark, "stream_orders")
-    st.stream_online_order_state(spark, st.read_order_stream(spark, root, "online_orders.parquet"), state, progress)
+    st.stream_online_order_state(spark, st.read_order_stream(spark, stored_table(root, "online_orders")), state, progress)
     return st.read_order_state(spark, state)
 
 

@@ -183,12 +183,13 @@ def _repeated_keys(df: DataFrame, table_name: str, parts: list) -> DataFrame:
     for p in parts:
         c = p.isNotNull()
         not_null = c if not_null is None else not_null & c
-    keyed = df.where(not_null).select(joined_key_text(*parts).alias("key_text"))
+    names = [f"part_{i}" for i in range(len(parts))]
+    keyed = df.where(not_null).select(*[p.alias(n) for p, n in zip(parts, names)])
     return (
-        keyed.groupBy("key_text")
+        keyed.groupBy(*names)
         .agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("rows") >= 2)
-        .select(F.lit(table_name).alias("table_name"), "key_text", "rows")
+        .select(F.lit(table_name).alias("table_name"), joined_key_text(*map(F.col, names)).alias("key_text"), "rows")
     )
 
 

@@ -20,8 +20,8 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(col: Column) -> Column:
-    """Estimated number of distinct non-NULL values, as a double."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, DISTINCT_LG_K)).cast("double")
+    """Estimated number of distinct non-NULL values, as a double. The sketch leaves out empty text, hence the prefix."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), col.cast("string")), DISTINCT_LG_K)).cast("double")
 
 
 def approx_distinct_tickets(lines: DataFrame) -> DataFrame:

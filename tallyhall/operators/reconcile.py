@@ -20,12 +20,8 @@ from pyspark.sql import functions as F
 from tallyhall.functions.quantity import is_bad_qty, qty_value
 from tallyhall.functions.status import diff_percent, is_mismatch, match_status
 from tallyhall.operators.duplicates import (
-    COPIES,
-    FIRST_SEQ,
     LINE_KEY,
     VERSION_ORDER,
-    annotate_duplicates,
-    collapse_copies,
     surviving_lines,
 )
 
@@ -40,24 +36,6 @@ def legacy_item_totals(legacy: DataFrame, by: list[str] = ITEM) -> DataFrame:
     )
 
 
-def new_side_groups(lines: DataFrame, by: list[str] = ITEM) -> DataFrame:
-    """Per group of ``by``, over all raw rows: surviving-line totals and the day-failure evidence.
-
-    Columns: ``new_qty`` (sum over surviving lines, 0.0 when all NULL), ``new_rows`` (surviving lines), ``raw_rows``
-    (rows, repeats included) and ``bad_rows`` (rows with malformed quantity text). Groups without a surviving line have
-    ``new_rows`` 0. One collapse of copies, one window over the line key and one aggregate.
-    """
-    cols = list(dict.fromkeys([*by, "qty", *LINE_KEY, *VERSION_ORDER]))
-    ann = annotate_duplicates(collapse_copies(lines.select(*cols)))
-    survivor = F.col(FIRST_SEQ) == 1
-    return ann.groupBy(*by).agg(
-        F.coalesce(F.sum(F.when(survivor, qty_value(F.col("qty")))), F.lit(0.0)).alias("new_qty"),
-        F.sum(F.when(survivor, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("new_rows"),
-        F.sum(F.col(COPIES)).cast("long").alias("raw_rows"),
-        F.sum(F.when(is_bad_qty(F.col("qty")), F.col(COPIES)).otherwise(F.lit(0))).cast("long").alias("bad_rows"),
-    )
-
-
 def failed_day_list(lines: DataFrame) -> list[tuple[str, int]]:
     """(brand, day) pairs holding malformed quantity text, from a three-column aggregate combined on the map side.
 
@@ -85,10 +63,14 @@ def new_item_totals(lines: DataFrame, by: list[str] = ITEM, skip_failed_days: bo
     With ``skip_failed_days``, days holding any malformed quantity text are left out entirely. Survivors are chosen
     over all the lines first, since a line's versions may fall on different days.
     """
-    groups = new_side_groups(lines, by)
+    columns = list(dict.fromkeys([*by, *DAY, "qty"]))
+    first = F.min_by(F.struct(*columns), F.struct(*[F.struct(F.col(c).isNull(), F.col(c)) for c in VERSION_ORDER]))
+    survivors = lines.groupBy(*LINE_KEY).agg(first.alias("line")).select("line.*")
     if skip_failed_days:
-        groups = without_days(groups, failed_day_list(lines))
-    return groups.where(F.col("new_rows") > 0).select(*by, "new_qty", "new_rows")
+        survivors = without_days(survivors, failed_day_list(lines))
+    return survivors.groupBy(*by).agg(
+        F.coalesce(F.sum(qty_value(F.col("qty"))), F.lit(0.0)).alias("new_qty"), F.count(F.lit(1)).alias("new_rows")
+    )
 
 
 def compare_totals(

@@ -32,7 +32,15 @@ from tallyhall.functions.quantity import is_bad_qty
 from tallyhall.functions.status import diff_percent
 from tallyhall.operators.conform import SALES_FACT_SCHEMA, conformed_columns
 from tallyhall.operators.dimensions import CheckedItems, checked_item_tables, item_copies
-from tallyhall.operators.duplicates import COPIES, FIRST_SEQ, GROUP_ROWS, annotate_duplicates, collapse_copies, finish_branches
+from tallyhall.operators.duplicates import (
+    COPIES,
+    FIRST_SEQ,
+    GROUP_ROWS,
+    LINE_KEY,
+    annotate_duplicates,
+    collapse_copies,
+    finish_branches,
+)
 from tallyhall.operators.enrich import (
     DAY_PART_ORD,
     HOUR_RANGE_ORD,
@@ -133,7 +141,7 @@ def sales_line_stages(lines: DataFrame, run: RunLookups, columns: list[str] | No
     s4 = star_enrich(s3, run.locations, run.sales_channels, run.items.history, run.items.master,
                      run.orders_current, run.currency_rates, sizes=run.sizes)
     s6 = apply_channel_mapping(derive_money_measures(s4))
-    merged = finish_branches(annotate_duplicates(s6, tie_break=[DAY_PART_ORD, *STAR_ORDS]))
+    merged = finish_branches(annotate_duplicates(s6, key=[*DAY, *LINE_KEY], tie_break=[DAY_PART_ORD, *STAR_ORDS]))
     return attach_hour_range(merged, run.hour_ranges, run.sizes["hour_ranges"])
 
 
@@ -270,11 +278,11 @@ def plan_range(
 ) -> RangePlan:
     """The whole range as one plan. ``lines`` and ``legacy`` are raw rows already limited to the brand and days;
     ``days`` (default every calendar day of the range) lists the days that get summary rows. Failed days are found
-    first with a small aggregate; survivors are chosen over all lines (a line's versions may fall on different days),
-    then failed days are left out of both sides and of the summary."""
+    first with a small aggregate and left out of both sides and of the summary. Survivors are chosen within each day, so a
+    range gives what its days give one by one."""
     failed = failed_day_list(lines)
-    groups = stage_groups(sales_line_stages(lines, run))
-    new = without_days(groups.where(F.col("new_rows") > 0), failed).select(*ITEM, "new_qty")
+    groups = stage_groups(sales_line_stages(without_days(lines, failed), run))
+    new = groups.where(F.col("new_rows") > 0).select(*ITEM, "new_qty")
     diff = compare_totals(legacy_item_totals(without_days(legacy, failed)).select(*ITEM, "legacy_qty"), new)
     spine = days if days is not None else date_spine(spark, first_day, last_day)
     return RangePlan(groups, diff, summary_rows(spark, run.brand, spine, groups, diff, failed))
@@ -310,14 +318,18 @@ def run_days(
     out: TrackingPaths,
     mode: str = APPEND,
     run: RunLookups | None = None,
+    legacy_totals: DataFrame | None = None,
 ) -> DataFrame:
     """Run the job for the given days of one brand and store its outputs; returns the summary rows written.
 
     A per-day aggregate of the raw lines (rows and malformed rows) gives every requested day's run status; failed days
-    are left out of the reconciliation and the summary after survivors are chosen over all lines. The aggregated per-item groups and the diff rows are
+    are left out of the reconciliation and the summary. The aggregated per-item groups and the diff rows are
     written once as tables in the session's checkpoint folder, so the sinks and the returned summary read materialized
     aggregates instead of re-running the fact plan. Diff rows are written before summary rows (a day is finished once
     its summary row exists); the run status of every requested day, failed days included, is written last.
+
+    ``run`` (lookups) and ``legacy_totals`` (``brand``, ``date_skey``, ``detail_item_code``, ``legacy_qty``) may be handed
+    over, such as the results of warehouse queries; what is not given is read from ``root``.
     """
     checkpoint_dir(spark)
     if not days:
@@ -326,15 +338,16 @@ def run_days(
     first_day, last_day = min(days), max(days)
     day_filter = brand_days(brand, first_day, last_day) & F.col("date_skey").isin(days)
     lines = read_table(spark, root, "ticket_lines").where(day_filter)
-    legacy = read_table(spark, root, "legacy_sales").where(day_filter)
+    if legacy_totals is None:
+        legacy_totals = legacy_item_totals(read_table(spark, root, "legacy_sales").where(day_filter))
     spine = spark.createDataFrame([(d,) for d in days], "date_skey int")
     # One row per requested day, so the status comes back to the driver and is written from there.
     status_rows = day_run_status(lines, spine, brand).collect()
     status = spark.createDataFrame(status_rows, RUN_STATUS)
     failed = [(brand, r.date_skey) for r in status_rows if r.status == "failed"]
-    groups = materialize(stage_groups(sales_line_stages(lines, run)), "stage_groups")
-    new = without_days(groups.where(F.col("new_rows") > 0), failed).select(*ITEM, "new_qty")
-    old = legacy_item_totals(without_days(legacy, failed)).select(*ITEM, "legacy_qty")
+    groups = materialize(stage_groups(sales_line_stages(without_days(lines, failed), run)), "stage_groups")
+    new = groups.where(F.col("new_rows") > 0).select(*ITEM, "new_qty")
+    old = without_days(legacy_totals.where(day_filter), failed).select(*ITEM, "legacy_qty")
     diff = materialize(compare_totals(old, new), "item_diff")
     summary = summary_rows(spark, brand, spine, groups, diff, failed)
     write_tracking_table(diff, out.item_diff, ITEM_DIFF, mode, brand, days)

@@ -3,8 +3,7 @@
 A state table is Parquet, partitioned by a hash bucket of its key. A merge reduces the updates to one row per key,
 reads only the buckets the updates touch, reduces old and new rows together with the same rule, and rewrites just those
 buckets with dynamic partition overwrite. The merged result is checkpointed first, so the rewrite never reads the files
-it replaces. Every rewritten row records the id of the batch that wrote it, which makes replaying a batch after a
-failure a no-op: a batch whose id is already in the table was committed (one write job commits all its buckets).
+it replaces. Merging the same updates again changes nothing, so a merge that was interrupted is simply run again.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from tallyhall.session import balanced, checkpoint_dir, materialize
 from tallyhall.sources.schemas import ONLINE_ORDERS
 
 BUCKET = "_bucket"
-BATCH = "_batch"
 DEFAULT_BUCKETS = 64
 
 
@@ -29,7 +27,7 @@ def bucket_of(key: list[str], buckets: int) -> F.Column:
 
 
 def _read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())])
+    full = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
     try:
         df = spark.read.schema(full).parquet(path)
         df.limit(1).collect()
@@ -47,19 +45,16 @@ def merge_state(
     key: list[str],
     schema: T.StructType,
     reduce: Callable[[DataFrame], DataFrame],
-    batch_id: int = 0,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge ``updates`` into the state table at ``path`` and return the rewritten rows (without bookkeeping columns).
 
-    ``reduce`` maps rows with the state's columns to one row per key and must be commutative and associative, so
+    ``reduce`` maps rows with the state's columns to one row per key and must be commutative, associative and idempotent, so
     the result does not depend on how updates are split into batches or in which order they arrive.
     """
     checkpoint_dir(spark)
     cols = [f.name for f in schema.fields]
     state = _read_state(spark, path, schema)
-    if state is not None and not state.where(F.col(BATCH) == F.lit(batch_id)).limit(1).isEmpty():
-        return state.where(F.col(BATCH) == F.lit(batch_id)).select(*cols)
     new = reduce(updates.select(*cols)).withColumn(BUCKET, bucket_of(key, buckets))
     if state is not None:
         new = materialize(new, "state_updates")
@@ -69,7 +64,7 @@ def merge_state(
         merged = reduce(old.unionByName(new.select(*cols)))
     else:
         merged = new.select(*cols)
-    merged = merged.withColumn(BUCKET, bucket_of(key, buckets)).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    merged = merged.withColumn(BUCKET, bucket_of(key, buckets))
     merged = materialize(balanced(merged, BUCKET), "state_merge")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     return merged.select(*cols)
@@ -82,10 +77,10 @@ def read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return state.select(*[f.name for f in schema.fields])
 
 
-def merge_current_orders(spark: SparkSession, events: DataFrame, path: str, batch_id: int = 0) -> DataFrame:
+def merge_current_orders(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
     """Upsert order status events into the current-order table keyed by ``olo_order_id``; a row is replaced only by a
     later one (latest ``updated_at``, then the higher-ranked status)."""
-    return merge_state(spark, events, path, ["olo_order_id"], ONLINE_ORDERS, online_order_current, batch_id)
+    return merge_state(spark, events, path, ["olo_order_id"], ONLINE_ORDERS, online_order_current)
 
 
 def read_current_orders(spark: SparkSession, path: str) -> DataFrame:

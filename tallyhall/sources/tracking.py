@@ -23,14 +23,14 @@ def _data_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields if f.name not in PARTITION_COLUMNS]
 
 
-# Codes are compared exactly, so leading and trailing spaces must survive the round trip.
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Codes are compared exactly, so outer spaces, line breaks, and empty as against missing codes survive the round trip.
+_EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N", "multiLine": True}
 
 
 def _write_csv(df: DataFrame, path: str, mode: str, partitioned: bool = True) -> None:
     if partitioned:
         df = balanced(df, *PARTITION_COLUMNS)
-    w = df.write.option("header", True).options(**_KEEP_SPACES).mode(mode)
+    w = df.write.option("header", True).options(**_EXACT_TEXT).mode(mode)
     if partitioned:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS)
     w.csv(path)
@@ -79,7 +79,7 @@ def read_tracking_table(spark: SparkSession, path: str, schema: T.StructType) ->
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .options(**_KEEP_SPACES)
+        .options(**_EXACT_TEXT)
         .csv(path)
         .select(*[f.name for f in schema.fields])
     )

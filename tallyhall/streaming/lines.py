@@ -92,17 +92,10 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
 
 
-def _applied(table: DataFrame | None, batch_id: int) -> bool:
-    """Whether a committed write of this batch is already in the table (a replayed batch)."""
-    return table is not None and not table.where(F.col(BATCH) == F.lit(batch_id)).limit(1).isEmpty()
-
-
-def _append_log(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, batch_id: int) -> None:
-    """Append a micro-batch's rows to a log table once, tagged with the batch id."""
-    if _applied(_read_optional(spark, path, _with_batch(schema)), batch_id):
-        return
-    tagged = rows.select(*[f.name for f in schema.fields]).withColumn(BATCH, F.lit(batch_id).cast("long"))
-    tagged.write.mode("append").parquet(path)
+def _write_batch(rows: DataFrame, path: str, schema: T.StructType, batch_id: int) -> None:
+    """Write a micro-batch's rows to its own folder of a log table. A replayed batch replaces what an interrupted
+    attempt left there."""
+    rows.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def _latest_per_key(log: DataFrame, key: list[str], schema: T.StructType) -> DataFrame:
@@ -203,11 +196,11 @@ def _survivor_writer(updates: DataFrame, handler, checkpoint: str):
 def stream_dedup_lines(spark: SparkSession, stream: DataFrame, log: str, checkpoint: str, available_now: bool = True):
     """Maintain the surviving version of every line key; a late version that ranks first replaces the one held.
 
-    Changed survivors are appended to the log at ``log``; :func:`read_survivors` gives the current table.
+    Each batch writes the survivors it changed to its own folder of ``log``; :func:`read_survivors` gives the current table.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_log(batch.sparkSession, batch, log, SURVIVOR_SCHEMA, batch_id)
+        _write_batch(batch, log, SURVIVOR_SCHEMA, batch_id)
 
     return _finish(_survivor_writer(survivor_updates(stream), handle, checkpoint), available_now)
 
@@ -263,42 +256,30 @@ def _summed(df: DataFrame) -> DataFrame:
 
 
 def _apply_totals(spark: SparkSession, changed: DataFrame, log: str, totals: str, batch_id: int) -> None:
-    """Add a batch's signed contributions to the totals of the days it touches, once per batch."""
-    table = _read_optional(spark, totals, _with_batch(TOTALS_SCHEMA))
-    if _applied(table, batch_id):
-        return
+    """Write what a batch adds to and takes from the totals, to the batch's own folder.
+
+    The survivors that it replaces are those of earlier batches, so a replay finds the same ones."""
     held_log = _read_optional(spark, log, _with_batch(SURVIVOR_SCHEMA))
     parts = _contributions(changed, 1)
     if held_log is not None:
         keys = bounded_broadcast(changed.select(*LINE_KEY))
-        held = _latest_per_key(held_log.join(keys, LINE_KEY, "left_semi"), LINE_KEY, SURVIVOR_SCHEMA)
-        parts = parts.unionByName(_contributions(held, -1))
-    delta = _summed(parts)
-    if table is not None:
-        delta = materialize(delta, "totals_delta")  # read twice below: for the touched days and for the sum
-        days = F.broadcast(delta.select("brand", "date_skey").distinct())
-        current = table.join(days, ["brand", "date_skey"], "left_semi").select(*_TOTAL_COLS)
-        delta = _summed(current.unionByName(delta))
-    fresh = materialize(delta.withColumn(BATCH, F.lit(batch_id).cast("long")), "item_totals")
-    (balanced(fresh, "brand", "date_skey").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("brand", "date_skey").parquet(totals))
+        earlier = held_log.where(F.col(BATCH) < batch_id).join(keys, LINE_KEY, "left_semi")
+        parts = parts.unionByName(_contributions(_latest_per_key(earlier, LINE_KEY, SURVIVOR_SCHEMA), -1))
+    _write_batch(_summed(parts), totals, TOTALS_SCHEMA, batch_id)
 
 
 def stream_item_totals(
     spark: SparkSession, stream: DataFrame, log: str, totals: str, checkpoint: str, available_now: bool = True
 ):
     """Keep per-item totals of surviving lines per brand and day; a replaced survivor moves its quantity to its new
-    group. Totals are a Parquet table partitioned by brand and day; :func:`read_item_totals` reads them.
-
-    Each batch first updates the totals (recording the batch id), then appends the changed survivors to the log, so
-    a replayed batch finds its totals applied and only completes the log.
+    group. Totals are kept as one folder of changes for each batch; :func:`read_item_totals` adds them up.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         changed = materialize(batch, "changed_survivors")
         _apply_totals(s, changed, log, totals, batch_id)
-        _append_log(s, changed, log, SURVIVOR_SCHEMA, batch_id)
+        _write_batch(changed, log, SURVIVOR_SCHEMA, batch_id)
 
     return _finish(_survivor_writer(survivor_updates(stream), handle, checkpoint), available_now)
 
@@ -318,7 +299,7 @@ def read_item_totals(spark: SparkSession, path: str) -> DataFrame:
     df = _read_optional(spark, path, _with_batch(TOTALS_SCHEMA))
     if df is None:
         df = spark.createDataFrame([], _with_batch(TOTALS_SCHEMA))
-    return df.where(F.col("lines") > 0).select(
+    return _summed(df).where(F.col("lines") > 0).select(
         *ITEM, F.col("qty_sum").cast("double").alias("new_qty"), "lines", "bad_rows"
     )
 
@@ -347,7 +328,7 @@ def stream_online_order_state(
     """Keep the current row of every order; an older event arriving after a newer one changes nothing."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_log(batch.sparkSession, batch, log, ONLINE_ORDERS, batch_id)
+        _write_batch(batch, log, ONLINE_ORDERS, batch_id)
 
     writer = (order_state_updates(stream).writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))

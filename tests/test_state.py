@@ -19,9 +19,9 @@ def test_order_merges_in_any_order_and_replay(spark, data_root, tmp_dir):
     cut = orders.agg(F.percentile_approx("updated_at", 0.5)).first()[0]
     newer, older = orders.where(F.col("updated_at") > cut), orders.where(F.col("updated_at") <= cut)
     path = f"{tmp_dir}/orders"
-    merge_current_orders(spark, newer, path, batch_id=1)
-    merge_current_orders(spark, older, path, batch_id=2)
-    merge_current_orders(spark, older, path, batch_id=2)
+    merge_current_orders(spark, newer, path)
+    merge_current_orders(spark, older, path)
+    merge_current_orders(spark, older, path)
     assert _rows(read_current_orders(spark, path)) == _rows(online_order_current(orders))
 
 
