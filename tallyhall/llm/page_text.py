@@ -23,6 +23,8 @@ from tallyhall.llm.rows import batches_of, rows
 
 #: Pages of a host that are compared with each other; larger hosts are dealt into several such groups.
 PAGES_PER_GROUP = 64
+#: At most so many hosts, the largest, are dealt to several tasks; none of the others has more than that fraction of all pages.
+LARGE_HOSTS = 10_000
 #: A text must be on so many different pages to count as part of the template.
 TEMPLATE_PAGES = 3
 
@@ -162,13 +164,16 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     Blocks of text are joined by one space in page order. A null page counts as empty. Pages without a host are compared
     with each other. Repeated rows get equal texts. Other columns are not looked at; an empty table gives no rows.
 
-    Hosts with many pages are dealt into groups of about ``PAGES_PER_GROUP`` by their keys, so no host fills a task.
+    The largest hosts are dealt into groups of about ``PAGES_PER_GROUP`` pages by their keys, so no host fills a task. Pages
+    are shuffled once.
     """
     inputs = pages.select(
         F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^\w+://(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit("")).alias("host"),
         F.col(key).cast("long").alias("key"), F.col(html).cast("string").alias("html"))
-    sizes = inputs.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / PAGES_PER_GROUP).alias("groups"))
-    dealt = inputs.join(sizes, "host").select(
-        "host", F.pmod(F.xxhash64("key"), F.col("groups")).alias("part"), "key", "html")
+    sizes = inputs.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    large = max(PAGES_PER_GROUP, (sizes.agg(F.sum("n")).first()[0] or 0) // LARGE_HOSTS)
+    groups = sizes.where(F.col("n") > large).select("host", F.ceil(F.col("n") / PAGES_PER_GROUP).alias("groups"))
+    part = F.pmod(F.xxhash64("key"), F.coalesce("groups", F.lit(1)))
+    dealt = inputs.join(F.broadcast(groups), "host", "left").select("host", part.alias("part"), "key", "html")
     grouped = dealt.repartition("host", "part").sortWithinPartitions("host", "part", "key")
     return grouped.mapInArrow(lambda b: batches_of(_extract(b), _TEXTS), "key long, text string").withColumnRenamed("key", key)
