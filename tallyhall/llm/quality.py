@@ -152,12 +152,15 @@ def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], names=["y", "x"])
 
 
-def fit_quality_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-                      documents: int = TRAINING_DOCUMENTS) -> QualityModel:
-    """Fit on a bounded sample of the labelled rows: about ``documents`` of each class at most; only features are
-    brought to the driver. Without any labelled row, every document scores 0.5."""
-    rows = labelled_sample(labelled.select(key, text, label), key, label, documents)
-    sample = rows.select(F.col(label).cast("int").alias("y"), text).mapInArrow(_features, "y int, x array<double>").collect()
+def fit_quality_model(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                      label: str = "quality", rows: int = TRAINING_DOCUMENTS) -> QualityModel:
+    """Fit on a bounded sample of the labelled documents: about ``rows`` of each class at most.
+
+    The sample's keys are small enough to be sent to the documents, and only features are brought to the driver. Without any
+    labelled document, every document scores 0.5."""
+    chosen = labelled_sample(labels.select(key, label), key, label, rows)
+    sample = documents.select(key, text).join(F.broadcast(chosen), key).select(
+        F.col(label).cast("int").alias("y"), text).mapInArrow(_features, "y int, x array<double>").collect()
     if not sample:
         return fit(np.zeros((1, len(FEATURES))), np.full(1, 0.5), rounds=0)
     sample.sort()

@@ -25,8 +25,7 @@ def fold(key: str, folds: int) -> Column:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones outside fold 1 of 3."""
     documents, labels = read(spark, root, "documents"), read(spark, root, "labels")
-    seen = labels.where(fold("doc_id", 3) != 1).select("doc_id", "quality")
-    model = quality.fit_quality_model(documents.select("doc_id", "text").join(seen, "doc_id"))
+    model = quality.fit_quality_model(documents, labels.where(fold("doc_id", 3) != 1))
     return quality.score_quality(documents, model).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
