@@ -503,10 +503,12 @@ def stream_reconcile_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_late_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Late lines, as stored by the stream; the days that they ask to run again are stored beside them."""
     from tallyhall.streaming import lines as st
 
     table, progress = _stream_paths(spark, "stream_late")
     st.stream_late_lines(spark, st.read_line_stream(spark, stored_table(root, "ticket_lines")), table, progress)
+    st.report_days_to_rerun(spark, table, scratch_dir(spark, "days_to_rerun"))
     return st.read_late_lines(spark, table)
 
 

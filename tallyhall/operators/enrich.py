@@ -50,9 +50,8 @@ def _prepared(
     rows one source row can become) is within the bound."""
     if rows is None:
         rows = df.limit(max_rows + 1).count()
-    small = is_small(rows * expansion, max_rows)
-    numbered = with_match_ordinal(df, keys, ordinal, small)
-    return F.broadcast(numbered) if small else numbered
+    numbered = with_match_ordinal(df, keys, ordinal, rows * expansion)
+    return F.broadcast(numbered) if is_small(rows * expansion, max_rows) else numbered
 
 
 def attach_day_part(
@@ -130,6 +129,10 @@ def status_rank(status: Column) -> Column:
     return rank
 
 
+#: What the lookup star and the choice of an order's current row read of the order feed.
+ORDER_LOOKUP_COLUMNS = ["olo_order_id", "order_mode", "platform", "deliver_long", "deliver_lat", "order_status", "updated_at"]
+
+
 def online_order_current(online_orders: DataFrame) -> DataFrame:
     """One current row per order: latest ``updated_at``, ties broken by the status rank.
 
@@ -307,7 +310,8 @@ def unmatched_lookup_counts(
 
     def keys(df: DataFrame, cols: dict[str, str], flag: str) -> DataFrame:
         k = df.select(*[F.col(c).alias(a) for c, a in cols.items()]).distinct().withColumn(flag, F.lit(True))
-        return bounded_broadcast(k, n)
+        # The table's own rows bound its distinct keys, which are therefore not computed just to be counted.
+        return bounded_broadcast(k, n, rows=df.limit(n + 1).count())
 
     out = _left(lines, keys(locations, {"loc_code": "_k_loc"}, "_has_store"), [(F.col("loc_code"), "_k_loc")])
     out = _left(out, keys(sales_channels, {"org_sales_channel_code": "_k_ch"}, "_has_channel"),

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are broadcast to every task; larger ones are joined by shuffle.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Lookups up to this many rows are broadcast to every task; larger ones are joined by shuffle. They are reduced to a few
+# codes and short names first, so this many take some tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 250_000
+# Lookups up to this many rows are numbered in one task instead of being shuffled.
+ONE_TASK_ROWS = 100_000
 
 
 def bounded_rows(tables: dict[str, DataFrame], max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> dict[str, int]:
@@ -43,15 +46,15 @@ def bounded_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return F.broadcast(lookup) if rows <= max_rows else lookup
 
 
-def with_match_ordinal(lookup: DataFrame, keys: list[str], name: str, small: bool = False) -> DataFrame:
+def with_match_ordinal(lookup: DataFrame, keys: list[str], name: str, rows: int | None = None) -> DataFrame:
     """Number the rows sharing a join key 1, 2, ... in ``name``.
 
     After a left join, the rows whose ordinal is 1 or NULL are exactly the rows that existed before the join, so a
-    single pass can count every stage even when a repeated lookup key multiplies lines. A ``small`` lookup (one that
-    will be broadcast) is numbered in a single partition, which needs no shuffle.
+    single pass can count every stage even when a repeated lookup key multiplies lines. A lookup known to have at most
+    ``ONE_TASK_ROWS`` rows is numbered in a single partition, which needs no shuffle.
     """
     order = [F.col(c) for c in lookup.columns]
-    src = lookup.coalesce(1) if small else lookup
+    src = lookup.coalesce(1) if is_small(rows, ONE_TASK_ROWS) else lookup
     return src.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
 

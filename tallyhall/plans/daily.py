@@ -44,6 +44,7 @@ from tallyhall.operators.duplicates import (
 from tallyhall.operators.enrich import (
     DAY_PART_ORD,
     HOUR_RANGE_ORD,
+    ORDER_LOOKUP_COLUMNS,
     STAR_ORDS,
     apply_channel_mapping,
     attach_day_part,
@@ -94,7 +95,7 @@ def prepare_run(lookups: Lookups, brand: str, max_broadcast_rows: int = DEFAULT_
     """
     copies = item_copies(brand, lookups.item_history, lookups.item_history_primary, lookups.item_master,
                          lookups.item_master_primary)
-    orders = online_order_current(lookups.online_orders)
+    orders = online_order_current(lookups.online_orders.select(*ORDER_LOOKUP_COLUMNS))
     # The raw feed's row count bounds the current orders, so the reduction is never run just to be measured.
     capped = {
         "locations": lookups.locations, "sales_channels": lookups.sales_channels,
@@ -150,19 +151,31 @@ def _sum_if(cond: Column, weight: Column) -> Column:
 
 
 def stage_groups(staged: DataFrame) -> DataFrame:
-    """Per brand, day and detail item: partial stage counts, the new side's totals and malformed-quantity rows."""
+    """Per brand, day and detail item: partial stage counts, the new side's totals and malformed-quantity rows.
+
+    Stages that must agree are counted by what each of them wrote, so that a fault in one shows: ``ratio_rows`` and
+    ``regrouped_rows`` by the group sizes at the surviving rows, ``sequenced_rows`` by the highest sequence numbers,
+    ``flagged_rows`` by the flag, and ``line_keys`` at the last row of each line key.
+    """
     c = F.col(COPIES)
     merged_level = before_join(HOUR_RANGE_ORD)
     day_part_level = before_join(*STAR_ORDS, HOUR_RANGE_ORD)
     raw_level = before_join(DAY_PART_ORD, *STAR_ORDS, HOUR_RANGE_ORD)
     survivor = (F.col(FIRST_SEQ) == 1) & merged_level
+    last_seq = F.col(FIRST_SEQ) + c - 1
+    last = (last_seq == F.col(GROUP_ROWS)) & merged_level
     return staged.groupBy(*ITEM).agg(
         _sum_if(raw_level, c).alias("raw_rows"),
         _sum_if(day_part_level, c).alias("day_part_rows"),
         _sum_if(before_join(DAY_PART_ORD, HOUR_RANGE_ORD), c).alias("star_rows"),
-        _sum_if(merged_level, c).alias("merged_rows"),
+        _sum_if(merged_level, c).alias("mapped_rows"),
         _sum_if(merged_level & (F.col(GROUP_ROWS) == 1), c).alias("unique_rows"),
         _sum_if(merged_level & (F.col(GROUP_ROWS) > 1), c).alias("duplicate_rows"),
+        _sum_if(survivor & (F.col(GROUP_ROWS) > 1), F.col(GROUP_ROWS)).alias("ratio_rows"),
+        _sum_if(last & (F.col(GROUP_ROWS) > 1), last_seq).alias("sequenced_rows"),
+        _sum_if(merged_level & F.col("is_duplicate"), c).alias("flagged_rows"),
+        _sum_if(survivor, F.col(GROUP_ROWS)).alias("regrouped_rows"),
+        _sum_if(last, F.lit(1)).alias("line_keys"),
         _sum_if(survivor, F.lit(1)).alias("final_rows"),
         F.coalesce(F.sum(F.when(survivor, F.col("qty_value"))), F.lit(0.0)).alias("new_qty"),
         _sum_if(survivor, F.lit(1)).alias("new_rows"),
@@ -177,12 +190,12 @@ def stage_counts_per_day(groups: DataFrame, with_star_rows: bool = False) -> Dat
     """
     per_day = groups.groupBy(*DAY).agg(
         *[F.sum(c).cast("long").alias(c) for c in
-          ("raw_rows", "day_part_rows", "star_rows", "merged_rows", "unique_rows", "duplicate_rows", "final_rows")]
+          ("raw_rows", "day_part_rows", "star_rows", "mapped_rows", "unique_rows", "duplicate_rows", "ratio_rows",
+           "sequenced_rows", "flagged_rows", "regrouped_rows", "line_keys", "final_rows")]
     )
     same_as = {
-        "keyed_rows": "day_part_rows", "measured_rows": "day_part_rows", "enriched_rows": "merged_rows",
-        "priced_rows": "merged_rows", "mapped_rows": "merged_rows", "ratio_rows": "duplicate_rows",
-        "sequenced_rows": "duplicate_rows", "flagged_rows": "duplicate_rows", "deduped_rows": "final_rows",
+        "keyed_rows": "day_part_rows", "measured_rows": "day_part_rows", "enriched_rows": "mapped_rows",
+        "priced_rows": "mapped_rows", "merged_rows": "regrouped_rows", "deduped_rows": "line_keys",
     }
     extra = ["star_rows"] if with_star_rows else []
     return per_day.select(*DAY, *[F.col(same_as.get(c, c)).alias(c) for c in STAGE_COUNT_COLUMNS], *extra)
@@ -191,8 +204,7 @@ def stage_counts_per_day(groups: DataFrame, with_star_rows: bool = False) -> Dat
 def build_sales_fact(lines: DataFrame, run: RunLookups) -> DataFrame:
     """The conformed 134-column sales fact: one row per surviving line (times any hour-range matches)."""
     staged = sales_line_stages(lines, run, columns=[
-        "ticket_no", "terminal_no", "pos_txn_guid", "oprice", "points", "cashier_id", "member_no",
-        "is_advance_order", "remark",
+        "ticket_no", "oprice", "points", "cashier_id", "member_no", "is_advance_order", "remark",
     ])
     final = staged.where(F.col(FIRST_SEQ) == 1)
     same = F.coalesce(F.col("main_item_code") == F.col("detail_item_code"), F.lit(False))
@@ -227,6 +239,8 @@ def build_sales_fact(lines: DataFrame, run: RunLookups) -> DataFrame:
         "detail_item_gross_profit_amt_hkd": detail_part("gross_profit_base"),
         "trans_date": F.to_date(F.col("trans_ts")),
         "trans_time": F.col("trans_ts"),
+        "cashr": F.col("cashier_id"),
+        "member_vip_no": F.col("member_no"),
         "cti_points": F.col("points"),
         "cti_oprice": F.col("oprice"),
         "item_non_food_type": F.col("detail_non_food_type"),

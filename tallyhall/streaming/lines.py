@@ -133,6 +133,12 @@ LATE_SCHEMA = T.StructType([
 ])
 
 
+RERUN_SCHEMA = T.StructType([
+    T.StructField("brand", T.StringType()), T.StructField("date_skey", T.IntegerType()),
+    T.StructField("late_lines", T.LongType()), T.StructField("max_hours_late", T.DoubleType()),
+])
+
+
 def late_rows(lines: DataFrame, threshold_hours: float = 48.0) -> DataFrame:
     """Distinct landing ids that arrived more than the threshold after their business day closed."""
     late = with_lateness(lines.select("land_id", "brand", "date_skey", "loaded_at"))
@@ -168,6 +174,12 @@ def days_to_rerun(late: DataFrame) -> DataFrame:
     )
 
 
+def report_days_to_rerun(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Store the worklist of days to re-run, from the late-rows table as it stands, in a new table at ``path``."""
+    days_to_rerun(read_late_lines(spark, table)).write.parquet(path)
+    return spark.read.schema(RERUN_SCHEMA).parquet(path)
+
+
 # Surviving versions
 
 
