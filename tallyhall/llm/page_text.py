@@ -2,7 +2,7 @@
 
 Elements and texts of a host's pages are grouped by how often each occurs on each page. Those of a group that occurs on
 every page in the same order belong to the template; what changes from page to page fills its slots. The main text is what
-the slots of the article hold, less the parts that the template sets aside for menus, adverts and the like.
+the article's slots hold, or all slots on pages without an article, less the parts set aside for menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ PAGES_PER_GROUP = 64
 LARGE_HOSTS = 10_000
 #: A text must be on so many different pages to count as part of the template.
 TEMPLATE_PAGES = 3
+#: Inside articles, on pages with so many different headlines. Pages with fewer may be versions of one article, whose common
+#: paragraphs are its own text.
+TEMPLATE_HEADLINES = 10
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -111,7 +114,8 @@ def template_texts(pages: list[list[Piece]]) -> set[tuple[str, str]]:
     """The texts that belong to the template, each with the elements around it.
 
     Texts and element paths with the same occurrences on each page form a class. A class is valid if it is on every page
-    and its members come in the same order on all of them; the texts of valid classes are the template's.
+    and its members come in the same order on all of them; the texts of valid classes are the template's. Texts inside an
+    article count only if there are ``TEMPLATE_HEADLINES`` different headlines.
     """
     distinct = list({tuple(p): None for p in pages})  # copies of a page say nothing about what changes
     if len(distinct) < TEMPLATE_PAGES:
@@ -131,14 +135,16 @@ def template_texts(pages: list[list[Piece]]) -> set[tuple[str, str]]:
                   for page in distinct}
         if len(orders) == 1:
             found |= {m for m in members if m[1]}
+    headlines = {next((p.text for p in page if p.main and not p.aside), "") for page in distinct}
+    if len(headlines) < TEMPLATE_HEADLINES:
+        found -= {(p.path, p.text) for p in distinct[0] if p.main}
     return found
 
 
 def main_text(page: list[Piece], template: set[tuple[str, str]]) -> str:
-    """What the article's slots hold; on a page without an article, what all slots hold that are not set aside."""
-    if any(p.main for p in page):
-        return " ".join(p.text for p in page if p.main and not p.aside)
-    return " ".join(p.text for p in page if not p.aside and (p.path, p.text) not in template)
+    """What the template's slots hold that are not set aside: those of the article, or all on a page without one."""
+    article = any(p.main for p in page)
+    return " ".join(p.text for p in page if p.main == article and not p.aside and (p.path, p.text) not in template)
 
 
 _TEXTS = pa.schema([("key", pa.int64()), ("text", pa.string())])

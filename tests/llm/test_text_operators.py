@@ -176,3 +176,12 @@ def test_main_text_of_pages(spark):
     found = dict(page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())
     assert found[1] == "Head & line Onetwo three four five" and found[2] == found[3] == ""
     assert [found[10 + i] for i in range(5)] == [f"Body number {i}" for i in range(5)]
+
+
+@pytest.mark.parametrize("headlines, kept", [(12, False), (2, True)])
+def test_fixed_text_inside_articles(spark, headlines, kept):
+    """A line on every page belongs to the template, unless the pages are versions of few articles."""
+    page = "<body><article><h1>Headline {}</h1><p>Body {}</p><p>Read on in our app</p></article></body>"
+    rows = [(i, "https://c.org/x", page.format(i % headlines, i)) for i in range(12)]
+    found = dict(page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())
+    assert found == {i: f"Headline {i % headlines} Body {i}" + " Read on in our app" * kept for i in range(12)}
