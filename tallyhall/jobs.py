@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tallyhall.functions.dates import date_spine
 from tallyhall.operators import dimensions as dims
 from tallyhall.operators import duplicates as dup
-from tallyhall.operators import enrich, monitoring, quality
+from tallyhall.operators import enrich, monitoring, quality, trace
 from tallyhall.operators import reconcile as rec
 from tallyhall.operators.conform import conform_schema
 from tallyhall.plans import daily, reports
@@ -535,3 +535,18 @@ def late_days_to_rerun(spark: SparkSession, root: str) -> DataFrame:
     from tallyhall.streaming import lines as st
 
     return st.days_to_rerun(st.late_rows(read_table(spark, root, "ticket_lines")))
+
+
+def trace_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """The ticket lines behind the quantity differences of the default range, with their causes."""
+    return trace.trace_mismatches(_lines(spark, root), _legacy(spark, root))
+
+
+def item_code_map(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse item code that each till item code stands for, over all brands and days."""
+    return trace.item_code_map(read_table(spark, root, "ticket_lines"), read_table(spark, root, "legacy_sales"))
+
+
+def item_amount_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of the default range, the items that differ in net sales amount and the amount at stake."""
+    return trace.item_amount_summary(amount_reconcile_items(spark, root), daily_summary(spark, root), _ok_days(spark, []))

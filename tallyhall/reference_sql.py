@@ -249,3 +249,58 @@ late AS (
 SELECT brand, date_skey, count(*) AS late_lines, max(hours_late) AS max_hours_late
 FROM late WHERE hours_late > 48.0 GROUP BY brand, date_skey
 """
+
+TRACE_MISMATCHES = f"""
+WITH {_LINES}, {_BAD_DAYS}, {_SURVIVORS},
+n AS (SELECT brand, date_skey, ticket_id, ticket_seq, ticket_sub_seq, detail_item_code, coalesce({_QTY_VALUE}, 0.0) AS new_qty
+      FROM survivors WHERE date_skey NOT IN (SELECT date_skey FROM bad_days)),
+l AS (SELECT brand, date_skey, ticket_id, ticket_seq, ticket_sub_seq, detail_item_code, sum(coalesce(qty, 0.0)) AS legacy_qty
+      FROM legacy_sales WHERE brand = {_BRAND} AND {_RANGE} AND date_skey NOT IN (SELECT date_skey FROM bad_days) GROUP BY ALL),
+ln AS (SELECT DISTINCT date_skey, ticket_id, ticket_seq, ticket_sub_seq, true AS found FROM n),
+ll AS (SELECT DISTINCT date_skey, ticket_id, ticket_seq, ticket_sub_seq, true AS found FROM l),
+new_side AS (
+    SELECT n.*, l.legacy_qty, new_qty - coalesce(l.legacy_qty, 0) AS diff,
+           CASE WHEN l.brand IS NOT NULL THEN 'quantity' WHEN ll.found THEN 'code' ELSE 'missing_in_legacy' END AS cause
+    FROM n LEFT JOIN l ON n.date_skey = l.date_skey AND n.ticket_id IS NOT DISTINCT FROM l.ticket_id
+        AND n.ticket_seq IS NOT DISTINCT FROM l.ticket_seq AND n.ticket_sub_seq IS NOT DISTINCT FROM l.ticket_sub_seq
+        AND n.detail_item_code IS NOT DISTINCT FROM l.detail_item_code
+    LEFT JOIN ll ON n.date_skey = ll.date_skey AND n.ticket_id IS NOT DISTINCT FROM ll.ticket_id
+        AND n.ticket_seq IS NOT DISTINCT FROM ll.ticket_seq AND n.ticket_sub_seq IS NOT DISTINCT FROM ll.ticket_sub_seq),
+legacy_side AS (
+    SELECT l.*, CASE WHEN ln.found THEN 'code' ELSE 'missing_in_new' END AS cause
+    FROM l LEFT JOIN ln ON l.date_skey = ln.date_skey AND l.ticket_id IS NOT DISTINCT FROM ln.ticket_id
+        AND l.ticket_seq IS NOT DISTINCT FROM ln.ticket_seq AND l.ticket_sub_seq IS NOT DISTINCT FROM ln.ticket_sub_seq
+    WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.date_skey = l.date_skey AND n.ticket_id IS NOT DISTINCT FROM l.ticket_id
+        AND n.ticket_seq IS NOT DISTINCT FROM l.ticket_seq AND n.ticket_sub_seq IS NOT DISTINCT FROM l.ticket_sub_seq
+        AND n.detail_item_code IS NOT DISTINCT FROM l.detail_item_code))
+SELECT brand, date_skey, ticket_id, ticket_seq, ticket_sub_seq, detail_item_code, legacy_qty, new_qty, diff, cause
+FROM new_side WHERE isnan(diff) OR diff <> 0
+UNION ALL
+SELECT brand, date_skey, ticket_id, ticket_seq, ticket_sub_seq, detail_item_code, legacy_qty, NULL, 0.0 - legacy_qty, cause
+FROM legacy_side WHERE isnan(legacy_qty) OR legacy_qty <> 0
+"""
+
+ITEM_CODE_MAP = """
+WITH n AS (
+    SELECT * FROM ticket_lines QUALIFY row_number() OVER (
+        PARTITION BY brand, date_skey, ticket_id, ticket_seq, ticket_sub_seq ORDER BY load_seq, land_id) = 1),
+c AS (SELECT brand, n.detail_item_code AS till_code, l.detail_item_code AS warehouse_code, count(*) AS pairs
+      FROM n JOIN legacy_sales l USING (brand, date_skey, ticket_id, ticket_seq, ticket_sub_seq)
+      WHERE n.detail_item_code IS NOT NULL AND l.detail_item_code IS NOT NULL GROUP BY ALL)
+SELECT brand, till_code, warehouse_code, CAST(sum(pairs) OVER till AS BIGINT) AS pairs, pairs AS agreeing_pairs
+FROM c WINDOW till AS (PARTITION BY brand, till_code)
+QUALIFY row_number() OVER (PARTITION BY brand, till_code ORDER BY c.pairs DESC, warehouse_code) = 1
+"""
+
+ITEM_AMOUNT_SUMMARY = f"""
+WITH a AS ({AMOUNT_RECONCILE_ITEMS}), q AS ({DAILY_SUMMARY}), {_spine('2026-03-01', '2026-03-31')}
+SELECT {_BRAND} AS brand, s.date_skey,
+       count(*) FILTER (WHERE a.presence IN ('both', 'legacy_only')) AS legacy_total_items,
+       count(*) FILTER (WHERE a.presence IN ('both', 'new_only')) AS new_total_items,
+       count(*) FILTER (WHERE a.diff_amt <> 0) AS amount_diff_items,
+       CAST(coalesce(sum(abs(a.diff_amt)), 0) AS DECIMAL(38, 2)) AS amount_at_stake,
+       CAST(coalesce(sum(a.diff_amt), 0) AS DECIMAL(38, 2)) AS net_diff_amt,
+       CASE WHEN count(*) FILTER (WHERE a.diff_amt <> 0) = 0 THEN 'match' ELSE 'mismatch' END AS amount_status,
+       any_value(q.diff_item_count) AS quantity_diff_items
+FROM spine s LEFT JOIN a ON s.date_skey = a.date_skey LEFT JOIN q ON s.date_skey = q.date_skey GROUP BY s.date_skey
+"""

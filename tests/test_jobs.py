@@ -38,6 +38,9 @@ CASES = {
     "amount_reconcile_items": jobs.amount_reconcile_items,
     "store_amount_reconcile": jobs.store_amount_reconcile,
     "late_days_to_rerun": jobs.late_days_to_rerun,
+    "trace_mismatches": jobs.trace_mismatches,
+    "item_code_map": jobs.item_code_map,
+    "item_amount_summary": jobs.item_amount_summary,
 }
 
 
