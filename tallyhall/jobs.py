@@ -367,6 +367,10 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return daily.stage_counts_per_day(groups).where(F.col("raw_rows") > 0)
 
 
+def stage_row_counts_by_store(spark: SparkSession, root: str) -> DataFrame:
+    return daily.stage_counts_per_store(daily.sales_line_stages(_lines(spark, root), _run(spark, root)))
+
+
 def stage_invariant_check(spark: SparkSession, root: str) -> DataFrame:
     groups = daily.stage_groups(daily.sales_line_stages(_lines(spark, root), _run(spark, root)))
     counts = daily.stage_counts_per_day(groups, with_star_rows=True).where(F.col("raw_rows") > 0)

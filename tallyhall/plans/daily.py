@@ -201,6 +201,27 @@ def stage_counts_per_day(groups: DataFrame, with_star_rows: bool = False) -> Dat
     return per_day.select(*DAY, *[F.col(same_as.get(c, c)).alias(c) for c in STAGE_COUNT_COLUMNS], *extra)
 
 
+def stage_counts_per_store(staged: DataFrame) -> DataFrame:
+    """Row counts of the job's input and of every stage output, per brand, day and store of the ticket line.
+
+    Versions of a line may come from different stores; each is counted at its own, and the line that stays at its own."""
+    c, merged = F.col(COPIES), before_join(HOUR_RANGE_ORD)
+    counts = staged.groupBy(*DAY, "loc_code").agg(
+        _sum_if(before_join(DAY_PART_ORD, *STAR_ORDS, HOUR_RANGE_ORD), c).alias("raw_rows"),
+        _sum_if(before_join(*STAR_ORDS, HOUR_RANGE_ORD), c).alias("day_part_rows"),
+        _sum_if(merged, c).alias("mapped_rows"),
+        _sum_if(merged & (F.col(GROUP_ROWS) == 1), c).alias("unique_rows"),
+        _sum_if(merged & (F.col(GROUP_ROWS) > 1), c).alias("duplicate_rows"),
+        _sum_if(merged & (F.col(FIRST_SEQ) == 1), F.lit(1)).alias("final_rows"),
+    )
+    same_as = {
+        "keyed_rows": "day_part_rows", "measured_rows": "day_part_rows", "enriched_rows": "mapped_rows",
+        "priced_rows": "mapped_rows", "merged_rows": "mapped_rows", "ratio_rows": "duplicate_rows",
+        "sequenced_rows": "duplicate_rows", "flagged_rows": "duplicate_rows", "deduped_rows": "final_rows",
+    }
+    return counts.select(*DAY, "loc_code", *[F.col(same_as.get(c, c)).alias(c) for c in STAGE_COUNT_COLUMNS])
+
+
 def build_sales_fact(lines: DataFrame, run: RunLookups) -> DataFrame:
     """The conformed 134-column sales fact: one row per surviving line (times any hour-range matches)."""
     staged = sales_line_stages(lines, run, columns=[

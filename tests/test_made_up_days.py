@@ -73,6 +73,16 @@ def test_stage_row_counts(spark, root):
     assert found == COUNTS
 
 
+def test_stage_row_counts_by_store(spark, root, data_root):
+    found = jobs.stage_row_counts_by_store(spark, root).collect()
+    assert {(r.date_skey, r.loc_code): {c: r[c] for c in STAGE_COUNT_COLUMNS} for r in found} == {
+        (day, "S1"): counts for day, counts in COUNTS.items()}
+    small = f"{data_root}/sf0.001"
+    columns = ["raw_rows", "mapped_rows", "duplicate_rows", "final_rows"]
+    summed = jobs.stage_row_counts_by_store(spark, small).groupBy("date_skey").agg(*[F.sum(c).alias(c) for c in columns])
+    assert rows(summed) == rows(jobs.stage_row_counts(spark, small), "date_skey", *columns)
+
+
 def test_stage_laws(spark, root):
     broken = [(r.date_skey, r.law) for r in jobs.stage_invariant_check(spark, root).collect() if not r.holds]
     assert broken == [(D1, "lookups_keep_rows")]
