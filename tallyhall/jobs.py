@@ -17,7 +17,7 @@ from tallyhall.operators import duplicates as dup
 from tallyhall.operators import enrich, monitoring, quality, trace
 from tallyhall.operators import reconcile as rec
 from tallyhall.operators.conform import conform_schema
-from tallyhall.plans import daily, reports
+from tallyhall.plans import daily, reports, warehouse
 from tallyhall.session import scratch_dir
 from tallyhall.sources.tables import brand_days, day_batch_scan, read_lookups, read_table
 
@@ -362,6 +362,21 @@ def _range_plan(spark: SparkSession, root: str) -> daily.RangePlan:
     return daily.plan_range(spark, _lines(spark, root), _legacy(spark, root), _run(spark, root), FIRST_DAY, LAST_DAY)
 
 
+def backfill_missing_days(spark: SparkSession, root: str) -> DataFrame:
+    """Load the days that the legacy warehouse lacks into a copy of its table; the rows added, of all brands and days."""
+    path = scratch_dir(spark, "warehouse")
+    warehouse.write_days(read_table(spark, root, "legacy_sales"), path, "append")
+    added = warehouse.backfill_missing_days(spark, read_table(spark, root, "ticket_lines"), path, scratch_dir(spark, "left_out"))
+    return added.select(
+        "sales_item_skey", "brand", "loc_code", "date_skey", *dup.LINE_KEY, "detail_item_code", "qty", "net_sales_amt")
+
+
+def units_sold(spark: SparkSession, root: str) -> DataFrame:
+    """The daily units-sold table of all brands and days, as stored for reporting."""
+    tables = [read_table(spark, root, t) for t in ("ticket_lines", "locations", "sales_channels", "currency_rates")]
+    return warehouse.store_units_sold(spark, *tables, scratch_dir(spark, "units_sold"))
+
+
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     groups = daily.stage_groups(daily.sales_line_stages(_lines(spark, root), _run(spark, root)))
     return daily.stage_counts_per_day(groups).where(F.col("raw_rows") > 0)

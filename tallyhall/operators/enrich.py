@@ -276,15 +276,19 @@ def _cents(x: Column) -> Column:
     return F.round(x, 2).cast("decimal(18,2)")
 
 
+def base_amounts(rate: Column) -> tuple[Column, Column, Column]:
+    """Sales, discount (NULL as 0) and their difference in the base currency, each part rounded to cents first."""
+    sales = _cents(F.col("orig_sales_amt") * rate)
+    disc = _cents(F.coalesce(F.col("disc_amt"), F.lit(0).cast("decimal(18,2)")) * rate)
+    return sales, disc, (sales - disc).cast("decimal(18,2)")
+
+
 def derive_money_measures(enriched: DataFrame) -> DataFrame:
     """Base-currency money per line: sales, discount (NULL as 0) and cost times the rate, each rounded to cents;
     net = sales - discount; gross profit = net - cost. A NULL rate makes all of them NULL. Exact decimal."""
     rate = F.col("rate_to_base")
-    zero = F.lit(0).cast("decimal(18,2)")
-    sales = _cents(F.col("orig_sales_amt") * rate)
-    disc = _cents(F.coalesce(F.col("disc_amt"), zero) * rate)
+    sales, disc, net = base_amounts(rate)
     cost = _cents(F.col("cost_amt") * rate)
-    net = (sales - disc).cast("decimal(18,2)")
     return enriched.withColumns({
         "sales_base": sales,
         "disc_base": disc,

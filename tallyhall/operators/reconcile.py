@@ -47,14 +47,22 @@ def failed_day_list(lines: DataFrame) -> list[tuple[str, int]]:
 
 def without_days(df: DataFrame, days: list[tuple[str, int]]) -> DataFrame:
     """Rows whose (brand, date_skey) is not listed; the predicate reaches the scan and prunes day partitions."""
+    return df.where(~_is_on(days)) if days else df
+
+
+def on_days(df: DataFrame, days: list[tuple[str, int]]) -> DataFrame:
+    """Rows whose (brand, date_skey) is listed, pruned in the same way."""
+    return df.where(_is_on(days))
+
+
+def _is_on(days: list[tuple[str, int]]) -> Column:
     by_brand: dict[str, list[int]] = {}
     for brand, day in days:
         by_brand.setdefault(brand, []).append(day)
-    cond = None
-    for brand, ds in by_brand.items():
-        c = (F.col("brand") == F.lit(brand)) & F.col("date_skey").isin(ds)
-        cond = c if cond is None else cond | c
-    return df if cond is None else df.where(~F.coalesce(cond, F.lit(False)))
+    listed = F.lit(False)
+    for brand, of_brand in by_brand.items():
+        listed |= (F.col("brand") == F.lit(brand)) & F.col("date_skey").isin(of_brand)
+    return F.coalesce(listed, F.lit(False))
 
 
 def new_item_totals(lines: DataFrame, by: list[str] = ITEM, skip_failed_days: bool = True) -> DataFrame:

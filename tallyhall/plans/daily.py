@@ -338,7 +338,7 @@ class TrackingPaths:
                              run_status=f"{r}/run_status")
 
 
-def _days_in(first_day: int, last_day: int) -> list[int]:
+def days_in(first_day: int, last_day: int) -> list[int]:
     """Keys of the calendar days of an inclusive range (empty when reversed): the run's parameter list."""
     d1 = datetime.datetime.strptime(str(first_day), "%Y%m%d").date()
     d2 = datetime.datetime.strptime(str(last_day), "%Y%m%d").date()
@@ -354,6 +354,7 @@ def run_days(
     mode: str = APPEND,
     run: RunLookups | None = None,
     legacy_totals: DataFrame | None = None,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Run the job for the given days of one brand and store its outputs; returns the summary rows written.
 
@@ -363,8 +364,8 @@ def run_days(
     aggregates instead of re-running the fact plan. Diff rows are written before summary rows (a day is finished once
     its summary row exists); the run status of every requested day, failed days included, is written last.
 
-    ``run`` (lookups) and ``legacy_totals`` (``brand``, ``date_skey``, ``detail_item_code``, ``legacy_qty``) may be handed
-    over, such as the results of warehouse queries; what is not given is read from ``root``.
+    ``run`` (lookups), ``legacy_totals`` (``brand``, ``date_skey``, ``detail_item_code``, ``legacy_qty``) and raw ``lines`` may
+    be handed over, such as the results of warehouse queries; what is not given is read from ``root``.
     """
     checkpoint_dir(spark)
     if not days:
@@ -372,7 +373,7 @@ def run_days(
     run = run or prepare_run(read_lookups(spark, root), brand)
     first_day, last_day = min(days), max(days)
     day_filter = brand_days(brand, first_day, last_day) & F.col("date_skey").isin(days)
-    lines = read_table(spark, root, "ticket_lines").where(day_filter)
+    lines = (read_table(spark, root, "ticket_lines") if lines is None else lines).where(day_filter)
     if legacy_totals is None:
         legacy_totals = legacy_item_totals(read_table(spark, root, "legacy_sales").where(day_filter))
     spine = spark.createDataFrame([(d,) for d in days], "date_skey int")
@@ -395,7 +396,7 @@ def validate_range(
     spark: SparkSession, root: str, brand: str, first_day: int, last_day: int, out: TrackingPaths, mode: str = APPEND
 ) -> DataFrame:
     """Backfill every calendar day of an inclusive range for one brand as one job; failed days leave no rows."""
-    return run_days(spark, root, brand, _days_in(first_day, last_day), out, mode)
+    return run_days(spark, root, brand, days_in(first_day, last_day), out, mode)
 
 
 def validate_day(spark: SparkSession, root: str, brand: str, day: int, out: TrackingPaths, mode: str = APPEND) -> DataFrame:
@@ -420,7 +421,7 @@ def resume_range(
     """Finish an interrupted backfill: redo every day of the range without a summary row, replacing any diff rows a
     partial run left, and return the stored summary rows of the range. A second resume changes nothing."""
     done = set(finished_days(spark, out, brand, first_day, last_day))
-    todo = [d for d in _days_in(first_day, last_day) if d not in done]
+    todo = [d for d in days_in(first_day, last_day) if d not in done]
     if todo:
         run_days(spark, root, brand, todo, out, REPLACE)
     return read_summary(spark, out.daily_summary).where(brand_days(brand, first_day, last_day))

@@ -304,3 +304,32 @@ SELECT {_BRAND} AS brand, s.date_skey,
        any_value(q.diff_item_count) AS quantity_diff_items
 FROM spine s LEFT JOIN a ON s.date_skey = a.date_skey LEFT JOIN q ON s.date_skey = q.date_skey GROUP BY s.date_skey
 """
+
+# Of all brands and days, each day's surviving lines, without the brand-days that hold a malformed quantity.
+_DAY_LINES = f"""s AS (
+    SELECT * FROM ticket_lines WHERE (brand, date_skey) NOT IN (SELECT (brand, date_skey) FROM ticket_lines WHERE {_IS_BAD})
+    QUALIFY row_number() OVER (
+        PARTITION BY brand, date_skey, ticket_id, ticket_seq, ticket_sub_seq ORDER BY load_seq, land_id) = 1)"""
+
+UNITS_SOLD = f"""
+WITH {_DAY_LINES},
+p AS (SELECT s.*, coalesce(c.sales_channel_code, s.org_sales_channel_code) AS channel,
+             CAST(round(s.orig_sales_amt * r.rate_to_base, 2) AS DECIMAL(18, 2))
+             - CAST(round(coalesce(s.disc_amt, 0) * r.rate_to_base, 2) AS DECIMAL(18, 2)) AS net
+      FROM s LEFT JOIN sales_channels c ON s.org_sales_channel_code = c.org_sales_channel_code
+      LEFT JOIN locations l ON s.loc_code = l.loc_code
+      LEFT JOIN (SELECT DISTINCT * FROM currency_rates) r
+          ON l.currency_code = r.currency_code AND strftime(r.rate_date, '%Y%m%d') = CAST(s.date_skey AS VARCHAR))
+SELECT brand, date_skey, loc_code, channel AS sales_channel_code, detail_item_code,
+       coalesce(sum({_QTY_VALUE}), 0.0) AS units_sold, CAST(sum(net) AS DECIMAL(38, 2)) AS net_sales_base,
+       count(*) FILTER (WHERE net IS NULL) AS unpriced_lines
+FROM p GROUP BY ALL
+"""
+
+# The rows that the backfill adds, without the warehouse keys that it makes up.
+BACKFILLED_LINES = f"""
+WITH {_DAY_LINES}
+SELECT brand, loc_code, date_skey, ticket_id, ticket_seq, ticket_sub_seq, detail_item_code, {_QTY_VALUE} AS qty,
+       CAST(orig_sales_amt - coalesce(disc_amt, 0) AS DECIMAL(18, 2)) AS net_sales_amt
+FROM s WHERE (brand, date_skey) NOT IN (SELECT (brand, date_skey) FROM legacy_sales)
+"""

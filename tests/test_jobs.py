@@ -41,6 +41,8 @@ CASES = {
     "trace_mismatches": jobs.trace_mismatches,
     "item_code_map": jobs.item_code_map,
     "item_amount_summary": jobs.item_amount_summary,
+    "units_sold": jobs.units_sold,
+    "backfilled_lines": lambda spark, folder: jobs.backfill_missing_days(spark, folder).drop("sales_item_skey"),
 }
 
 
