@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from tallyhall.llm.rows import batches_of, rows
 
 OPEN, MIDDLE, CLOSE = "<s>", "<m>", "</s>"
-#: Control strings of this and other common templates; none may appear unescaped inside a text.
-_CONTROL = r"/?s>|m>|/?INST\]|/?SYS>>|</?SYS>>|\|[a-z_]+\|>|(?:image|audio|document)>"
+#: What follows the first bracket in control strings of this and other common templates; none may appear unescaped inside a
+#: text. None of them holds an opening bracket, so escaping one never hides another.
+_CONTROL = r"/?s>|m>|/?INST\]|/?SYS>>|\|[a-z_]+\|>|(?:image|audio|document)>"
 _PLAIN = re.compile(rf"([<\[])(\\*)(?={_CONTROL})")
 _ESCAPED = re.compile(rf"([<\[])\\(\\*)(?={_CONTROL})")
 
