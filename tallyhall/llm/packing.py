@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,24 +21,43 @@ BLOCK_TOKENS = 1 << 20
 END_OF_DOCUMENT = 0
 SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space that are too long for the look-ahead in ``SPLIT``, whose matching needs stack for every character.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2000,}")
 
 PIECES = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
                     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])
 
 
-def load_tokenizer(folder: str):
-    """The byte-level tokenizer of the folder. Its rank file holds the ids of ``byte_bpe_50k.json`` and encodes faster."""
-    import tiktoken
+class Tokenizer(NamedTuple):
+    """The encoding, and the same one for texts of nothing but white space."""
+
+    text: tiktoken.Encoding
+    space: tiktoken.Encoding
 
+
+def load_tokenizer(folder: str) -> Tokenizer:
+    """The byte-level tokenizer of the folder. Its rank file holds the ids of ``byte_bpe_50k.json`` and encodes faster."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: SPECIAL_ID})
+    return Tokenizer(*(tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={SPECIAL: SPECIAL_ID})
+                       for name, split in (("byte_bpe_50k", SPLIT), ("byte_bpe_50k_space", r"\s+"))))
+
+
+def token_ids(text: str | None, tokenizer: Tokenizer) -> np.ndarray:
+    """The text's ids and the id that ends a document, as unsigned 32-bit integers.
+
+    A long run of white space is encoded by itself, without its last character if a word follows, as that goes with the word.
+    """
+    text, at, ids = text or "", 0, []
 
+    def encode(part: str) -> list[int]:
+        return tokenizer.text.encode(part, allowed_special="all") if SPECIAL in part else tokenizer.text.encode_ordinary(part)
 
-def token_ids(text: str | None, encoding) -> np.ndarray:
-    """The text's ids and the id that ends a document, as unsigned 32-bit integers."""
-    text = text or ""
-    ids = encoding.encode(text, allowed_special="all") if SPECIAL in text else encoding.encode_ordinary(text)
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) or text.startswith(SPECIAL, run.end()) else run.end() - 1
+        ids += encode(text[at:run.start()]) + tokenizer.space.encode_ordinary(text[run.start():end])
+        at = end
+    ids += encode(text[at:])
     ids.append(END_OF_DOCUMENT)
     return np.array(ids, dtype="<u4")
 
@@ -81,7 +103,7 @@ def _pack(keys: list[int | None], documents: list[np.ndarray], first: int, capac
 
 
 def _pack_partition(batches: Iterable[pa.RecordBatch], folder: str, capacity: int, block: int) -> Iterator[pa.RecordBatch]:
-    encoding = load_tokenizer(folder)
+    tokenizer = load_tokenizer(folder)
     first = TaskContext.get().partitionId() << 36
     keys: list[int | None] = []
     documents: list[np.ndarray] = []
@@ -89,7 +111,7 @@ def _pack_partition(batches: Iterable[pa.RecordBatch], folder: str, capacity: in
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             keys.append(key)
-            documents.append(token_ids(text.as_py(), encoding))
+            documents.append(token_ids(text.as_py(), tokenizer))
             tokens += len(documents[-1])
             if tokens >= block:
                 yield _pack(keys, documents, first, capacity)
