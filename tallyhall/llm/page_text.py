@@ -31,9 +31,10 @@ TEMPLATE_PAGES = 3
 #: paragraphs are its own text.
 TEMPLATE_HEADLINES = 10
 
+#: Quotes count only after an equals sign. Markup that never ends takes the rest of the page, so no page is read twice.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
              "strike strong sub sup time tt u var wbr acronym".split())
@@ -47,9 +48,9 @@ ASIDE_NAMES = set("ad ads advert adverts advertisement banner sidebar comment co
 
 
 class Piece(NamedTuple):
-    """A block of text: the elements around it, whether it is in an article and set aside, and its text."""
+    """A block of text: a hash of the elements around it, whether it is in an article and set aside, and its text."""
 
-    path: str
+    path: int
     main: bool
     aside: bool
     text: str
@@ -71,15 +72,21 @@ def set_aside(tag: str, attributes: str, main: bool) -> bool:
 def pieces(html: str) -> list[Piece]:
     """The page's blocks of text in order, each with white space as single spaces and character references decoded."""
     found: list[Piece] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, in an article, set aside
+    stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # tag, in an article, set aside, path
+    opened: Counter[str] = Counter()
     held: list[str] = []
 
     def flush() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            main, aside = (stack[-1][1], stack[-1][2]) if stack else (False, False)
-            found.append(Piece("/".join(t for t, _, _ in stack), main, aside, text))
+            _, main, aside, path = stack[-1]
+            found.append(Piece(path, main, aside, text))
+
+    def close() -> str:
+        tag = stack.pop()[0]
+        opened[tag] -= 1
+        return tag
 
     at = 0
     for m in TOKEN.finditer(html):
@@ -92,25 +99,25 @@ def pieces(html: str) -> list[Piece]:
             held.append(" ")
         if tag in VOID and tag != "hr":
             continue
-        named_aside = tag in INLINE and not closing and set_aside(tag, attributes, bool(stack and stack[-1][1]))
-        if tag in INLINE and not named_aside and not (closing and any(t == tag for t, _, _ in stack)):
+        named_aside = tag in INLINE and not closing and set_aside(tag, attributes, stack[-1][1])
+        if tag in INLINE and not named_aside and not (closing and opened[tag]):
             continue
         flush()
         if closing:
-            if any(t == tag for t, _, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            while opened[tag] and close() != tag:
+                pass
         elif tag != "hr":
-            while tag in FLOW and stack and stack[-1][0] == "p":
-                stack.pop()
-            main, aside = (stack[-1][1], stack[-1][2]) if stack else (False, False)
-            stack.append((tag, main or tag in MAIN, aside or set_aside(tag, attributes, main)))
+            while tag in FLOW and stack[-1][0] == "p":
+                close()
+            _, main, aside, path = stack[-1]
+            stack.append((tag, main or tag in MAIN, aside or set_aside(tag, attributes, main), hash((path, tag))))
+            opened[tag] += 1
     held.append(html[at:])
     flush()
     return found
 
 
-def template_texts(pages: list[list[Piece]]) -> set[tuple[str, str]]:
+def template_texts(pages: list[list[Piece]]) -> set[tuple[int, str]]:
     """The texts that belong to the template, each with the elements around it.
 
     Texts and element paths with the same occurrences on each page form a class. A class is valid if it is on every page
@@ -120,15 +127,15 @@ def template_texts(pages: list[list[Piece]]) -> set[tuple[str, str]]:
     distinct = list({tuple(p): None for p in pages})  # copies of a page say nothing about what changes
     if len(distinct) < TEMPLATE_PAGES:
         return set()
-    vectors: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0] * len(distinct))
+    vectors: dict[tuple[int, str], list[int]] = defaultdict(lambda: [0] * len(distinct))
     for i, page in enumerate(distinct):
         for token, n in Counter((p.path, t) for p in page for t in (p.text, "")).items():
             vectors[token][i] = n
-    classes: dict[tuple[int, ...], list[tuple[str, str]]] = defaultdict(list)
+    classes: dict[tuple[int, ...], list[tuple[int, str]]] = defaultdict(list)
     for token, vector in vectors.items():
         if min(vector):
             classes[tuple(vector)].append(token)
-    found: set[tuple[str, str]] = set()
+    found: set[tuple[int, str]] = set()
     for members in classes.values():
         wanted = set(members)
         orders = {tuple(dict.fromkeys(t for p in page for t in ((p.path, ""), (p.path, p.text)) if t in wanted))
@@ -141,7 +148,7 @@ def template_texts(pages: list[list[Piece]]) -> set[tuple[str, str]]:
     return found
 
 
-def main_text(page: list[Piece], template: set[tuple[str, str]]) -> str:
+def main_text(page: list[Piece], template: set[tuple[int, str]]) -> str:
     """What the template's slots hold that are not set aside: those of the article, or all on a page without one."""
     article = any(p.main for p in page)
     return " ".join(p.text for p in page if p.main == article and not p.aside and (p.path, p.text) not in template)

@@ -43,7 +43,8 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    texts = {1: "Hello  wörld's\n\n tokens <|endoftext|> \U0001f600", 2: None, 3: "", 4: "word " * 3000}
+    texts = {1: "Hello  wörld's\n\n tokens <|endoftext|> \U0001f600", 2: None, 3: "", 4: "word " * 3000,
+             5: "a" + " " * 1_000_000 + "b" + "\n\u3000" * 3000 + "<|endoftext|>" + "\t" * 5000}
     pieces = packing.pack_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), folder).collect()
     for key, text in texts.items():
         ids = b"".join(p.ids for p in sorted((p for p in pieces if p.doc_id == key), key=lambda p: p.start))

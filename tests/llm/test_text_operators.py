@@ -166,6 +166,27 @@ def test_chat_parts_and_escaping(spark):
     assert back[2].turns_sha256 == sha256(b"\n\n").hexdigest()
 
 
+def test_every_text_survives_escaping():
+    draw = random.Random(4)
+    parts = ["<", "[", "/", "s>", "m>", "\\", "INST]", "SYS>>", "|im_start|>", "image>", "<<SYS>>", "a"]  # made up
+    for _ in range(5000):
+        text = "".join(draw.choices(parts, k=draw.randrange(1, 9)))
+        written = chat.escape(text)
+        assert chat.unescape(written) == text
+        assert not re.search(r"</?s>|<m>|<image>|\[/?INST\]|<<SYS>>|<\|im_start\|>", written)
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<p title="a" b">One</p><p title=\'x>y\'>two</p>', "One two"),
+    ('<p class="x>One</p> two', "One two"),
+    ("<p>One</p><div class='cut off", "One"),
+    ("<p>1 < 2</p>" + "<a " * 100_000, "1 < 2"),
+    ("<div>" * 20_000 + "One" + "</p>" * 20_000, "One"),
+])
+def test_broken_markup(html, text):
+    assert " ".join(p.text for p in page_text.pieces(html)) == text
+
+
 def test_main_text_of_pages(spark):
     page = ('<html><head><title>T</title><script>"<p>no</p>"</script></head><body><header>Site</header><nav><a>Home</a></nav>'
             '<article><header><h1>Head &amp; line</h1></header><p>One<b>two</b>\n three<br>four<p>five'
