@@ -33,8 +33,11 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled documents are in."""
-    labelled = language.label_language(docs.select(F.struct("*").alias("row"), "text"), language.fit_language_model(docs))
+    """Documents in one of the languages that the labelled documents are in; all of them if none is labelled."""
+    model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs
+    labelled = language.label_language(docs.select(F.struct("*").alias("row"), "text"), model)
     return labelled.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 
 
