@@ -1,9 +1,10 @@
 """Finding benchmark items in documents, also where words were changed, dropped or added.
 
-Windows of a document's words, each as long as a benchmark item, are embedded by a random walk: at each step a random bit of
-the current word decides whether the walk moves on to the next. Two word runs that differ in few edits soon walk in step
-again, so their embeddings differ in few places, and a few sampled places are likely to agree. Windows and items that agree
-in all sampled places of one of several walks are compared exactly, by edit distance over words.
+Benchmark items and the windows of a document's words that may hold one are embedded by random walks: at each step a random
+bit of the current word decides whether the walk moves on to the next. Two word runs that differ in few edits soon walk in
+step again, so their embeddings differ in few places, and a few sampled places are likely to agree. Walks start all along an
+item, so that together they cover it to its end and edits gathered in one part leave the walks of the others alone. Where
+all sampled places of a walk agree, the item and the words around are compared exactly, by edit distance over words.
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ from tallyhall.llm.words import NOT_ALPHANUMERIC, hash_words, split_words
 
 #: Edits allowed for each word of an item.
 TOLERANCE = 0.2
-#: Independent walks, and places sampled from each. An item with a tenth of its words edited is found with a chance of
-#: over 95 percent; an unchanged one always.
+#: Independent walks from each start, and places sampled from each.
 WALKS = 16
 PLACES = 4
+#: Words that a walk covers, and words between the starts of an item's walks.
+PART_WORDS = 12
+PART_STEP = 4
 #: Items are sent to all tasks, so many at a time.
 ITEMS_PER_BLOCK = 20_000
-LONGEST_WALK = 40
+LONGEST_WALK = int(1.6 * PART_WORDS)
 #: Rare words of an item that a window must have near their places before it is embedded.
 VOTES = 5
 
@@ -40,9 +43,11 @@ class Item(NamedTuple):
 
 
 class LengthClass(NamedTuple):
-    """Items of similar length, embedded by the same walks: key, sampled steps, sorted codes and their items."""
+    """Items of similar length, embedded by the same walks: key, sampled steps, sorted codes and the parts they are of."""
 
     votes: int
+    reach: int  # words from a window's start to the last place where a part of an item may start
+    parts: np.ndarray  # an item's number and the part's first word in it
     walks: list[tuple[np.uint64, np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -92,18 +97,23 @@ def prepare(items: list[Item]) -> tuple[RareWords, list[LengthClass]]:
             words = item.words.tolist()
             for i in sorted(range(len(words)), key=lambda i: shared[words[i]])[:item.edits + votes]:
                 entries.add((words[i], number, i, item.edits))
-        steps = min(LONGEST_WALK, max(1, int(1.6 * min(len(i.words) for i in group))))
+        covered = min(PART_WORDS, min(len(i.words) for i in group))
+        steps = max(1, int(1.6 * covered))
         end = np.full(LONGEST_WALK + 1, 1, dtype=np.uint64)
         flat = np.concatenate([x for item in group for x in (item.words, end)])
-        starts = np.cumsum([0] + [len(item.words) + len(end) for item in group[:-1]])
+        begins = np.cumsum([0] + [len(item.words) + len(end) for item in group[:-1]])
+        offsets = [sorted({*range(0, len(i.words) - covered, PART_STEP), len(i.words) - covered}) for i in group]
+        parts = np.array([(item.number, o) for item, own in zip(group, offsets) for o in own])
+        starts = np.repeat(begins, [len(own) for own in offsets]) + parts[:, 1]
+        reach = max(own[-1] + item.edits for item, own in zip(group, offsets))
         walks = []
         for _ in range(WALKS):
             key = np.uint64(draw.integers(1 << 62) * 2 + 1)
             sampled = np.sort(draw.choice(steps, min(PLACES, steps), replace=False))
             codes = embed(flat, starts, key, sampled)
             order = np.argsort(codes)
-            walks.append((key, sampled, codes[order], np.array([i.number for i in group])[order]))
-        classes.append(LengthClass(votes, walks))
+            walks.append((key, sampled, codes[order], order))
+        classes.append(LengthClass(votes, reach, parts, walks))
     table = sorted(entries)
     words, first = np.unique(np.array([e[0] for e in table], dtype=np.uint64), return_index=True)
     maybe = np.zeros(1 << 16, dtype=bool)
@@ -131,6 +141,12 @@ def candidate_starts(hashes: np.ndarray, rare: RareWords, votes: list[int]) -> l
     return found
 
 
+def within_reach(starts: np.ndarray, reach: int, size: int) -> np.ndarray:
+    """All places from a start to ``reach`` words after it."""
+    change = np.bincount(starts, minlength=size + 1) - np.bincount(np.minimum(starts + reach + 1, size), minlength=size + 1)
+    return np.flatnonzero(np.cumsum(change[:size]))
+
+
 def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
     """The fewest word edits that turn the item into any run of words of the text."""
     row = np.zeros(len(text) + 1, dtype=np.int64)
@@ -153,23 +169,22 @@ def _search(batches: Iterable[pa.RecordBatch], items: list[Item], rows: int = 10
                 continue
             padded = np.concatenate([hashes, np.zeros(LONGEST_WALK + 1, dtype=np.uint64)])
             pairs: dict[tuple[int, int], set[int]] = defaultdict(set)
-            for (_, walks), starts in zip(classes, candidate_starts(hashes, rare, [c.votes for c in classes])):
-                for key, sampled, codes, keys in walks if len(starts) else []:
-                    found = embed(padded, starts, key, sampled)
+            for (_, reach, parts, walks), starts in zip(classes, candidate_starts(hashes, rare, [c.votes for c in classes])):
+                places = within_reach(starts, reach, len(hashes))
+                for key, sampled, codes, order in walks if len(places) else []:
+                    found = embed(padded, places, key, sampled)
                     low, high = np.searchsorted(codes, found), np.searchsorted(codes, found, side="right")
                     for i in np.flatnonzero(high > low):
-                        row = int(np.searchsorted(first, starts[i], side="right")) - 1
-                        for item in keys[low[i]:high[i]].tolist():
-                            pairs[row, item].add(int(starts[i]))
+                        row = int(np.searchsorted(first, places[i], side="right")) - 1
+                        for item, offset in parts[order[low[i]:high[i]]].tolist():
+                            pairs[row, item].add(int(places[i]) - offset)
             out = []
             for (row, number), places in pairs.items():
                 _, key, words, edits = by_number[number]
-                checked, best = -1, edits + 1
-                for start in sorted(places):
-                    if start <= checked:
-                        continue  # the text around an earlier start covers this one
-                    begin, checked = max(int(first[row]), start - edits), start + edits
-                    text = hashes[begin:min(int(first[row + 1]), checked + len(words) + edits)]
+                best, starts = edits + 1, np.array(sorted(places))
+                for near in np.split(starts, np.flatnonzero(np.diff(starts) > len(words)) + 1):
+                    begin, end = near[0] - edits, near[-1] + len(words) + 2 * edits
+                    text = hashes[max(int(first[row]), begin):min(int(first[row + 1]), end)]
                     if np.isin(words, text).sum() >= len(words) - edits:
                         best = min(best, edit_distance(words, text))
                 if best <= edits:

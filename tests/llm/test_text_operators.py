@@ -126,6 +126,24 @@ def test_edited_benchmark_items_are_found(spark):
     assert found <= wanted and len(found) >= 0.95 * len(wanted)
 
 
+@pytest.mark.parametrize("length", [20, 59, 150])
+@pytest.mark.parametrize("where", ["start", "middle", "end", "scattered"])
+def test_benchmark_items_with_a_fifth_rewritten(spark, length, where):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(3000)]
+    items, edits = [draw.choices(words, k=length) for _ in range(40)], length // 5
+    first = {"start": 0, "middle": (length - edits) // 2, "end": length - edits}
+    rows = []
+    for i, item in enumerate(items):
+        places = draw.sample(range(length), edits) if where == "scattered" else range(first[where], first[where] + edits)
+        edited = ["changed" if at in places else word for at, word in enumerate(item)]
+        rows.append((i, " ".join(draw.choices(words, k=80) + edited + draw.choices(words, k=80))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in decontamination.find_benchmark_items(docs, benchmark).collect()}
+    assert found <= {(i, i, edits) for i in range(40)} and len(found) >= 38
+
+
 def test_shards_are_even_and_stable(spark, documents):
     names = [f"s{i}" for i in range(20)]
     before, after = shard_table.fill_table(names, 5003), shard_table.fill_table(names[:-1], 5003)
