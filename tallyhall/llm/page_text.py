@@ -3,6 +3,7 @@
 Elements and texts of a host's pages are grouped by how often each occurs on each page. Those of a group that occurs on
 every page in the same order belong to the template; what changes from page to page fills its slots. The main text is what
 the article's slots hold, or all slots on pages without an article, less the parts set aside for menus, adverts and the like.
+Those are told by their tags and names, which never set aside an element around the page's article.
 """
 
 from __future__ import annotations
@@ -45,6 +46,10 @@ ASIDE = set("nav header footer aside form head menu dialog button select iframe
 ASIDE_NAMES = set("ad ads advert adverts advertisement banner sidebar comment comments reply replies cookie cookies notice "
                   "consent nav navigation navbar menu footer header promo promotion related share sharing social newsletter "
                   "subscribe breadcrumb breadcrumbs popup modal sponsor sponsored widget disqus pagination login".split())
+#: Words that may stand beside those in a name. Others change its meaning, as in ``with-sidebar`` or ``related-work``.
+FILLING = set("site page main top bottom left right primary secondary global list item items box block bar wrapper wrap inner "
+              "outer container area section slot unit links link buttons posts articles stories form message text".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 
 class Piece(NamedTuple):
@@ -57,22 +62,47 @@ class Piece(NamedTuple):
 
 
 def set_aside(tag: str, attributes: str, main: bool) -> bool:
-    """Whether an element is for something other than the page's own text, by its tag or by a word of its class or id.
+    """Whether an element seems to be for something other than the page's own text, by its tag, or by a class or id.
 
-    An article's own header holds its headline, so it is not set aside.
+    An article's own header holds its headline, so it is not set aside; headings in articles have ids to link to.
     """
     if tag in ASIDE:
         return not (tag == "header" and main)
-    if tag in MAIN or tag in ("body", "html"):
+    if tag in MAIN or tag in ("body", "html") or main and tag in HEADINGS:
         return False
-    names = " ".join("".join(m) for m in NAMED.findall(attributes))
-    return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+    names = (set(re.findall("[a-z]+", name)) for m in NAMED.findall(attributes) for name in "".join(m).lower().split())
+    return any(words & ASIDE_NAMES and words <= ASIDE_NAMES | FILLING for words in names)
+
+
+def free_article(found: list[Piece], outer: list[int], articles: list[int]) -> list[Piece]:
+    """The pieces with ``aside`` as a truth value; elements around the page's article are not set aside.
+
+    Pieces name the innermost set-aside element they are in, ``outer`` has the one around each of these, and ``articles``
+    those around each article; 0 is none. If all articles are in such elements, the fullest is the page's. Text outside
+    that is longer than this article counts as well.
+    """
+    freed: set[int] = set()
+    if articles and 0 not in articles:
+        sizes: Counter[int] = Counter()
+        for p in found:
+            sizes[p.aside if p.main or not p.aside else -1] += len(p.text)
+        at = fullest = max(dict.fromkeys(articles), key=lambda a: sizes[a])
+        while at:
+            freed.add(at)
+            at = outer[at]
+        if sizes[0] > sizes[fullest]:
+            found = [p._replace(main=False) for p in found]
+    aside = [False]
+    for element in range(1, len(outer)):
+        aside.append(element not in freed or aside[outer[element]])
+    return [p._replace(aside=aside[p.aside]) for p in found]
 
 
 def pieces(html: str) -> list[Piece]:
     """The page's blocks of text in order, each with white space as single spaces and character references decoded."""
     found: list[Piece] = []
-    stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # tag, in an article, set aside, path
+    stack: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]  # tag, in an article, set-aside element, path
+    outer, articles = [0], []
     opened: Counter[str] = Counter()
     held: list[str] = []
 
@@ -110,11 +140,16 @@ def pieces(html: str) -> list[Piece]:
             while tag in FLOW and stack[-1][0] == "p":
                 close()
             _, main, aside, path = stack[-1]
-            stack.append((tag, main or tag in MAIN, aside or set_aside(tag, attributes, main), hash((path, tag))))
+            if tag in MAIN and not main:
+                articles.append(aside)
+            if set_aside(tag, attributes, main):
+                outer.append(aside)
+                aside = len(outer) - 1
+            stack.append((tag, main or tag in MAIN, aside, hash((path, tag))))
             opened[tag] += 1
     held.append(html[at:])
     flush()
-    return found
+    return free_article(found, outer, articles)
 
 
 def template_texts(pages: list[list[Piece]]) -> set[tuple[int, str]]:
@@ -150,7 +185,7 @@ def template_texts(pages: list[list[Piece]]) -> set[tuple[int, str]]:
 
 def main_text(page: list[Piece], template: set[tuple[int, str]]) -> str:
     """What the template's slots hold that are not set aside: those of the article, or all on a page without one."""
-    article = any(p.main for p in page)
+    article = any(p.main and not p.aside for p in page)
     return " ".join(p.text for p in page if p.main == article and not p.aside and (p.path, p.text) not in template)
 
 

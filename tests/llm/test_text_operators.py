@@ -217,6 +217,18 @@ def test_main_text_of_pages(spark):
     assert [found[10 + i] for i in range(5)] == [f"Body number {i}" for i in range(5)]
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<div class="content with-sidebar"><article>One</article><div class="sidebar">no</div></div>', "One"),
+    ("<form><nav>no</nav><article>One</article><aside><article>no</article></aside></form>", "One"),
+    ('<div class="banner"><div class="widget"><article>One</article></div><p>no</p></div>', "One"),
+    ('<article>One<section id="related-work">two</section><h2 id="login">three</h2></article>', "One two three"),
+    ('<article>One<div class="related-posts">no</div></article><div class="related"><article>no, longer</article></div>', "One"),
+    ('<div>One and two</div><div class="related"><article>three</article></div>', "One and two three"),
+])
+def test_names_do_not_set_aside_the_article(html, text):
+    assert page_text.main_text(page_text.pieces(html), set()) == text
+
+
 @pytest.mark.parametrize("headlines, kept", [(12, False), (2, True)])
 def test_fixed_text_inside_articles(spark, headlines, kept):
     """A line on every page belongs to the template, unless the pages are versions of few articles."""
