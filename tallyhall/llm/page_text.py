@@ -1,7 +1,7 @@
 """The main text of web pages, by deducing the template that pages of one host share.
 
 Elements and texts of a host's pages are grouped by how often each occurs on each page. Those of a group that occurs on
-every page in the same order belong to the template; what changes from page to page fills its slots. The main text is what
+most pages of one layout, in the same order, belong to the template; what changes from page to page fills its slots. The main text is what
 the article's slots hold, or all slots on pages without an article, less the parts set aside for menus, adverts and the like.
 Those are told by their tags and names, which never set aside an element around the page's article.
 """
@@ -28,6 +28,8 @@ PAGES_PER_GROUP = 64
 LARGE_HOSTS = 10_000
 #: A text must be on so many different pages to count as part of the template.
 TEMPLATE_PAGES = 3
+#: And on such a share of the different pages of one layout.
+TEMPLATE_SHARE = 0.75
 #: Inside articles, on pages with so many different headlines. Pages with fewer may be versions of one article, whose common
 #: paragraphs are its own text.
 TEMPLATE_HEADLINES = 10
@@ -155,31 +157,33 @@ def pieces(html: str) -> list[Piece]:
 def template_texts(pages: list[list[Piece]]) -> set[tuple[int, str]]:
     """The texts that belong to the template, each with the elements around it.
 
-    Texts and element paths with the same occurrences on each page form a class. A class is valid if it is on every page
-    and its members come in the same order on all of them; the texts of valid classes are the template's. Texts inside an
-    article count only if there are ``TEMPLATE_HEADLINES`` different headlines.
+    Texts and element paths with the same occurrences on each page form a class. A class is
+    valid if it is on ``TEMPLATE_SHARE`` of the pages, ``TEMPLATE_PAGES`` at least, and its members come in the same order
+    on all of these; the texts of valid classes are the template's. Texts inside an article count only if there are
+    ``TEMPLATE_HEADLINES`` different headlines.
     """
     distinct = list({tuple(p): None for p in pages})  # copies of a page say nothing about what changes
-    if len(distinct) < TEMPLATE_PAGES:
+    support = max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(distinct))
+    if len(distinct) < support:
         return set()
-    vectors: dict[tuple[int, str], list[int]] = defaultdict(lambda: [0] * len(distinct))
+    vectors: dict[tuple[int, str], dict[int, int]] = defaultdict(dict)
     for i, page in enumerate(distinct):
         for token, n in Counter((p.path, t) for p in page for t in (p.text, "")).items():
             vectors[token][i] = n
-    classes: dict[tuple[int, ...], list[tuple[int, str]]] = defaultdict(list)
+    classes: dict[tuple[tuple[int, int], ...], list[tuple[int, str]]] = defaultdict(list)
     for token, vector in vectors.items():
-        if min(vector):
-            classes[tuple(vector)].append(token)
+        if len(vector) >= support:
+            classes[tuple(vector.items())].append(token)
     found: set[tuple[int, str]] = set()
-    for members in classes.values():
+    for vector, members in classes.items():
         wanted = set(members)
-        orders = {tuple(dict.fromkeys(t for p in page for t in ((p.path, ""), (p.path, p.text)) if t in wanted))
-                  for page in distinct}
+        orders = {tuple(dict.fromkeys(t for p in distinct[i] for t in ((p.path, ""), (p.path, p.text)) if t in wanted))
+                  for i, _ in vector}
         if len(orders) == 1:
             found |= {m for m in members if m[1]}
     headlines = {next((p.text for p in page if p.main and not p.aside), "") for page in distinct}
     if len(headlines) < TEMPLATE_HEADLINES:
-        found -= {(p.path, p.text) for p in distinct[0] if p.main}
+        found -= {(p.path, p.text) for page in distinct for p in page if p.main}
     return found
 
 
@@ -189,6 +193,21 @@ def main_text(page: list[Piece], template: set[tuple[int, str]]) -> str:
     return " ".join(p.text for p in page if p.main == article and not p.aside and (p.path, p.text) not in template)
 
 
+def main_texts(pages: list[list[Piece]]) -> list[str]:
+    """The main text of each of a host's pages.
+
+    Pages that begin and end inside the same elements are of one layout and share a template, besides what most of all pages
+    share; empty pages have none.
+    """
+    layouts: dict[tuple[int, int], list[list[Piece]]] = defaultdict(list)
+    for page in pages:
+        if page:
+            layouts[page[0].path, page[-1].path].append(page)
+    common = template_texts([p for p in pages if p])
+    templates = {layout: common | template_texts(alike) if len(layouts) > 1 else common for layout, alike in layouts.items()}
+    return [main_text(p, templates[p[0].path, p[-1].path]) if p else "" for p in pages]
+
+
 _TEXTS = pa.schema([("key", pa.int64()), ("text", pa.string())])
 
 
@@ -199,11 +218,9 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             keys.append(key)
             pages.append(pieces(html or ""))
             if len(pages) >= 4 * PAGES_PER_GROUP:  # an uneven deal makes one more group
-                template = template_texts(pages)
-                yield from zip(keys, (main_text(p, template) for p in pages))
+                yield from zip(keys, main_texts(pages))
                 keys, pages = [], []
-        template = template_texts(pages)
-        yield from zip(keys, (main_text(p, template) for p in pages))
+        yield from zip(keys, main_texts(pages))
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

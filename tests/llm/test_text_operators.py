@@ -229,6 +229,20 @@ def test_names_do_not_set_aside_the_article(html, text):
     assert page_text.main_text(page_text.pieces(html), set()) == text
 
 
+@pytest.mark.parametrize("other", ["", "<h1>Not found</h1>", "<div>Moved</div>", "<div>Top</div><p>Other page</p><div>End</div>"])
+def test_template_beside_other_pages(other):
+    """One page that is empty, an error or of another layout does not keep the others from sharing a template."""
+    pages = [f"<body><div>Menu</div><p>Body {i}</p><div>Imprint</div></body>" for i in range(8)]
+    found = page_text.main_texts([page_text.pieces(html) for html in (*pages, f"<body>{other}</body>")])
+    assert found[:8] == [f"Body {i}" for i in range(8)]
+    assert found[8] == " ".join(p.text for p in page_text.pieces(other))
+
+
+def test_template_of_pages_that_end_differently():
+    pages = [f"<body><div>Menu</div><p>Body {i}</p><{tag}>End {i}</{tag}></body>" for i, tag in enumerate(["p", "h2", "ul", "ol"])]
+    assert page_text.main_texts([page_text.pieces(html) for html in pages]) == [f"Body {i} End {i}" for i in range(4)]
+
+
 @pytest.mark.parametrize("headlines, kept", [(12, False), (2, True)])
 def test_fixed_text_inside_articles(spark, headlines, kept):
     """A line on every page belongs to the template, unless the pages are versions of few articles."""
