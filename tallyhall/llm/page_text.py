@@ -24,8 +24,8 @@ from tallyhall.llm.rows import batches_of, rows
 
 #: Pages of a host that are compared with each other; larger hosts are dealt into several such groups.
 PAGES_PER_GROUP = 64
-#: At most so many hosts, the largest, are dealt to several tasks; none of the others has more than that fraction of all pages.
-LARGE_HOSTS = 10_000
+#: The list of larger hosts is broadcast if it is no longer than this; otherwise pages are shuffled once more to join it.
+BROADCAST_HOSTS = 500_000
 #: A text must be on so many different pages to count as part of the template.
 TEMPLATE_PAGES = 3
 #: And on such a share of the different pages of one layout.
@@ -217,9 +217,10 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for _, _, key, html in group:
             keys.append(key)
             pages.append(pieces(html or ""))
-            if len(pages) >= 4 * PAGES_PER_GROUP:  # an uneven deal makes one more group
-                yield from zip(keys, main_texts(pages))
-                keys, pages = [], []
+            if len(pages) >= 5 * PAGES_PER_GROUP:  # many pages with one key; those held back are enough for a template
+                done = 4 * PAGES_PER_GROUP
+                yield from zip(keys[:done], main_texts(pages[:done]))
+                keys, pages = keys[done:], pages[done:]
         yield from zip(keys, main_texts(pages))
 
 
@@ -229,16 +230,17 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     Blocks of text are joined by one space in page order. A null page counts as empty. Pages without a host are compared
     with each other. Repeated rows get equal texts. Other columns are not looked at; an empty table gives no rows.
 
-    The largest hosts are dealt into groups of about ``PAGES_PER_GROUP`` pages by their keys, so no host fills a task. Pages
-    are shuffled once.
+    Hosts with more than ``PAGES_PER_GROUP`` pages are dealt into groups of about that size by their keys, so no host fills a
+    task, and a host's texts do not depend on the other hosts. Pages are shuffled once, unless ``BROADCAST_HOSTS`` is exceeded.
     """
     inputs = pages.select(
         F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^\w+://(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit("")).alias("host"),
         F.col(key).cast("long").alias("key"), F.col(html).cast("string").alias("html"))
     sizes = inputs.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
-    large = max(PAGES_PER_GROUP, (sizes.agg(F.sum("n")).first()[0] or 0) // LARGE_HOSTS)
-    groups = sizes.where(F.col("n") > large).select("host", F.ceil(F.col("n") / PAGES_PER_GROUP).alias("groups"))
+    groups = sizes.where(F.col("n") > PAGES_PER_GROUP).select("host", F.ceil(F.col("n") / PAGES_PER_GROUP).alias("groups"))
+    if groups.count() <= BROADCAST_HOSTS:
+        groups = F.broadcast(groups)
     part = F.pmod(F.xxhash64("key"), F.coalesce("groups", F.lit(1)))
-    dealt = inputs.join(F.broadcast(groups), "host", "left").select("host", part.alias("part"), "key", "html")
+    dealt = inputs.join(groups, "host", "left").select("host", part.alias("part"), "key", "html")
     grouped = dealt.repartition("host", "part").sortWithinPartitions("host", "part", "key")
     return grouped.mapInArrow(lambda b: batches_of(_extract(b), _TEXTS), "key long, text string").withColumnRenamed("key", key)

@@ -243,6 +243,17 @@ def test_template_of_pages_that_end_differently():
     assert page_text.main_texts([page_text.pieces(html) for html in pages]) == [f"Body {i} End {i}" for i in range(4)]
 
 
+@pytest.mark.parametrize("broadcast", [0, 1000])
+@pytest.mark.parametrize("n", [258, 322])
+def test_no_page_of_a_large_group_is_left_without_a_template(spark, monkeypatch, n, broadcast):
+    """Pages with one key stay in one group, however many they are."""
+    monkeypatch.setattr(page_text, "BROADCAST_HOSTS", broadcast)
+    page = "<body><div>Menu</div><p>Body {}</p><div>Imprint</div></body>"
+    rows = [(7, "https://d.org/x", page.format(i)) for i in range(n)]
+    found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert sorted(r.text for r in found.collect()) == sorted(f"Body {i}" for i in range(n))
+
+
 @pytest.mark.parametrize("headlines, kept", [(12, False), (2, True)])
 def test_fixed_text_inside_articles(spark, headlines, kept):
     """A line on every page belongs to the template, unless the pages are versions of few articles."""
