@@ -9,6 +9,9 @@ checkpoint folder:
 4. ``benchmark_leaks`` drops documents that hold an item of the benchmark;
 5. ``packing`` turns what is left into sequences of tokens.
 
+The first stage numbers the rows in a column ``row_id``, by which the others tell them apart: a ``doc_id`` may be missing or
+occur more than once.
+
 ``run(spark, folder)`` reads ``documents`` and ``benchmark`` from a folder of Parquet tables. The tokenizer's folder is named
 by the environment variable ``TOKENIZER_DIR``.
 """
@@ -25,16 +28,25 @@ from tallyhall.session import materialize
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``dropped``; rows without a ``doc_id`` stay.
+    """``docs`` without the rows whose ``row_id`` is in ``dropped``.
 
     The list is written first, so that Spark knows its size and shuffles the documents only if it is too long to broadcast.
     """
-    return docs.join(materialize(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(materialize(dropped.select("row_id").distinct(), "dropped"), "row_id", "left_anti").select(docs.columns)
+
+
+def all_but_first(docs: DataFrame, members: DataFrame, group: str) -> DataFrame:
+    """The rows of ``members`` but the one with the smallest ``doc_id`` of each group; rows without a ``doc_id`` come last."""
+    members = materialize(members.select("row_id", group).join(docs.select("row_id", "doc_id"), "row_id"), "members")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_id")
+    first = members.groupBy(group).agg(F.min(order).alias("first")).select(F.col("first.row_id").alias("row_id"))
+    return members.join(first, "row_id", "left_anti")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled documents are in; all of them if none is labelled."""
     model = language.fit_language_model(docs)
+    docs = docs.withColumn("row_id", F.monotonically_increasing_id())
     if not model.languages:
         return docs
     labelled = language.label_language(docs.select(F.struct("*").alias("row"), "text"), model)
@@ -43,18 +55,20 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, the document with the smallest ``doc_id``."""
-    return without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    copies = exact_dedup.exact_duplicates(docs, "row_id").where("group_size > 1")
+    return without(docs, all_but_first(docs, copies, "keep_id"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near duplicates, the document with the smallest ``doc_id``."""
-    return without(docs, near_duplicates.near_duplicates(docs).where("class_id != doc_id"))
+    similar = near_duplicates.near_duplicates(docs, "row_id").where("n_links > 0")
+    return without(docs, all_but_first(docs, similar, "class_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return without(docs, decontamination.find_benchmark_items(docs, benchmark))
+    return without(docs, decontamination.find_benchmark_items(docs, benchmark, "row_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
