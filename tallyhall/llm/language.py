@@ -24,6 +24,8 @@ from tallyhall.llm.sampling import labelled_sample
 UNDETERMINED = "und"
 #: At most about so many labelled documents of each language are used for fitting.
 TRAINING_DOCUMENTS = 300
+#: Of each, at most so many runs of 16 words, drawn from the whole text, so that long texts do not outweigh the others.
+TRAINING_RUNS = 12
 #: Words in one chain; longer texts are cut into several chains, all of which count.
 CHAIN_WORDS = 64
 FEATURES = 1 << 16
@@ -82,8 +84,9 @@ def forward_backward(scores: np.ndarray, real: np.ndarray, transitions: np.ndarr
     return marginals, pairs
 
 
-def fit(texts: list[str], labels: list[str], epochs: int = 25, seed: int = 1) -> LanguageModel:
-    """Learn weights and transitions from texts of known language.
+def fit(texts: list[str], labels: list[str], epochs: int = 25, seed: int = 1,
+        runs_each: int = TRAINING_RUNS) -> LanguageModel:
+    """Learn weights and transitions from texts of known language, from ``runs_each`` runs of 16 words of each text at most.
 
     Training chains join runs of words from texts of different languages, since texts that keep to one language hold no
     switches to learn from.
@@ -93,7 +96,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 25, seed: int = 1) ->
     runs = []
     for text, label in zip(texts, labels):
         words = WORD.findall(text or "")
-        for at in draw.permutation(range(0, len(words), 16))[:12]:
+        for at in draw.permutation(range(0, len(words), 16))[:runs_each]:
             runs.append((words[at:at + 16], languages.index(label)))
     if not runs:
         return LanguageModel(languages, np.zeros((FEATURES, len(languages))), np.zeros((len(languages),) * 2))
@@ -188,11 +191,14 @@ def label_probabilities(scores: np.ndarray, real: np.ndarray, transitions: np.nd
 
 
 def fit_language_model(df: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
-                       documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Fit on a bounded sample of the labelled rows: about ``documents`` whole texts of each language at most."""
+                       documents: int = TRAINING_DOCUMENTS, runs_each: int = TRAINING_RUNS) -> LanguageModel:
+    """Fit on a bounded sample of the labelled rows.
+
+    About ``documents`` texts of each language are used at most, and of each text ``runs_each`` runs of 16 words at most.
+    """
     rows = labelled_sample(df.select(key, text, label).where(F.col(text).isNotNull()), key, label, documents)
     sample = sorted(rows.select(label, text).collect())
-    return fit([r[1] for r in sample], [r[0] for r in sample])
+    return fit([r[1] for r in sample], [r[0] for r in sample], runs_each=runs_each)
 
 
 def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel, column: str, names: list[str],

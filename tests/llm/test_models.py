@@ -16,6 +16,17 @@ def test_language_of_unseen_documents(spark, data_root):
     assert right >= 0.95
 
 
+def test_runs_of_a_text_used_for_fitting():
+    """With enough runs every word of a long text is learned from."""
+    texts = [" ".join(a + b + c + end for a in "abcdefgh" for b in "ijklmnop" for c in "qrstuvwx") for end in ("en", "um")]
+    words = texts[0].split()
+    known = {}
+    for runs in (1, 32):
+        weights = language.fit(texts, ["x", "y"], runs_each=runs).weights
+        known[runs] = sum(bool(weights[language.word_features(w)[0]].any()) for w in words)
+    assert known[32] == len(words) and known[1] < 50
+
+
 def test_language_switches_inside_a_text(spark):
     model = language.fit(["der hund und die katze " * 20, "the dog and the cat " * 20], ["de", "en"])
     rows = [(1, "the dog the cat the dog der hund"), (2, None), (3, "12 ?!"), (4, "")]
