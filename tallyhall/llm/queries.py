@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm import (
-    decontamination, exact_dedup, language, near_duplicates, packing, page_text, passages, quality, shard_table)
+    decontamination, exact_dedup, language, near_duplicates, packing, page_text, passages, quality,
+    secret_scan, shard_table, whitening)
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
 
@@ -76,3 +77,26 @@ def unrepeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Every document's class of near duplicates and the number of documents similar to it."""
     return near_duplicates.near_duplicates(read(spark, root, "documents"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document, with digests of their places; each document counts as a repository of its source."""
+    found = secret_scan.find_secrets(read(spark, root, "documents"), repository="doc_id", owner="source")
+    of_kind = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]]
+    by_pattern = secret_scan.written(of_kind(*secret_scan.KINDS[:3]))
+    return found.select(
+        "doc_id", *counts, F.sha2(by_pattern, 256).alias("base_sha256"), secret_scan.written(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's coordinates on the four leading components, scaled to variance one."""
+    vectors = read(spark, root, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    shares = F.array(*(F.lit(float(share)) for share in model.explained)).cast("array<double>")
+    return whitening.whiten(vectors, model).select(
+        "vec_id", F.lit(model.n).cast("long").alias("n"), F.col("deviation").cast("long"),
+        F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get(shares, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
