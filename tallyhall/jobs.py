@@ -19,6 +19,7 @@ from tallyhall.operators import reconcile as rec
 from tallyhall.operators.conform import conform_schema
 from tallyhall.plans import daily, reports, warehouse
 from tallyhall.session import scratch_dir
+from tallyhall.sources.published import store_days
 from tallyhall.sources.tables import brand_days, day_batch_scan, read_lookups, read_table
 
 BRAND = "CRSP"
@@ -364,8 +365,8 @@ def _range_plan(spark: SparkSession, root: str) -> daily.RangePlan:
 
 def backfill_missing_days(spark: SparkSession, root: str) -> DataFrame:
     """Load the days that the legacy warehouse lacks into a copy of its table; the rows added, of all brands and days."""
-    path = scratch_dir(spark, "warehouse")
-    warehouse.write_days(read_table(spark, root, "legacy_sales"), path, "append")
+    path = f"{scratch_dir(spark, 'warehouse')}/legacy_sales"
+    store_days(spark, [(read_table(spark, root, "legacy_sales"), path)])
     added = warehouse.backfill_missing_days(spark, read_table(spark, root, "ticket_lines"), path, scratch_dir(spark, "left_out"))
     return added.select(
         "sales_item_skey", "brand", "loc_code", "date_skey", *dup.LINE_KEY, "detail_item_code", "qty", "net_sales_amt")
@@ -374,7 +375,7 @@ def backfill_missing_days(spark: SparkSession, root: str) -> DataFrame:
 def units_sold(spark: SparkSession, root: str) -> DataFrame:
     """The daily units-sold table of all brands and days, as stored for reporting."""
     tables = [read_table(spark, root, t) for t in ("ticket_lines", "locations", "sales_channels", "currency_rates")]
-    return warehouse.store_units_sold(spark, *tables, scratch_dir(spark, "units_sold"))
+    return warehouse.store_units_sold(spark, *tables, f"{scratch_dir(spark, 'reporting')}/units_sold")
 
 
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -402,10 +403,8 @@ def volume_trend(spark: SparkSession, root: str) -> DataFrame:
     kept = rec.without_days(lines, failed).select("brand", "date_skey", *dup.LINE_KEY).distinct()
     per_day = kept.groupBy("brand", "date_skey").agg(F.count(F.lit(1)).alias("final_rows"))
     days = _ok_days(spark, failed)
-    out = days.join(per_day, ["brand", "date_skey"], "left").select(
-        "date_skey", F.coalesce("final_rows", F.lit(0).cast("long")).alias("final_rows")
-    )
-    return out.orderBy("date_skey")
+    return reports.volume_trend(days.join(per_day, ["brand", "date_skey"], "left").select(
+        "date_skey", F.coalesce("final_rows", F.lit(0).cast("long")).alias("final_rows")))
 
 
 def item_coverage_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -419,12 +418,12 @@ def available_days(spark: SparkSession, root: str) -> DataFrame:
 def _days_with_diff_rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[tuple[str, int]]]:
     """The days that have item diff rows, and the failed days.
 
-    A day has diff rows exactly when it did not fail and holds a ticket line or a legacy row, so small aggregates
-    over the raw tables answer it without reconciling anything.
+    A day has diff rows exactly when it did not fail and holds a surviving line or a legacy row; a day with nothing but
+    later versions of other days' lines has none. So the days are found without reconciling anything.
     """
     lines = _lines(spark, root)
     failed = rec.failed_day_list(lines)
-    days = lines.select("brand", "date_skey").unionByName(_legacy(spark, root).select("brand", "date_skey"))
+    days = dup.surviving_days(lines).unionByName(_legacy(spark, root).select("brand", "date_skey"))
     return rec.without_days(days, failed).select("date_skey").distinct(), failed
 
 

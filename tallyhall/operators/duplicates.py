@@ -178,6 +178,12 @@ def surviving_lines(lines: DataFrame, columns: list[str] | None = None) -> DataF
     return ann.where(F.col(FIRST_SEQ) == 1).select(*cols, (F.col(GROUP_ROWS) > 1).alias("is_duplicate"))
 
 
+def surviving_days(lines: DataFrame) -> DataFrame:
+    """``brand`` and ``date_skey`` of the first version of every line key; one aggregate, combined before the shuffle."""
+    first = F.min_by(F.struct("brand", "date_skey"), F.struct(*[F.struct(F.col(c).isNull(), F.col(c)) for c in VERSION_ORDER]))
+    return lines.groupBy(*LINE_KEY).agg(first.alias("line")).select("line.*")
+
+
 def drop_repeats(lines: DataFrame) -> DataFrame:
     """Surviving lines with their landing id, key parts, load sequence, raw quantity text and sales amount."""
     return surviving_lines(lines, ["land_id", *LINE_KEY, "load_seq", "qty", "orig_sales_amt"])

@@ -66,10 +66,12 @@ from tallyhall.operators.reconcile import (
     legacy_item_totals,
     without_days,
 )
+from tallyhall.plans import reports
 from tallyhall.session import checkpoint_dir, materialize
 from tallyhall.sources.schemas import DAILY_SUMMARY, ITEM_DIFF, RUN_STATUS, STAGE_COUNT_COLUMNS
+from tallyhall.sources.published import stored_days
 from tallyhall.sources.tables import Lookups, brand_days, read_lookups, read_table
-from tallyhall.sources.tracking import APPEND, REPLACE, read_item_diff, read_summary, write_tracking_table
+from tallyhall.sources.tracking import APPEND, REPLACE, read_item_diff, read_summary, store_tracking_run
 
 
 @dataclass(frozen=True)
@@ -325,7 +327,7 @@ def plan_range(
 
 @dataclass(frozen=True)
 class TrackingPaths:
-    """Where the stored item diff, daily summary and run status tables live."""
+    """Where the stored item diff, daily summary and run status tables live: three tables in one folder."""
 
     item_diff: str
     daily_summary: str
@@ -361,8 +363,8 @@ def run_days(
     A per-day aggregate of the raw lines (rows and malformed rows) gives every requested day's run status; failed days
     are left out of the reconciliation and the summary. The aggregated per-item groups and the diff rows are
     written once as tables in the session's checkpoint folder, so the sinks and the returned summary read materialized
-    aggregates instead of re-running the fact plan. Diff rows are written before summary rows (a day is finished once
-    its summary row exists); the run status of every requested day, failed days included, is written last.
+    aggregates instead of re-running the fact plan. Diff rows, summary rows and the run status of every requested day, failed
+    days included, become visible in one step; a run that stops before it leaves the stored days as they were.
 
     ``run`` (lookups), ``legacy_totals`` (``brand``, ``date_skey``, ``detail_item_code``, ``legacy_qty``) and raw ``lines`` may
     be handed over, such as the results of warehouse queries; what is not given is read from ``root``.
@@ -386,9 +388,8 @@ def run_days(
     old = without_days(legacy_totals.where(day_filter), failed).select(*ITEM, "legacy_qty")
     diff = materialize(compare_totals(old, new), "item_diff")
     summary = summary_rows(spark, brand, spine, groups, diff, failed)
-    write_tracking_table(diff, out.item_diff, ITEM_DIFF, mode, brand, days)
-    write_tracking_table(summary, out.daily_summary, DAILY_SUMMARY, mode, brand, days)
-    write_tracking_table(status, out.run_status, RUN_STATUS, mode, brand, days)
+    store_tracking_run(spark, [(diff, out.item_diff, ITEM_DIFF), (summary, out.daily_summary, DAILY_SUMMARY),
+                               (status, out.run_status, RUN_STATUS)], mode, brand, days)
     return summary
 
 
@@ -418,8 +419,7 @@ def finished_days(spark: SparkSession, out: TrackingPaths, brand: str, first_day
 def resume_range(
     spark: SparkSession, root: str, brand: str, first_day: int, last_day: int, out: TrackingPaths
 ) -> DataFrame:
-    """Finish an interrupted backfill: redo every day of the range without a summary row, replacing any diff rows a
-    partial run left, and return the stored summary rows of the range. A second resume changes nothing."""
+    """Finish an interrupted backfill: redo every day of the range without a summary row, and return the stored summary rows of the range. A second resume changes nothing."""
     done = set(finished_days(spark, out, brand, first_day, last_day))
     todo = [d for d in days_in(first_day, last_day) if d not in done]
     if todo:
@@ -432,3 +432,23 @@ def replace_day_outputs(spark: SparkSession, root: str, brand: str, day: int, ou
     tables, other days are untouched, and a re-run without rows clears the day."""
     run_days(spark, root, brand, [day], out, REPLACE)
     return read_item_diff(spark, out.item_diff).where(brand_days(brand, day, day))
+
+
+def stored_day_report(spark: SparkSession, out: TrackingPaths) -> DataFrame:
+    """The validation result of every stored day, newest first, from the stored tables alone."""
+    runs = stored_days(spark, out.daily_summary).where("n_rows > 0")
+    return reports.stored_day_report(read_item_diff(spark, out.item_diff, with_version=True), runs)
+
+
+def stored_day(spark: SparkSession, out: TrackingPaths, brand: str, day: int | None = None) -> DataFrame:
+    """The item differences that a stored day's last run found, largest positive first; by default the newest day's.
+
+    The list of published runs names day and run, so only that day's files are read.
+    """
+    of_brand = F.col("brand") == F.lit(brand)
+    wanted = of_brand if day is None else of_brand & (F.col("date_skey") == day)
+    newest = stored_days(spark, out.item_diff).where(wanted & (F.col("n_rows") > 0)).agg(F.max("date_skey")).first()[0]
+    last = stored_days(spark, out.daily_summary).where(of_brand & (F.col("date_skey") == newest)).agg(F.max("version")).first()[0]
+    rows = read_item_diff(spark, out.item_diff, with_version=True).where(
+        of_brand & (F.col("date_skey") == newest) & (F.col("version") == last))
+    return reports.day_drilldown(rows.drop("version"), newest or 0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.plans.daily import TrackingPaths, run_days
 from tallyhall.sources.tables import brand_days, day_batch_scan
-from tallyhall.sources.tracking import REPLACE, read_run_status, read_summary
+from tallyhall.sources.tracking import REPLACE, of_last_run, read_run_status, read_summary
 
 RERUN_SCHEMA = ("brand string, date_skey int, late_rows long, final_rows_before long, final_rows_after long, "
                 "diff_items_before long, diff_items_after long")
@@ -18,14 +18,14 @@ def rerun_late_days(
 ) -> DataFrame:
     """Validate again the days of the range that hold more lines than when they were last run, and show what changed.
 
-    The stored run status says how many lines each day was run on. Lines are only ever added, so a day with another number
+    The stored run status says how many lines each day's last run had. Lines are only ever added, so a day with another number
     now has late ones. Its stored rows are replaced, those of other days stay as they are, and a second call finds nothing to
     do. One row per re-run day: ``late_rows``, and the surviving lines and mismatched items before and after, NULL where
     malformed quantities made that run fail.
     """
     asked = brand_days(brand, first_day, last_day)
     now = day_batch_scan(spark, root, brand, first_day, last_day).groupBy("date_skey").agg(F.count(F.lit(1)).alias("rows"))
-    seen = read_run_status(spark, out.run_status).where(asked).select("date_skey", "raw_rows")
+    seen = of_last_run(read_run_status(spark, out.run_status, with_version=True).where(asked)).select("date_skey", "raw_rows")
     late_rows = F.col("rows") - F.coalesce("raw_rows", F.lit(0))
     # One row per day of the range at most, here and in the summaries.
     late = {r.date_skey: r.late for r in now.join(seen, "date_skey", "left").select(
@@ -37,7 +37,7 @@ def rerun_late_days(
     def by_day(summary: DataFrame) -> dict[int, tuple[int, int]]:
         return {day: (final, diff) for day, final, diff in summary.where(F.col("date_skey").isin(list(late))).select(*metrics).collect()}
 
-    before = by_day(read_summary(spark, out.daily_summary).where(asked))
+    before = by_day(of_last_run(read_summary(spark, out.daily_summary, with_version=True).where(asked)))
     after = by_day(run_days(spark, root, brand, sorted(late), out, REPLACE))
     failed = (None, None)
     rows = [(brand, day, late[day], before.get(day, failed)[0], after.get(day, failed)[0],

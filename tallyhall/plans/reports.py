@@ -79,6 +79,28 @@ def day_item_counts(diff: DataFrame, day: int | None = None) -> DataFrame:
     )
 
 
+def stored_day_report(diff: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per day with stored diff rows: the result of its last run, and the mismatches that the run before found.
+
+    ``diff`` holds stored diff rows with the ``version`` of their run, ``runs`` the ``brand``, ``date_skey`` and ``version`` of
+    every run that stored a summary row. Rows of different runs are never counted together.
+    """
+    counts = diff.groupBy(*DAY, "version").agg(
+        F.count(F.lit(1)).alias("total_items"), F.count_if(is_mismatch(F.col("diff"))).alias("mismatched_items"))
+    of_day = Window.partitionBy(*DAY)
+    newest_first = of_day.orderBy(F.desc("version"))
+    zero = F.lit(0).cast("long")
+    per_run = runs.select(*DAY, "version").join(counts, [*DAY, "version"], "left").select(
+        *DAY, F.count(F.lit(1)).over(of_day).alias("runs"), F.max("total_items").over(of_day).alias("stored_items"),
+        F.coalesce("total_items", zero).alias("total_items"), F.coalesce("mismatched_items", zero).alias("mismatched_items"),
+        F.lead(F.coalesce("mismatched_items", zero)).over(newest_first).alias("earlier_mismatched_items"),
+        F.row_number().over(newest_first).alias("age"))
+    latest = F.max("date_skey").over(Window.partitionBy(F.lit(1)))
+    return per_run.where("age = 1 and stored_items > 0").select(
+        *DAY, (F.col("date_skey") == latest).alias("is_latest"), "runs", "total_items", "mismatched_items",
+        "earlier_mismatched_items", match_status(F.col("mismatched_items") > 0).alias("status")).orderBy(F.desc("date_skey"), "brand")
+
+
 def item_probe(lines: DataFrame, item_code: str) -> DataFrame:
     """Every surviving line of one item code (exact, case and spaces included) with its parsed quantity.
 

@@ -1,7 +1,7 @@
 """Tables that the sales lines feed: missing days of the legacy warehouse, and the daily units sold.
 
 Both choose each line's surviving version within its day, leave out brand-days with malformed quantities, and are stored as
-Parquet partitioned by ``brand`` and ``date_skey``.
+Parquet with :mod:`tallyhall.sources.published`, so a day is never seen half loaded.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from tallyhall.operators.duplicates import LINE_KEY, VERSION_ORDER
 from tallyhall.operators.enrich import apply_channel_mapping, attach_channel, base_amounts
 from tallyhall.operators.lookup import bounded_broadcast
 from tallyhall.operators.reconcile import DAY, failed_day_list, net_amount, on_days, without_days
-from tallyhall.session import balanced, materialize
+from tallyhall.session import materialize
+from tallyhall.sources.published import read_days, store_days
 from tallyhall.sources.schemas import LEGACY_SALES
 
 UNITS_SOLD = T.StructType([T.StructField(n, t) for n, t in (
@@ -32,15 +33,6 @@ def surviving_lines_by_day(lines: DataFrame, columns: list[str]) -> DataFrame:
     return lines.groupBy(*DAY, *LINE_KEY).agg(first).select(*DAY, *LINE_KEY, "line.*")
 
 
-def write_days(rows: DataFrame, path: str, mode: str) -> None:
-    """Add rows to a stored table, or with ``overwrite`` replace the days that ``rows`` holds; other days stay."""
-    balanced(rows, *DAY).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*DAY).parquet(path)
-
-
-def read_days(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
 def missing_days(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Brand-days with ticket lines but no warehouse row, and their number of lines with a malformed quantity."""
     per_day = lines.groupBy(*DAY).agg(F.count_if(is_bad_qty(F.col("qty"))).alias("bad_rows"))
@@ -71,7 +63,7 @@ def backfill_missing_days(spark: SparkSession, lines: DataFrame, path: str, left
     }
     # Written once first, so that the keys returned are the keys stored.
     new = materialize(survivors.select(*[derived.get(c, F.col(c)).alias(c) for c in LEGACY_SALES.names]), "backfill")
-    write_days(new, path, "append")
+    store_days(spark, [(new, path)])
     return new
 
 
@@ -104,10 +96,6 @@ def store_units_sold(
     Days that ``lines`` holds are replaced, days that now fail are emptied, and all others stay.
     """
     failed = failed_day_list(lines)
-    write_days(units_sold(lines, locations, sales_channels, currency_rates, failed), path, "overwrite")
-    stored = read_days(spark, path, UNITS_SOLD)
-    stale = on_days(stored, failed).select(*DAY).distinct().collect()
-    nothing = spark.createDataFrame([], T.StructType([f for f in UNITS_SOLD if f.name not in DAY]))
-    for brand, day in stale:
-        nothing.write.mode("overwrite").parquet(f"{path}/brand={brand}/date_skey={day}")
+    sold = materialize(units_sold(lines, locations, sales_channels, currency_rates, failed), "units-sold")
+    store_days(spark, [(sold, path)], replaced=failed)
     return read_days(spark, path, UNITS_SOLD)

@@ -15,3 +15,15 @@ def test_validate_then_resume_changes_nothing(spark, data_root, tmp_dir):
     assert cli.main(["resume", *args]) == 0
     again = sorted(tuple(r) for r in read_summary(spark, f"{tmp_dir}/tracking/daily_summary").collect())
     assert again == summary
+
+
+def test_stored_days_and_one_day(spark, data_root, tmp_dir, capfd):
+    out = ["--out", f"{tmp_dir}/tracking", "--brand", "CRSP"]
+    assert cli.main(["validate", "--root", f"{data_root}/sf0.001", *out, "--first", "20260311", "--last", "20260312"]) == 0
+    capfd.readouterr()
+    assert cli.main(["days", *out]) == 0
+    listed = capfd.readouterr().out
+    assert listed.index("20260312") < listed.index("20260311")
+    assert cli.main(["day", *out]) == 0
+    shown = capfd.readouterr().out
+    assert "20260312" in shown and "20260311" not in shown

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhall import jobs
 from tallyhall.operators.reconcile import legacy_item_totals
 from tallyhall.plans import daily, extracts, late, warehouse
+from tallyhall.sources.published import read_days, store_days
 from tallyhall.sources.tables import read_table
 from tallyhall.sources.tracking import read_item_diff, read_summary
 
@@ -27,11 +28,11 @@ def test_backfill_loads_missing_days_once(spark, root, tmp_dir):
     lines, stored = read_table(spark, root, "ticket_lines"), read_table(spark, root, "legacy_sales")
     table, left_out = f"{tmp_dir}/warehouse", f"{tmp_dir}/left-out"
     some_days = stored.where("date_skey not in (20260310, 20260315)")
-    warehouse.write_days(some_days, table, "append")
+    store_days(spark, [(some_days, table)])
     added = warehouse.backfill_missing_days(spark, lines, table, left_out)
     assert {r.date_skey for r in added.select("date_skey").distinct().collect()} >= {20260310, 20260329}
     assert [r.date_skey for r in spark.read.parquet(left_out).where("brand = 'CRSP'").collect()] == [20260315]
-    after = warehouse.read_days(spark, table, stored.schema)
+    after = read_days(spark, table, stored.schema)
     assert after.count() == after.select("sales_item_skey").distinct().count() == some_days.count() + added.count()
     assert after.exceptAll(added).exceptAll(some_days).isEmpty()
     assert warehouse.backfill_missing_days(spark, lines, table, left_out).isEmpty()
