@@ -8,12 +8,15 @@ never on arrival order or batch boundaries. Work per micro-batch grows with the
   partitioned by brand and day.
 * ``late lines``: lateness filter, then the same de-duplication and sink.
 * ``dedup``: a streaming aggregation per line key (``min_by`` of the version order, rows received) in update mode;
-  each micro-batch appends the keys it changed to a survivor log, and readers keep each key's latest row.
+  each micro-batch adds the keys it changed to a survivor log split by ticket, and readers keep each key's latest row.
 * ``item totals``: each batch turns changed survivors into signed contributions (the new version in, the replaced
-  version out) and adds them to the totals of the days they touch.
+  version out), which are added to the totals of the days they touch.
 * ``reconcile``: streamed totals against the static legacy table.
 * ``order state``: a streaming ``max_by`` per order (latest update, then status rank) into an order log.
 
+Logs are :class:`tallyhall.streaming.keyed_log.KeyedLog`: a batch reads only the buckets of its own keys, and buckets that
+have become long are merged.
+
 State stores grow with the number of keys ever seen (landing ids, line keys, orders), as exact de-duplication over an
 unbounded history requires; a RocksDB state store provider keeps that state on local disk of the executors.
 """
@@ -27,15 +30,12 @@ from pyspark.sql import types as T
 from tallyhall.functions.quantity import SIGNED_DECIMAL, is_bad_qty, trimmed
 from tallyhall.operators.duplicates import LINE_KEY
 from tallyhall.operators.enrich import status_rank
-from tallyhall.operators.lookup import bounded_broadcast
 from tallyhall.operators.monitoring import with_lateness
 from tallyhall.operators.quality import LINE_COLUMNS, read_landed_lines
 from tallyhall.operators.reconcile import ITEM, compare_totals, legacy_item_totals
-from tallyhall.session import balanced, materialize
+from tallyhall.session import materialize
 from tallyhall.sources.schemas import ONLINE_ORDERS, TICKET_LINES
-
-BATCH = "_batch"
-
+from tallyhall.streaming.keyed_log import KeyedLog, latest_per_key
 
 def _file_stream(
     spark: SparkSession, schema: T.StructType, folder: str, pattern: str | None, files_per_batch: int | None
@@ -88,26 +88,6 @@ def _read_optional(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
-
-
-def _write_batch(rows: DataFrame, path: str, schema: T.StructType, batch_id: int) -> None:
-    """Write a micro-batch's rows to its own folder of a log table. A replayed batch replaces what an interrupted
-    attempt left there."""
-    rows.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
-
-
-def _latest_per_key(log: DataFrame, key: list[str], schema: T.StructType) -> DataFrame:
-    """Each key's row from the latest batch that changed it."""
-    cols = [f.name for f in schema.fields]
-    payload = [c for c in cols if c not in key]
-    latest = F.max_by(F.struct(*[F.col(c) for c in payload]), F.col(BATCH)).alias("_row")
-    return log.groupBy(*key).agg(latest).select(
-        *[F.col(f"_row.{c}").alias(c) if c in payload else F.col(c) for c in cols]
-    )
-
-
 # Landing
 
 
@@ -201,6 +181,11 @@ def survivor_updates(stream: DataFrame) -> DataFrame:
     return agg.select(*[F.col(f"_best.{c}").alias(c) if c in _SURVIVOR_PAYLOAD else F.col(c) for c in _SURVIVOR_COLS])
 
 
+def survivor_log(path: str) -> KeyedLog:
+    """The log of surviving versions; a batch reads the buckets of its own tickets."""
+    return KeyedLog(path, SURVIVOR_SCHEMA, latest_per_key(LINE_KEY), F.col("ticket_id"))
+
+
 def _survivor_writer(updates: DataFrame, handler, checkpoint: str):
     return updates.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint)
 
@@ -208,25 +193,14 @@ def _survivor_writer(updates: DataFrame, handler, checkpoint: str):
 def stream_dedup_lines(spark: SparkSession, stream: DataFrame, log: str, checkpoint: str, available_now: bool = True):
     """Maintain the surviving version of every line key; a late version that ranks first replaces the one held.
 
-    Each batch writes the survivors it changed to its own folder of ``log``; :func:`read_survivors` gives the current table.
+    Each batch adds the survivors it changed to the keyed log at ``log``; :func:`read_survivors` gives the current table.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, log, SURVIVOR_SCHEMA, batch_id)
-
-    return _finish(_survivor_writer(survivor_updates(stream), handle, checkpoint), available_now)
-
-
-def current_survivors(spark: SparkSession, log: str) -> DataFrame:
-    df = _read_optional(spark, log, _with_batch(SURVIVOR_SCHEMA))
-    if df is None:
-        return spark.createDataFrame([], SURVIVOR_SCHEMA)
-    return _latest_per_key(df, LINE_KEY, SURVIVOR_SCHEMA)
+    return _finish(_survivor_writer(survivor_updates(stream), survivor_log(log).write, checkpoint), available_now)
 
 
 def read_survivors(spark: SparkSession, log: str) -> DataFrame:
     """Surviving lines with the columns of the batch drop-repeats stage."""
-    return current_survivors(spark, log).select(
+    return survivor_log(log).read(spark).select(
         "land_id", *LINE_KEY, "load_seq", "qty", "orig_sales_amt", (F.col("received") > 1).alias("is_duplicate")
     )
 
@@ -267,31 +241,31 @@ def _summed(df: DataFrame) -> DataFrame:
     )
 
 
-def _apply_totals(spark: SparkSession, changed: DataFrame, log: str, totals: str, batch_id: int) -> None:
-    """Write what a batch adds to and takes from the totals, to the batch's own folder.
+def totals_log(path: str) -> KeyedLog:
+    """The log of what batches add to and take from the totals; a day's changes share a bucket."""
+    return KeyedLog(path, TOTALS_SCHEMA, _summed, F.col("date_skey"))
+
+
+def _changes(changed: DataFrame, log: KeyedLog, batch_id: int) -> DataFrame:
+    """What a batch adds to and takes from the totals.
 
     The survivors that it replaces are those of earlier batches, so a replay finds the same ones."""
-    held_log = _read_optional(spark, log, _with_batch(SURVIVOR_SCHEMA))
-    parts = _contributions(changed, 1)
-    if held_log is not None:
-        keys = bounded_broadcast(changed.select(*LINE_KEY))
-        earlier = held_log.where(F.col(BATCH) < batch_id).join(keys, LINE_KEY, "left_semi")
-        parts = parts.unionByName(_contributions(_latest_per_key(earlier, LINE_KEY, SURVIVOR_SCHEMA), -1))
-    _write_batch(_summed(parts), totals, TOTALS_SCHEMA, batch_id)
+    replaced = log.read(changed.sparkSession, batch_id, changed.select(*LINE_KEY))
+    return _summed(_contributions(changed, 1).unionByName(_contributions(replaced, -1)))
 
 
 def stream_item_totals(
     spark: SparkSession, stream: DataFrame, log: str, totals: str, checkpoint: str, available_now: bool = True
 ):
     """Keep per-item totals of surviving lines per brand and day; a replaced survivor moves its quantity to its new
-    group. Totals are kept as one folder of changes for each batch; :func:`read_item_totals` adds them up.
+    group. Totals are kept as the changes of each batch; :func:`read_item_totals` adds them up.
     """
+    survivors, sums = survivor_log(log), totals_log(totals)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         changed = materialize(batch, "changed_survivors")
-        _apply_totals(s, changed, log, totals, batch_id)
-        _write_batch(changed, log, SURVIVOR_SCHEMA, batch_id)
+        sums.write(_changes(changed, survivors, batch_id), batch_id)
+        survivors.write(changed, batch_id)
 
     return _finish(_survivor_writer(survivor_updates(stream), handle, checkpoint), available_now)
 
@@ -308,10 +282,7 @@ def item_totals_of_survivors(survivors: DataFrame) -> DataFrame:
 def read_item_totals(spark: SparkSession, path: str) -> DataFrame:
     """Per brand, day and item code: quantity of surviving lines (malformed text as NULL, 0.0 when all NULL), lines
     and lines with malformed quantity."""
-    df = _read_optional(spark, path, _with_batch(TOTALS_SCHEMA))
-    if df is None:
-        df = spark.createDataFrame([], _with_batch(TOTALS_SCHEMA))
-    return _summed(df).where(F.col("lines") > 0).select(
+    return totals_log(path).read(spark).where(F.col("lines") > 0).select(
         *ITEM, F.col("qty_sum").cast("double").alias("new_qty"), "lines", "bad_rows"
     )
 
@@ -334,21 +305,18 @@ def order_state_updates(stream: DataFrame) -> DataFrame:
     return stream.groupBy("olo_order_id").agg(best.alias("_row")).select("_row.*")
 
 
+def order_log(path: str) -> KeyedLog:
+    return KeyedLog(path, ONLINE_ORDERS, latest_per_key(["olo_order_id"]), F.col("olo_order_id"))
+
+
 def stream_online_order_state(
     spark: SparkSession, stream: DataFrame, log: str, checkpoint: str, available_now: bool = True
 ):
     """Keep the current row of every order; an older event arriving after a newer one changes nothing."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, log, ONLINE_ORDERS, batch_id)
-
-    writer = (order_state_updates(stream).writeStream.outputMode("update").foreachBatch(handle)
+    writer = (order_state_updates(stream).writeStream.outputMode("update").foreachBatch(order_log(log).write)
               .option("checkpointLocation", checkpoint))
     return _finish(writer, available_now)
 
 
 def read_order_state(spark: SparkSession, log: str) -> DataFrame:
-    df = _read_optional(spark, log, _with_batch(ONLINE_ORDERS))
-    if df is None:
-        return spark.createDataFrame([], ONLINE_ORDERS)
-    return _latest_per_key(df, ["olo_order_id"], ONLINE_ORDERS)
+    return order_log(log).read(spark)
