@@ -41,10 +41,14 @@ def unescape(text: str) -> str:
 
 
 class Flattener:
-    """Visits the parts of one turn in order, building its text and the list of its attachments."""
+    """Visits the parts of one turn in order, building its text and the list of its attachments.
+
+    Text parts that follow one another are escaped as one text, as a control string may begin in one and end in the next.
+    """
 
     def __init__(self) -> None:
         self.pieces: list[str] = []
+        self.texts: list[str] = []
         self.length = 0
         self.attachments: list[dict] = []
 
@@ -52,7 +56,7 @@ class Flattener:
         getattr(self, f"visit_{part['type']}", self.visit_text)(part)
 
     def visit_text(self, part: dict) -> None:
-        self._write(part["text"] or "")
+        self.texts.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         """One token for each tile of 28 by 28 pixels, at least one."""
@@ -67,12 +71,17 @@ class Flattener:
         self._attach(part, (part["pages"] or 1) * 1024)
 
     def _attach(self, part: dict, tokens: int) -> None:
+        self.end_text()
         self.attachments.append({"kind": part["type"], "ref": part["ref"], "at": self.length, "tokens": max(1, tokens)})
-        self._write(f"<{part['type']}>", control=True)
+        self._write(f"<{part['type']}>")
+
+    def end_text(self) -> None:
+        self._write(escape("".join(self.texts)))
+        self.texts.clear()
 
-    def _write(self, text: str, control: bool = False) -> None:
-        self.pieces.append(text if control else escape(text))
-        self.length += len(self.pieces[-1])
+    def _write(self, text: str) -> None:
+        self.pieces.append(text)
+        self.length += len(text)
 
 
 def text_part(text: Column) -> Column:
@@ -95,6 +104,7 @@ def _format(batches: Iterable[pa.RecordBatch], learned: str) -> Iterator[tuple]:
         for part in content or []:
             if part is not None:
                 flat.visit(part)
+        flat.end_text()
         head = f"{OPEN}{escape(role or '')}{MIDDLE}"
         for attachment in flat.attachments:
             attachment["at"] += len(head)

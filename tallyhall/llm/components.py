@@ -25,8 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 links.select("b", "b")).distinct()
         before = state
         both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+        # Written before it is joined, so that Spark can split the links of a node that very many others are linked to.
+        least = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")), "component-least")
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        larger = materialize(larger, "component-larger")
+        least = materialize(larger.groupBy("a").agg(F.min("b").alias("least")), "component-least")
         smaller = larger.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = materialize(smaller.union(least).distinct(), "component-links")

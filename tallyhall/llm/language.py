@@ -34,6 +34,11 @@ REMEMBERED_WORDS = 300_000
 WORD = re.compile(r"[^\W\d_]+")
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words that hold a letter; signs such as fractions and raised numbers do not make one."""
+    return [word for word in WORD.findall(text or "") if word.isalpha() or any(map(str.isalpha, word))]
+
+
 class LanguageModel(NamedTuple):
     languages: list[str]
     weights: np.ndarray  # feature, language
@@ -95,7 +100,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 25, seed: int = 1,
     draw = np.random.default_rng(seed)
     runs = []
     for text, label in zip(texts, labels):
-        words = WORD.findall(text or "")
+        words = words_of(text)
         for at in draw.permutation(range(0, len(words), 16))[:runs_each]:
             runs.append((words[at:at + 16], languages.index(label)))
     if not runs:
@@ -207,7 +212,7 @@ def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel, column: st
     for whole in batches:
         for at in range(0, whole.num_rows, at_once):
             batch = whole.slice(at, at_once)
-            texts = [WORD.findall(t or "") for t in batch.column(column).to_pylist()]
+            texts = [words_of(t) for t in batch.column(column).to_pylist()]
             filled = [i for i, t in enumerate(texts) if t and model.languages]
             best = [UNDETERMINED] * len(texts)
             score = np.zeros(len(texts))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.llm.components import connected_components
+from tallyhall.llm.identity import key_of, row_identity
 from tallyhall.llm.rows import batches_of, rows
 from tallyhall.llm.words import Words, hash_runs, hash_words, single_spaced, split_words
 from tallyhall.session import materialize
@@ -123,7 +124,7 @@ def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple
             yield band, members, values, [(i, later(i)) for i in range(len(members)) if low == high or part[i] == low]
 
 
-_NEEDED = pa.schema([("key", pa.int64()), ("band", pa.int32()), ("bucket", pa.int64()), ("low", pa.int32()),
+_NEEDED = pa.schema([("key", pa.binary()), ("band", pa.int32()), ("bucket", pa.int64()), ("low", pa.int32()),
                      ("high", pa.int32()), ("part", pa.int32())])
 
 
@@ -141,7 +142,7 @@ def _prune(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 _SETS = pa.schema([("band", pa.int32()), ("bucket", pa.int64()), ("low", pa.int32()), ("high", pa.int32()),
-                   ("part", pa.int32()), ("key", pa.int64()), ("values", pa.binary()), ("copies", pa.int64()),
+                   ("part", pa.int32()), ("key", pa.binary()), ("values", pa.binary()), ("copies", pa.int64()),
                    ("shingles", pa.binary())])
 
 
@@ -154,7 +155,7 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield p["band"], p["bucket"], p["low"], p["high"], p["part"], key, values, copies, unique
 
 
-_LINKS = pa.schema([("key", pa.int64()), ("links", pa.int64()), ("nearest", pa.int64())])
+_LINKS = pa.schema([("key", pa.binary()), ("links", pa.int64()), ("nearest", pa.binary())])
 
 
 def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -203,14 +204,16 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", buck
     Returns for every row its key, ``class_id`` (the smallest key that it is linked to directly or through others, or its
     own) and ``n_links`` (the number of other rows similar to it, exact copies included). Words are runs of anything but
     ASCII white space, taken as they are; a text of fewer than five words has one run, and a text without words is similar to
-    nothing. Rows that repeat a key count as copies of each other; a row without a key has no class and no links. Other
-    columns are not looked at; an empty table gives no rows.
+    nothing. Keys may be of any type that sorts, and texts that share a key are documents of their own; should two classes begin
+    with one key, ``class_row`` tells them apart. Repeated rows count as copies of each other; a row without a key has no class
+    and no links. Other columns are not looked at; an empty table gives no rows.
 
     Exact copies are represented by the one with the smallest key and never compared.
     """
-    documents = df.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
+    kind, body = df.schema[key].dataType, F.col(text).cast("string")
+    documents = df.select(row_identity(F.col(key), kind, body).alias("key"), body.alias("text"))
     outline = materialize(documents.mapInArrow(
-        _outline, "key long, digest binary, size long, values binary, bands array<long>"), "near-outline")
+        _outline, "key binary, digest binary, size long, values binary, bands array<long>"), "near-outline")
     texts = outline.where("digest is not null and key is not null").groupBy("digest").agg(
         F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"),
         F.min_by(F.struct("size", "values", "bands"), "key").alias("s")).select("digest", "key", "copies", "s.*")
@@ -226,23 +229,24 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", buck
         "band", "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "key", "values")
     place = ["band", "bucket", "low", "high"]
     needed = compared.repartition(*place).sortWithinPartitions(*place, "key").mapInArrow(
-        lambda b: batches_of(_prune(b), _NEEDED), "key long, band int, bucket long, low int, high int, part int")
+        lambda b: batches_of(_prune(b), _NEEDED), "key binary, band int, bucket long, low int, high int, part int")
 
     wanted = needed.groupBy("key").agg(F.collect_list(F.struct(*place, "part")).alias("places")).join(
         texts.select("key", "copies"), "key")
     sets = documents.join(wanted, "key").select("key", "text", "copies", "places").mapInArrow(
         lambda b: batches_of(_sets(b), _SETS, 200),
-        "band int, bucket long, low int, high int, part int, key long, values binary, copies long, shingles binary")
+        "band int, bucket long, low int, high int, part int, key binary, values binary, copies long, shingles binary")
     verified = materialize(sets.repartition(*place).sortWithinPartitions(*place, "key").mapInArrow(
-        lambda b: batches_of(_verify(b), _LINKS), "key long, links long, nearest long"), "near-links")
+        lambda b: batches_of(_verify(b), _LINKS), "key binary, links long, nearest binary"), "near-links")
 
     links = verified.groupBy("key").agg(F.sum("links").alias("links"))
     classes = connected_components(verified.select(F.col("key").alias("a"), F.col("nearest").alias("b")))
     found = texts.select("digest", F.col("key").alias("first"), "copies").join(
         links.withColumnRenamed("key", "first"), "first", "left").join(
         classes.withColumnRenamed("node", "first"), "first", "left")
+    row = F.when(F.col("key").isNotNull(), F.coalesce("component", "first", "key"))
     return outline.join(found, "digest", "left").select(
-        F.col("key").alias(key),
-        F.when(F.col("key").isNotNull(), F.coalesce("component", "first", "key")).alias("class_id"),
+        key_of(F.col("key"), kind).alias(key), key_of(row, kind).alias("class_id"),
         F.when(F.col("key").isNull(), 0).otherwise(
-            F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))).cast("long").alias("n_links"))
+            F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))).cast("long").alias("n_links"),
+        row.alias("class_row"))

@@ -17,7 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhall.llm.identity import TEXT_BYTES, key_part, row_identity
 from tallyhall.llm.rows import batches_of, rows
 from tallyhall.llm.words import Words, hash_runs, hash_words, single_spaced, split_words
 from tallyhall.session import materialize
@@ -72,7 +75,7 @@ def _outline(batches: Iterable[pa.RecordBatch], window: int, minimiser: int, at_
                 names=["key", "n_words", "digest", "runs"])
 
 
-_PACKED = pa.schema([("bucket", pa.int64()), ("key", pa.int64()), ("start", pa.int32()), ("alone", pa.bool_()),
+_PACKED = pa.schema([("bucket", pa.int64()), ("key", pa.binary()), ("start", pa.int32()), ("alone", pa.bool_()),
                      ("packed", pa.binary())])
 
 
@@ -91,7 +94,7 @@ def _pack(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[tuple]:
                        data[words.starts[start]:words.ends[start + windows + window - 2]])
 
 
-_SPANS = pa.schema([("key", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+_SPANS = pa.schema([("key", pa.binary()), ("start", pa.int32()), ("end", pa.int32())])
 
 
 def _repeats(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[tuple]:
@@ -101,13 +104,14 @@ def _repeats(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[tuple]:
         rest = next(strings, None)
         if rest is None:
             continue
-        owner: dict[bytes, int] = {}
+        owner: dict[bytes, bytes] = {}
         for _, key, start, packed in [(0, key, start, packed), rest, *strings]:
+            own = key[:-TEXT_BYTES]
             begins = [0, *accumulate(len(word) + 1 for word in packed.split(b" "))]
             ends = [i - 1 for i in begins[1:]]
             since = None
             for i in range(len(ends) - window + 1):
-                if owner.setdefault(packed[begins[i]:ends[i + window - 1]], key) < key:
+                if owner.setdefault(packed[begins[i]:ends[i + window - 1]], own) < own:
                     since = i if since is None else since
                 elif since is not None:
                     yield key, start + since, start + i - 1 + window
@@ -120,13 +124,15 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, minimiser: int =
                    bucket_strings: int = BUCKET_STRINGS) -> DataFrame:
     """Spans of words (``key``, ``start``, ``end``) whose every word is in a window that an earlier document has too.
 
-    ``documents`` has the columns ``key`` and ``text``.
+    ``documents`` has the columns ``key``, as :func:`row_identity` gives it, and ``text``.
     """
     outline = materialize(documents.mapInArrow(
-        lambda b: _outline(b, window, minimiser), f"key long, n_words long, digest binary, runs {RUNS}"), "passage-outline")
-    texts = outline.groupBy("digest").agg(F.min("key").alias("first"), F.min_by("runs", "key").alias("runs"))
+        lambda b: _outline(b, window, minimiser), f"key binary, n_words long, digest binary, runs {RUNS}"), "passage-outline")
+    # Aggregates are written before they are joined, so that Spark can split a text or window that very many documents have.
+    texts = materialize(outline.groupBy("digest").agg(
+        F.min("key").alias("first"), F.min_by("runs", "key").alias("runs")), "passage-texts")
     copies = outline.join(texts.select("digest", "first"), "digest").where(
-        (F.col("key") > F.col("first")) & (F.col("n_words") >= window)).select(
+        (key_part(F.col("key")) > key_part(F.col("first"))) & (F.col("n_words") >= window)).select(
         "key", F.lit(0).alias("start"), F.col("n_words").cast("int").alias("end"))
 
     runs = texts.where("first is not null").select(F.col("first").alias("key"), F.explode("runs").alias("run")).select("key", "run.*")
@@ -134,22 +140,19 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, minimiser: int =
     shared = runs.join(frequency, "minimiser").groupBy("key").agg(F.collect_list(F.struct(
         "minimiser", "start", "windows", (F.col("count") > bucket_strings).alias("frequent"))).alias("runs"))
     packed = materialize(documents.join(shared, "key").select("key", "text", "runs").mapInArrow(
-        lambda b: batches_of(_pack(b, window), _PACKED), "bucket long, key long, start int, alone boolean, packed binary"),
+        lambda b: batches_of(_pack(b, window), _PACKED), "bucket long, key binary, start int, alone boolean, packed binary"),
         "passage-strings")
 
     strings = packed.where("not alone").select("bucket", "key", "start", "packed")
     compared = strings.repartition("bucket").sortWithinPartitions("bucket", "key", "start").mapInArrow(
-        lambda b: batches_of(_repeats(b, window), _SPANS), "key long, start int, end int")
+        lambda b: batches_of(_repeats(b, window), _SPANS), "key binary, start int, end int")
     alone = packed.where("alone").select("key", "start", "packed")
-    earliest = alone.groupBy("packed").agg(F.min("key").alias("first"))
-    single = alone.join(earliest, "packed").where("key > first").select(
+    earliest = materialize(alone.groupBy("packed").agg(F.min("key").alias("first")), "passage-windows")
+    single = alone.join(earliest, "packed").where(key_part(F.col("key")) > key_part(F.col("first"))).select(
         "key", "start", (F.col("start") + window).alias("end"))
     return copies.union(compared).union(single)
 
 
-_KEPT = pa.schema([("key", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
-
-
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for key, text, spans in rows(batches, 100):
         words = single_spaced(split_words(pa.array([text], pa.string())))
@@ -169,12 +172,17 @@ def remove_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "te
     A word goes if a window of ``WINDOW`` consecutive words around it also starts in a document with a smaller key. All
     windows are judged on the texts as given. Words are runs of anything but ASCII white space. Returns for every row its
     key, ``n_words``, ``n_removed`` and the kept words, joined by one space, as ``text``. A null text has no words; rows
-    without a key keep all words and do not count as earlier. Keys must identify texts: repeated rows are cut alike. Other
-    columns are not looked at; an empty table gives no rows.
+    without a key keep all words and do not count as earlier. Keys may be of any type that sorts. Texts that share a key are
+    judged one by one, neither as the earlier one; repeated rows are cut alike. Other columns are not looked at; an empty table
+    gives no rows.
     """
-    documents = df.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    spans = repeated_spans(documents.where("key is not null"), **options)
+    kind = df.schema[key].dataType
+    body = F.col(text).cast("string")
+    documents = df.select(row_identity(F.col(key), kind, body).alias("key"), F.col(key).alias("own_key"), body.alias("text"))
+    spans = repeated_spans(documents.select("key", "text").where("key is not null"), **options)
     per_document = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    cut = documents.join(per_document, "key", "left").select("key", "text", "spans").mapInArrow(
-        lambda b: batches_of(_cut(b), _KEPT, 500), "key long, n_words long, n_removed long, text string")
-    return cut.withColumnRenamed("key", key)
+    kept = T.StructType([T.StructField(key, kind), T.StructField("n_words", T.LongType()),
+                         T.StructField("n_removed", T.LongType()), T.StructField("text", T.StringType())])
+    arrow = to_arrow_schema(kept)
+    return documents.join(per_document, "key", "left").select("own_key", "text", "spans").mapInArrow(
+        lambda b: batches_of(_cut(b), arrow, 500), kept)

@@ -53,7 +53,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The shard of every document."""
+    """Every document with its shard."""
     return shard_table.place_on_shards(read(spark, root, "documents"), "doc_id", SHARDS)
 
 
@@ -76,7 +76,7 @@ def unrepeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Every document's class of near duplicates and the number of documents similar to it."""
-    return near_duplicates.near_duplicates(read(spark, root, "documents"))
+    return near_duplicates.near_duplicates(read(spark, root, "documents")).drop("class_row")
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

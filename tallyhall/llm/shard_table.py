@@ -51,10 +51,12 @@ def lookup_table(spark: SparkSession, shards: Sequence[str], size: int = TABLE_S
 
 
 def place_on_shards(df: DataFrame, key: str, shards: Sequence[str], size: int = TABLE_SIZE) -> DataFrame:
-    """Every row's ``key``, its ``slot`` and its ``shard``.
+    """``df`` with each row's ``slot`` and ``shard``, ready to be written by shard.
 
-    Rows are placed by their key alone: repeated rows go together, and a null key has a fixed place too. Other columns
-    are not looked at; an empty table gives no rows. No row is shuffled.
+    Rows are placed by their key alone: repeated rows go together, and a null key has a fixed place too. Columns of ``df`` with
+    these two names are replaced; an empty table gives no rows. No row is shuffled.
     """
-    placed = df.select(F.col(key), F.pmod(F.xxhash64(F.col(key)), F.lit(size)).cast("int").alias("slot"))
-    return placed.join(F.broadcast(lookup_table(df.sparkSession, shards, size)), "slot").select(key, "slot", "shard")
+    kept = [df[name] for name in df.columns if name not in ("slot", "shard")]
+    placed = df.select(*kept, F.pmod(F.xxhash64(df[key]), F.lit(size)).cast("int").alias("slot"))
+    table = F.broadcast(lookup_table(df.sparkSession, shards, size))
+    return placed.join(table, "slot").select(*placed.columns, "shard")

@@ -29,10 +29,10 @@ def test_runs_of_a_text_used_for_fitting():
 
 def test_language_switches_inside_a_text(spark):
     model = language.fit(["der hund und die katze " * 20, "the dog and the cat " * 20], ["de", "en"])
-    rows = [(1, "the dog the cat the dog der hund"), (2, None), (3, "12 ?!"), (4, "")]
+    rows = [(1, "the dog the cat the dog der hund"), (2, None), (3, "12 ?!"), (4, ""), (5, "½ ²")]
     found = {r.doc_id: r for r in language.label_language(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
     assert found[1].lang_pred == "en" and 0.5 < found[1].score < 0.95
-    assert all((found[i].lang_pred, found[i].score) == ("und", 0) for i in (2, 3, 4))
+    assert all((found[i].lang_pred, found[i].score) == ("und", 0) for i in (2, 3, 4, 5))
 
 
 def test_quality_of_unseen_documents(spark, data_root):

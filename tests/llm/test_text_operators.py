@@ -99,6 +99,18 @@ def test_repeated_passages(documents, texts, strings):
         assert found[i].text == " ".join(x for k, x in enumerate(w) if k not in gone)
 
 
+def test_texts_that_share_a_key(spark):
+    """One key with two texts neither mixes them nor crashes, and keys may be texts."""
+    draw = random.Random(12)
+    a, b = (" ".join(draw.choices([f"w{i}" for i in range(300)], k=120)) for _ in range(2))
+    rows = [("u1", a), ("u2", b), ("u2", "only three words"), ("u2", f"{a} end"), ("u10", b), (None, a)]
+    df = spark.createDataFrame(rows, "doc_id string, text string")
+    near = sorted(((r.doc_id, r.n_links, r.class_id) for r in near_duplicates.near_duplicates(df).collect()), key=str)
+    assert near == sorted([("u1", 1, "u1"), ("u2", 1, "u10"), ("u2", 0, "u2"), ("u2", 1, "u1"), ("u10", 1, "u10"), (None, 0, None)], key=str)
+    cut = sorted(((r.doc_id, r.n_words, r.n_removed) for r in passages.remove_repeated_passages(df).collect()), key=str)
+    assert cut == sorted([("u1", 120, 0), ("u2", 120, 120), ("u2", 3, 0), ("u2", 121, 120), ("u10", 120, 0), (None, 120, 0)], key=str)
+
+
 def test_components(spark):
     chain = [(i + 1, i) for i in range(1, 40)] + [(99, 98), (7, 7), (None, 3)]
     found = dict(components.connected_components(spark.createDataFrame(chain, "a long, b long")).collect())
@@ -149,7 +161,12 @@ def test_shards_are_even_and_stable(spark, documents):
     before, after = shard_table.fill_table(names, 5003), shard_table.fill_table(names[:-1], 5003)
     assert max(Counter(before).values()) - min(Counter(before).values()) <= 1
     assert sum(a != b for a, b in zip(before, after)) < 0.15 * 5003
-    assert shard_table.place_on_shards(documents, "doc_id", names, 5003).count() == documents.count()
+    clashing = documents.withColumnRenamed("score", "slot")
+    placed = shard_table.place_on_shards(clashing, "doc_id", names, 5003)
+    owner = shard_table.fill_table(names, 5003)
+    assert all(r.shard == names[owner[r.slot]] for r in placed.collect())
+    assert placed.select("doc_id", "text").exceptAll(documents.select("doc_id", "text")).isEmpty()
+    assert placed.count() == documents.count()
 
 
 def test_packing_keeps_every_token_once():
@@ -194,6 +211,23 @@ def test_every_text_survives_escaping():
         assert not re.search(r"</?s>|<m>|<image>|\[/?INST\]|<<SYS>>|<\|im_start\|>", written)
 
 
+def test_texts_cut_into_parts_read_back_whole():
+    """A control string may be spread over parts, with an attachment or an empty part between them."""
+    draw = random.Random(6)
+    bits = ["<", "[", "/", "s>", "m>", "\\", "INST]", "image>", "a"]  # made up
+    for _ in range(3000):
+        texts = ["".join(draw.choices(bits, k=draw.randrange(4))) for _ in range(draw.randrange(1, 6))]
+        kinds = [draw.choice(["text", "text", "image"]) for _ in texts]
+        flat = chat.Flattener()
+        for kind, text in zip(kinds, texts):
+            flat.visit({"type": kind, "text": text, "ref": "r", "width": 1, "height": 1})
+        flat.end_text()
+        written = "".join(flat.pieces)
+        assert chat.unescape(written) == "".join("<image>" if k == "image" else t for k, t in zip(kinds, texts))
+        places = [m.start() for m in re.finditer(r"</?s>|<m>|<image>|\[/?INST\]", written)]
+        assert places == [a["at"] for a in flat.attachments] and flat.length == len(written)
+
+
 @pytest.mark.parametrize("html, text", [
     ('<p title="a" b">One</p><p title=\'x>y\'>two</p>', "One two"),
     ('<p class="x>One</p> two', "One two"),
