@@ -34,3 +34,18 @@ def qty_value(qty: Column) -> Column:
     """The quantity as a double: NULL when NULL or malformed, never an error."""
     t = trimmed(qty)
     return F.when(t.rlike(SIGNED_DECIMAL), t.try_cast("double"))
+
+
+def exact_sum(value: Column) -> Column:
+    """The sum of doubles, the same in whatever order and parts they are added; NULL when all are NULL.
+
+    Whole numbers are added as such and others as the decimals they are written as; the total becomes a double at the end. Only
+    what is not finite, or needs more than 8 digits before a fraction or 18 in it, is added as it is.
+    """
+    whole = F.coalesce((value == F.rint(value)) & (F.abs(value) < 1e15), F.lit(False))
+    decimal = F.when(~whole, value.try_cast("decimal(26,18)"))
+    fits = F.coalesce(decimal.cast("double") == value, F.lit(False))
+    wholes, fractions = F.sum(F.when(whole, value.cast("long"))).cast("decimal(36,18)"), F.sum(F.when(fits, decimal))
+    exact = F.coalesce(wholes + fractions, wholes, fractions).cast("double")
+    rest = F.sum(F.when(~whole & ~fits, value))
+    return F.coalesce(exact + rest, exact, rest)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.quantity import is_bad_qty, qty_value
+from tallyhall.functions.quantity import exact_sum, is_bad_qty, qty_value
 from tallyhall.functions.status import diff_percent, is_mismatch, match_status
 from tallyhall.operators.duplicates import (
     LINE_KEY,
@@ -32,7 +32,7 @@ DAY = ["brand", "date_skey"]
 def legacy_item_totals(legacy: DataFrame, by: list[str] = ITEM) -> DataFrame:
     """Legacy quantity per group: ``legacy_qty`` (NULL when every quantity is NULL) and ``legacy_rows``."""
     return legacy.groupBy(*by).agg(
-        F.sum(F.col("qty").cast("double")).alias("legacy_qty"), F.count(F.lit(1)).alias("legacy_rows")
+        exact_sum(F.col("qty").cast("double")).alias("legacy_qty"), F.count(F.lit(1)).alias("legacy_rows")
     )
 
 
@@ -77,7 +77,7 @@ def new_item_totals(lines: DataFrame, by: list[str] = ITEM, skip_failed_days: bo
     if skip_failed_days:
         survivors = without_days(survivors, failed_day_list(lines))
     return survivors.groupBy(*by).agg(
-        F.coalesce(F.sum(qty_value(F.col("qty"))), F.lit(0.0)).alias("new_qty"), F.count(F.lit(1)).alias("new_rows")
+        F.coalesce(exact_sum(qty_value(F.col("qty"))), F.lit(0.0)).alias("new_qty"), F.count(F.lit(1)).alias("new_rows")
     )
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import date_spine
-from tallyhall.functions.quantity import is_bad_qty
+from tallyhall.functions.quantity import exact_sum, is_bad_qty
 from tallyhall.functions.status import diff_percent
 from tallyhall.operators.conform import SALES_FACT_SCHEMA, conformed_columns
 from tallyhall.operators.dimensions import CheckedItems, checked_item_tables, item_copies
@@ -179,7 +179,7 @@ def stage_groups(staged: DataFrame) -> DataFrame:
         _sum_if(survivor, F.col(GROUP_ROWS)).alias("regrouped_rows"),
         _sum_if(last, F.lit(1)).alias("line_keys"),
         _sum_if(survivor, F.lit(1)).alias("final_rows"),
-        F.coalesce(F.sum(F.when(survivor, F.col("qty_value"))), F.lit(0.0)).alias("new_qty"),
+        F.coalesce(exact_sum(F.when(survivor, F.col("qty_value"))), F.lit(0.0)).alias("new_qty"),
         _sum_if(survivor, F.lit(1)).alias("new_rows"),
         _sum_if(raw_level & is_bad_qty(F.col("qty")), c).alias("bad_rows"),
     )
@@ -224,12 +224,20 @@ def stage_counts_per_store(staged: DataFrame) -> DataFrame:
     return counts.select(*DAY, "loc_code", *[F.col(same_as.get(c, c)).alias(c) for c in STAGE_COUNT_COLUMNS])
 
 
+def line_details(lines: DataFrame) -> DataFrame:
+    """The raw columns that no stage reads, long remarks among them, once for every landing id."""
+    return lines.select(
+        "land_id", "ticket_no", "oprice", "points", "cashier_id", "member_no", "is_advance_order", "remark",
+    ).dropDuplicates(["land_id"])
+
+
 def build_sales_fact(lines: DataFrame, run: RunLookups) -> DataFrame:
-    """The conformed 134-column sales fact: one row per surviving line (times any hour-range matches)."""
-    staged = sales_line_stages(lines, run, columns=[
-        "ticket_no", "oprice", "points", "cashier_id", "member_no", "is_advance_order", "remark",
-    ])
-    final = staged.where(F.col(FIRST_SEQ) == 1)
+    """The conformed 134-column sales fact: one row per surviving line (times any hour-range matches).
+
+    Survivors are chosen on the columns that the stages read; the others are fetched afterwards by landing id.
+    """
+    survivors = sales_line_stages(lines, run).where(F.col(FIRST_SEQ) == 1)
+    final = survivors.join(line_details(lines), "land_id", "left")
     same = F.coalesce(F.col("main_item_code") == F.col("detail_item_code"), F.lit(False))
     zero = F.lit(0).cast("decimal(18,2)")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhall.functions.dates import day_of_key
-from tallyhall.functions.quantity import is_bad_qty, qty_value
+from tallyhall.functions.quantity import exact_sum, is_bad_qty, qty_value
 from tallyhall.operators.duplicates import LINE_KEY, VERSION_ORDER
 from tallyhall.operators.enrich import apply_channel_mapping, attach_channel, base_amounts
 from tallyhall.operators.lookup import bounded_broadcast
@@ -84,7 +84,7 @@ def units_sold(
         rates, ["currency_code", "day"], "left").withColumn("net", base_amounts(F.col("rate_to_base"))[2])
     return apply_channel_mapping(attach_channel(priced, sales_channels)).groupBy(
         *DAY, "loc_code", "sales_channel_code", "detail_item_code").agg(
-        F.coalesce(F.sum(qty_value(F.col("qty"))), F.lit(0.0)).alias("units_sold"),
+        F.coalesce(exact_sum(qty_value(F.col("qty"))), F.lit(0.0)).alias("units_sold"),
         F.sum("net").cast("decimal(38,2)").alias("net_sales_base"), F.count_if(F.col("net").isNull()).alias("unpriced_lines"))
 
 

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+import math
+import random
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import date_spine, strict_day_of_key
-from tallyhall.functions.quantity import is_bad_qty, qty_value
+from tallyhall.functions.quantity import exact_sum, is_bad_qty, qty_value
 
 
 def test_quantity_parsing(spark):
@@ -37,3 +41,19 @@ def test_scale_settings_size_partitions():
     conf = scale_settings(100 * 1024**4)
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert scale_settings(1)["spark.sql.shuffle.partitions"] == "8"
+
+
+def test_exact_sums_do_not_depend_on_order(spark):
+    """Fractions that no double holds exactly, huge and tiny numbers, in any order and partitioning."""
+    draw = random.Random(2)
+    values = [draw.choice([0.1, 0.2, 0.7, 1.0, -3.0, 2.5, 1234567.891, -0.001]) for _ in range(3000)]
+    found = set()
+    for parts in (1, 3, 8):
+        draw.shuffle(values)
+        df = spark.createDataFrame([(v,) for v in values], "v double").repartition(parts)
+        found.add(df.agg(exact_sum(F.col("v"))).first()[0])
+    assert found == {float(sum(Decimal(str(v)) for v in values))}
+    sums = {"huge": [1e300, 1.0], "tiny": [1e-30, 0.0], "none": [None], "some": [None, 0.5], "not": [float("nan"), 1.0]}
+    df = spark.createDataFrame([(k, v) for k, vs in sums.items() for v in vs], "k string, v double")
+    found = {r.k: r.s for r in df.groupBy("k").agg(exact_sum(F.col("v")).alias("s")).collect()}
+    assert math.isnan(found.pop("not")) and found == {"huge": 1e300, "tiny": 1e-30, "none": None, "some": 0.5}

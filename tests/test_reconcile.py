@@ -60,7 +60,9 @@ def test_summary_over_100_percent_and_empty_legacy_day(spark):
 
 
 def test_tolerance_and_nan(spark):
-    diff = rec.reconcile_items(lines(spark, [("a", "0.1"), ("a", "0.2")]), legacy(spark, [("a", 0.3)]))
+    new = lines(spark, [("a", "0.1"), ("a", "0.2")])
+    assert rec.mismatched_items(rec.reconcile_items(new, legacy(spark, [("a", 0.3)])), 0.0).count() == 0
+    diff = rec.reconcile_items(new, legacy(spark, [("a", 0.3000000001)]))
     assert rec.mismatched_items(diff, 0.0).count() == 1
     assert rec.mismatched_items(diff, 1e-9).count() == 0
     nan = spark.createDataFrame([("B", 20260101, "a", "both", None, float("nan"), float("nan"))],
