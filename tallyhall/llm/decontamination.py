@@ -9,12 +9,14 @@ all sampled places of a walk agree, the item and the words around are compared e
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -159,8 +161,9 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
-def _search(batches: Iterable[pa.RecordBatch], items: list[Item], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    (rare, classes), by_number = prepare(items), {item.number: item for item in items}
+def _search(batches: Iterable[pa.RecordBatch], ready: Broadcast, rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    (rare, classes), items = pickle.loads(ready.value)
+    by_number = {item.number: item for item in items}
     for whole in batches:
         for at in range(0, whole.num_rows, rows):
             batch = whole.slice(at, rows)
@@ -214,6 +217,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, key: str =
         hashes, first = word_hashes(pa.array([r.text for r in part], pa.string()))
         items = [Item(i, part[i].item, hashes[a:b], int(tolerance * (b - a)))
                  for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())) if b > a]
-        if items:
-            found = found.union(rows.mapInArrow(lambda b, items=items: _search(b, items), found.schema))
+        if items:  # prepared once for all tasks; at most ITEMS_PER_BLOCK items
+            ready = spark.sparkContext.broadcast(cloudpickle.dumps((prepare(items), items)))
+            found = found.union(rows.mapInArrow(lambda b, ready=ready: _search(b, ready), found.schema))
     return found.withColumnRenamed("key", key).withColumnRenamed("item_id", item)

@@ -14,9 +14,25 @@ from pyspark.sql import functions as F
 
 from tallyhall.session import materialize
 
+#: In other scripts a chunk may end between one of the first and one of the second letters or marks, which meet about once in a
+#: hundred characters.
+OTHER_SCRIPTS = {
+    "Greek": ("α", "ν"),
+    "Cyrillic": ("а", "н"),
+    "Hebrew": ("ו", "ת"),
+    "Arabic": ("ي", "ن"),
+    "Devanagari": ("क", "र"),
+    "Thai": ("น", "ร"),
+    "Chinese": ("的一是。", "不我这"),
+    "Japanese": ("のは", "そこ"),
+    "Korean": ("이다", "그는"),
+}
+_BEFORE, _AFTER = map("".join, zip(*OTHER_SCRIPTS.values()))
 #: A chunk has at least 512 characters and ends after a space that stands between one of the first and one of the second
-#: letters, at the text's end, or after 8191 characters. The letters make a cut likely about every 600 characters.
-CHUNK = r"(?s).{512,8191}?(?:(?<=[aeiourn] )(?=[a-dA-D])|\z)|.{1,8191}"
+#: letters, or as said for other scripts, at the text's end, or after 8191 characters. The letters make a cut likely about every
+#: 600 characters.
+CHUNK = (r"(?s).{512,8191}?(?:(?<=[aeiourn] )(?=[a-dA-D])|(?<=[\x{370}-\x{FFFF}&&[" + _BEFORE + r"]])(?=[" + _AFTER
+         + r"])|\z)|.{1,8191}")
 
 
 def normalised(text: Column) -> Column:

@@ -29,8 +29,15 @@ TRAINING_RUNS = 12
 #: Words in one chain; longer texts are cut into several chains, all of which count.
 CHAIN_WORDS = 64
 FEATURES = 1 << 16
+#: Codes remembered as seen or not, so many that few unseen ones are taken for seen.
+CODES = 1 << 22
 #: Scores of so many different words are remembered by a task before it starts afresh.
 REMEMBERED_WORDS = 300_000
+#: A text whose words fit less well is in no learned language. Of 23,800 documents in learned languages none fitted below 0.83;
+#: texts in other alphabets stay below 0.4, but close relatives of a learned language reach 0.8 and more and cannot be told.
+LEAST_FIT = 0.75
+#: Words added to each text as familiar ones when its fit is judged.
+TRUSTED_WORDS = 5
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -43,23 +50,31 @@ class LanguageModel(NamedTuple):
     languages: list[str]
     weights: np.ndarray  # feature, language
     transitions: np.ndarray  # from, to
+    seen: np.ndarray  # whether a code occurred in a text that was learned from
 
 
-def word_features(word: str) -> list[int]:
-    """Hashed features of a word: prefixes and suffixes of up to three letters, trigrams, and the word itself."""
+def word_codes(word: str) -> list[int]:
+    """Codes of a word's prefixes and suffixes of up to three letters, its trigrams, and the word itself."""
     w = f"<{word.lower()}>"
     names = [f"={w}"] + [f"^{w[1:n]}" for n in (2, 3, 4)] + [f"${w[-n:-1]}" for n in (2, 3, 4)]
     names += [w[i:i + 3] for i in range(len(w) - 2)]
-    return [crc32(name.encode("utf-8", "replace")) % FEATURES for name in names]
+    return [crc32(name.encode("utf-8", "replace")) for name in names]
 
 
-def word_scores(words: list[str], weights: np.ndarray) -> np.ndarray:
-    """A score for each word and language: the mean weight of its features, times the square root of their number."""
-    features = [word_features(w) for w in words]
-    sizes = np.array([len(f) for f in features])
-    heads = np.cumsum(sizes) - sizes
-    total = np.add.reduceat(weights[np.concatenate(features)], heads, axis=0)
-    return total / np.sqrt(sizes)[:, None]
+def word_features(word: str) -> list[int]:
+    """The word's codes as rows of the table of weights."""
+    return [code % FEATURES for code in word_codes(word)]
+
+
+def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
+    """A score for each word and language: the mean weight of its features, times the square root of their number. In a last
+    column, the share of the word's codes that were seen before."""
+    codes = [word_codes(w) for w in words]
+    sizes = np.array([len(c) for c in codes])
+    heads, flat = np.cumsum(sizes) - sizes, np.concatenate(codes)
+    total = np.add.reduceat(model.weights[flat % FEATURES], heads, axis=0)
+    seen = np.add.reduceat(model.seen[flat % len(model.seen)], heads, dtype=np.int64)
+    return np.column_stack([total / np.sqrt(sizes)[:, None], seen / sizes])
 
 
 def forward_backward(scores: np.ndarray, real: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +119,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 25, seed: int = 1,
         for at in draw.permutation(range(0, len(words), 16))[:runs_each]:
             runs.append((words[at:at + 16], languages.index(label)))
     if not runs:
-        return LanguageModel(languages, np.zeros((FEATURES, len(languages))), np.zeros((len(languages),) * 2))
+        return LanguageModel(languages, np.zeros((FEATURES, len(languages))), np.zeros((len(languages),) * 2), np.zeros(CODES, bool))
     order = draw.permutation(len(runs))
     chains = [[(w, y) for r in order[i:i + 3] for w, y in ((w, runs[r][1]) for w in runs[r][0])]
               for i in range(0, len(order), 3)]
@@ -140,7 +155,9 @@ def fit(texts: list[str], labels: list[str], epochs: int = 25, seed: int = 1,
         sum_t += turn ** 2
         weights += 0.5 * step / np.sqrt(sum_w)
         transitions += 0.2 * turn / np.sqrt(sum_t)
-    return LanguageModel(languages, weights.astype(np.float32), transitions)
+    codes = np.zeros(CODES, bool)
+    codes[[code % CODES for word in vocabulary for code in word_codes(word)]] = True
+    return LanguageModel(languages, weights.astype(np.float32), transitions, codes)
 
 
 class _Scorer:
@@ -149,7 +166,7 @@ class _Scorer:
     def __init__(self, model: LanguageModel) -> None:
         self.model = model
         self.known: dict[str, int] = {}
-        self.scores = np.zeros((0, len(model.languages)), dtype=np.float32)
+        self.scores = np.zeros((0, len(model.languages) + 1), dtype=np.float32)
 
     def lookup(self, words: list[str]) -> np.ndarray:
         new = [w for w in dict.fromkeys(words) if w not in self.known]
@@ -158,13 +175,17 @@ class _Scorer:
             new = list(dict.fromkeys(words))
         if new:
             self.known.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
-            self.scores = np.concatenate([self.scores, word_scores(new, self.model.weights).astype(np.float32)])
+            self.scores = np.concatenate([self.scores, word_scores(new, self.model).astype(np.float32)])
         return self.scores[np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))]
 
+    def fit(self, words: set[str]) -> float:
+        """How familiar words are, from 0 to 1. A few are always taken as familiar, so that short texts get no low value."""
+        return float((self.lookup(list(words))[:, -1].sum() + TRUSTED_WORDS) / (len(words) + TRUSTED_WORDS))
+
     def shares(self, texts: list[list[str]]) -> np.ndarray:
         """For each text, given as its words, the expected share of its words in each language."""
         sizes = np.array([len(t) for t in texts])
-        scores = self.lookup([w for t in texts for w in t])
+        scores = self.lookup([w for t in texts for w in t])[:, :-1]
         chains = -(-sizes // CHAIN_WORDS)
         first = np.repeat(np.cumsum(chains) - chains, sizes)
         place = np.arange(len(scores)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -206,14 +227,15 @@ def fit_language_model(df: DataFrame, key: str = "doc_id", text: str = "text", l
     return fit([r[1] for r in sample], [r[0] for r in sample], runs_each=runs_each)
 
 
-def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel, column: str, names: list[str],
+def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel, column: str, names: list[str], least_fit: float,
              at_once: int = 500) -> Iterator[pa.RecordBatch]:
     scorer = _Scorer(model)
     for whole in batches:
         for at in range(0, whole.num_rows, at_once):
             batch = whole.slice(at, at_once)
             texts = [words_of(t) for t in batch.column(column).to_pylist()]
-            filled = [i for i, t in enumerate(texts) if t and model.languages]
+            filled = [i for i, t in enumerate(texts) if t and model.languages and (
+                not least_fit or scorer.fit(set(t)) >= least_fit)]
             best = [UNDETERMINED] * len(texts)
             score = np.zeros(len(texts))
             if filled:
@@ -225,13 +247,14 @@ def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel, column: st
             yield pa.RecordBatch.from_arrays([*kept, pa.array(best), pa.array(score)], names=names)
 
 
-def label_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def label_language(df: DataFrame, model: LanguageModel, text: str = "text", least_fit: float = 0) -> DataFrame:
     """``df`` with ``lang_pred``, each text's language, and ``score``, the expected share of its words in that language.
 
-    The language is ``und`` with score 0 if the text is null or has no letter, or if the model has learned no language.
+    The language is ``und`` with score 0 if the text is null or has no letter, if the model has learned no language, or if the
+    text's words fit those learned from less than ``least_fit``.
     Every word of a text counts, however long it is. Columns of ``df`` with these two names are replaced; other columns are
     passed on as they are. Repeated rows get equal labels; an empty table gives no rows.
     """
     rows = df.drop("lang_pred", "score")
     schema = T.StructType([*rows.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return rows.mapInArrow(lambda batches: _predict(batches, model, text, schema.names), schema)
+    return rows.mapInArrow(lambda batches: _predict(batches, model, text, schema.names, least_fit), schema)

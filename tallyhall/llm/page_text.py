@@ -1,9 +1,12 @@
 """The main text of web pages, by deducing the template that pages of one host share.
 
 Elements and texts of a host's pages are grouped by how often each occurs on each page. Those of a group that occurs on
-most pages of one layout, in the same order, belong to the template; what changes from page to page fills its slots. The main text is what
-the article's slots hold, or all slots on pages without an article, less the parts set aside for menus, adverts and the like.
-Those are told by their tags and names, which never set aside an element around the page's article.
+most pages of one layout, in the same order, belong to the template; what changes from page to page fills its slots. Groups
+nest as their elements do. From the whole page inwards, the slot that holds most of the changing text is followed as long as one
+does; the last of them is the main text's. Tags and names such as ``article`` or ``sidebar`` only tip the balance there.
+
+Pages too few to share a template are read by tags and names alone: what their article holds, or all text if there is none, less
+the parts set aside for menus, adverts and the like. These never set aside an element around the page's article.
 """
 
 from __future__ import annotations
@@ -54,13 +57,34 @@ FILLING = set("site page main top bottom left right primary secondary global lis
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 
+#: How much more the text of an article, and how much less that of a set-aside element, counts in the choice of a slot.
+HINT = 4
+
+
+class Element:
+    """An element of a page that holds blocks. ``role`` is equal for elements in the same place of different pages."""
+
+    __slots__ = ("parent", "tag", "hint", "role", "children", "size")
+
+    def __init__(self, parent: Element | None, tag: str, hint: float = 1) -> None:
+        self.parent, self.tag, self.hint, self.size = parent, tag, hint, 0
+        self.children: dict[str, list[Element]] = {}
+        self.role = 0
+        if parent is not None:
+            alike = parent.children.setdefault(tag, [])
+            self.role = hash((parent.role, tag, len(alike)))
+            alike.append(self)
+
+
 class Piece(NamedTuple):
-    """A block of text: a hash of the elements around it, whether it is in an article and set aside, and its text."""
+    """A block of text: a hash of the elements around it, whether it is in an article and set aside, its text, and the
+    innermost element."""
 
     path: int
     main: bool
     aside: bool
     text: str
+    element: Element
 
 
 def set_aside(tag: str, attributes: str, main: bool) -> bool:
@@ -103,7 +127,8 @@ def free_article(found: list[Piece], outer: list[int], articles: list[int]) -> l
 def pieces(html: str) -> list[Piece]:
     """The page's blocks of text in order, each with white space as single spaces and character references decoded."""
     found: list[Piece] = []
-    stack: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]  # tag, in an article, set-aside element, path
+    # Tag, in an article, set-aside element, path, element.
+    stack: list[tuple[str, bool, int, int, Element]] = [("", False, 0, 0, Element(None, ""))]
     outer, articles = [0], []
     opened: Counter[str] = Counter()
     held: list[str] = []
@@ -112,8 +137,8 @@ def pieces(html: str) -> list[Piece]:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            _, main, aside, path = stack[-1]
-            found.append(Piece(path, main, aside, text))
+            _, main, aside, path, element = stack[-1]
+            found.append(Piece(path, main, aside, text, element))
 
     def close() -> str:
         tag = stack.pop()[0]
@@ -141,19 +166,25 @@ def pieces(html: str) -> list[Piece]:
         elif tag != "hr":
             while tag in FLOW and stack[-1][0] == "p":
                 close()
-            _, main, aside, path = stack[-1]
+            _, main, aside, path, element = stack[-1]
+            hint = HINT if tag in MAIN and not main else 1
             if tag in MAIN and not main:
                 articles.append(aside)
             if set_aside(tag, attributes, main):
                 outer.append(aside)
-                aside = len(outer) - 1
-            stack.append((tag, main or tag in MAIN, aside, hash((path, tag))))
+                aside, hint = len(outer) - 1, 1 / HINT
+            stack.append((tag, main or tag in MAIN, aside, hash((path, tag)), Element(element, tag, hint)))
             opened[tag] += 1
     held.append(html[at:])
     flush()
     return free_article(found, outer, articles)
 
 
+def different(pages: list[list[Piece]]) -> list[list[Piece]]:
+    """The pages without copies, which say nothing about what changes."""
+    return list({tuple(p[:4] for p in page): page for page in pages}.values())
+
+
 def template_texts(pages: list[list[Piece]]) -> set[tuple[int, str]]:
     """The texts that belong to the template, each with the elements around it.
 
@@ -162,7 +193,7 @@ def template_texts(pages: list[list[Piece]]) -> set[tuple[int, str]]:
     on all of these; the texts of valid classes are the template's. Texts inside an article count only if there are
     ``TEMPLATE_HEADLINES`` different headlines.
     """
-    distinct = list({tuple(p): None for p in pages})  # copies of a page say nothing about what changes
+    distinct = different(pages)
     support = max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(distinct))
     if len(distinct) < support:
         return set()
@@ -187,8 +218,66 @@ def template_texts(pages: list[list[Piece]]) -> set[tuple[int, str]]:
     return found
 
 
+def measure(page: list[Piece], template: set[tuple[int, str]]) -> Element:
+    """The page's outermost element, after noting in each element how much changing text it holds."""
+    root = page[0].element
+    while root.parent is not None:
+        root = root.parent
+    within, at = [root], 0
+    while at < len(within):
+        within[at].size = 0
+        within += [child for alike in within[at].children.values() for child in alike]
+        at += 1
+    for p in page:
+        p.element.size += 0 if (p.path, p.text) in template else len(p.text)
+    for element in reversed(within[1:]):
+        element.parent.size += element.size
+    return root
+
+
+def main_slot(pages: list[list[Piece]], template: set[tuple[int, str]]) -> int | None:
+    """The role of the element that holds the main text on pages of one layout; None if no slot stands out.
+
+    Elements of one tag inside a slot have places of their own in the template if most pages have the same number of them.
+    Otherwise they repeat as the text goes on, like paragraphs, and belong to one slot. Elements that hold one block of text
+    each are never followed.
+    """
+    inside = [measure(page, template) for page in different(pages)]
+    least, found = max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(inside)), None
+    while len(inside) >= least:
+        places: list[list[Element]] = []
+        for tag in {tag for element in inside for tag in element.children} - FLOW:
+            n, pages_with = Counter(len(e.children.get(tag, ())) for e in inside).most_common(1)[0]
+            if n and pages_with >= least:
+                places += map(list, zip(*(e.children[tag] for e in inside if len(e.children.get(tag, ())) == n)))
+        weights = [sum(e.size * e.hint for e in place) for place in places]
+        loose = sum(e.size - sum(c.size for tag, alike in e.children.items() if tag not in FLOW for c in alike) for e in inside)
+        if not places or 2 * max(weights) <= sum(weights) + loose:
+            break
+        inside = places[weights.index(max(weights))]
+        found = inside[0].role
+    return found if found is not None and inside[0].tag not in ("html", "body") else None
+
+
+def text_in_slot(page: list[Piece], slot: int, template: set[tuple[int, str]]) -> str | None:
+    """The changing text of a slot; None if the page lacks it. Names never set aside all of it."""
+    known: dict[Element | None, bool] = {None: False}
+
+    def within(element: Element) -> bool:
+        passed = []
+        while element not in known and element.role != slot:
+            passed.append(element)
+            element = element.parent
+        known.update(dict.fromkeys(passed, known.get(element, True)))
+        return known.get(element, True)
+
+    held = [p for p in page if within(p.element)]
+    kept = [p for p in held if not p.aside] or held
+    return " ".join(p.text for p in kept if (p.path, p.text) not in template) if held else None
+
+
 def main_text(page: list[Piece], template: set[tuple[int, str]]) -> str:
-    """What the template's slots hold that are not set aside: those of the article, or all on a page without one."""
+    """By tags and names: the changing text that is not set aside, of the article, or of all the page if it has none."""
     article = any(p.main and not p.aside for p in page)
     return " ".join(p.text for p in page if p.main == article and not p.aside and (p.path, p.text) not in template)
 
@@ -205,7 +294,14 @@ def main_texts(pages: list[list[Piece]]) -> list[str]:
             layouts[page[0].path, page[-1].path].append(page)
     common = template_texts([p for p in pages if p])
     templates = {layout: common | template_texts(alike) if len(layouts) > 1 else common for layout, alike in layouts.items()}
-    return [main_text(p, templates[p[0].path, p[-1].path]) if p else "" for p in pages]
+    slots = {layout: main_slot(alike, templates[layout]) for layout, alike in layouts.items()}
+
+    def text_of(page: list[Piece]) -> str:
+        layout = page[0].path, page[-1].path
+        text = None if slots[layout] is None else text_in_slot(page, slots[layout], templates[layout])
+        return main_text(page, templates[layout]) if text is None else text
+
+    return [text_of(page) if page else "" for page in pages]
 
 
 _TEXTS = pa.schema([("key", pa.int64()), ("text", pa.string())])

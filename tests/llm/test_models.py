@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from itertools import pairwise, product
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tallyhall.llm import language, packing, quality, queries
@@ -35,6 +37,37 @@ def test_language_switches_inside_a_text(spark):
     assert all((found[i].lang_pred, found[i].score) == ("und", 0) for i in (2, 3, 4, 5))
 
 
+def test_texts_in_languages_never_learned(spark):
+    model = language.fit(["der hund und die katze " * 20, "the dog and the cat " * 20], ["de", "en"])
+    texts = ["the dog", "der hund " * 50, "собака и кошка спят дома " * 3, "犬 と 猫 が 家 で 寝て いる こと を 知って いる"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.lang_pred for r in language.label_language(df, model, least_fit=language.LEAST_FIT).collect()}
+    assert found == {0: "en", 1: "de", 2: "und", 3: "und"}
+    assert language.label_language(df, model).where("lang_pred = 'und'").isEmpty()
+
+
+def test_forward_backward_equals_listing_all_labellings():
+    draw = np.random.default_rng(7)
+    scores, transitions = draw.normal(size=(3, 5, 3)), draw.normal(size=(3, 3))
+    real = np.arange(5) < np.array([[5], [3], [1]])
+    marginals, pairs = language.forward_backward(scores, real, transitions)
+    quick = language.label_probabilities(scores.astype(np.float32), real, transitions)
+    wanted, expected = np.zeros_like(scores), np.zeros((3, 3))
+    for chain in range(3):
+        n = int(real[chain].sum())
+        labellings = list(product(range(3), repeat=n))
+        weights = np.exp([sum(scores[chain, i, y] for i, y in enumerate(ys)) + sum(transitions[a, b] for a, b in pairwise(ys))
+                          for ys in labellings])
+        for ys, p in zip(labellings, weights / weights.sum()):
+            for i, y in enumerate(ys):
+                wanted[chain, i, y] += p
+            for a, b in pairwise(ys):
+                expected[a, b] += p
+    np.testing.assert_allclose(marginals[real], wanted[real], atol=1e-9)
+    np.testing.assert_allclose(quick[real], wanted[real], atol=1e-5)
+    np.testing.assert_allclose(pairs, expected, atol=1e-9)
+
+
 def test_quality_of_unseen_documents(spark, data_root):
     root = f"{data_root}/sf0.01"
     found = queries.document_quality(spark, root).where("held_out").join(queries.read(spark, root, "labels"), "doc_id")

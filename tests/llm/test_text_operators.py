@@ -64,6 +64,16 @@ def test_chunks_join_to_the_text(documents):
     assert all("".join(r.c) == r.text for r in parts)
 
 
+@pytest.mark.parametrize("alphabet", ["aeioubcdfghlmnrst  ", "абвгдеиклмнопрст  ", "的一是不了人我在有他这中大来上国个到说们为子和你地出道也时年得就那要下以生会自着去之过家学对可", "ابتدرسعفقكلمنهوي  "])
+def test_cuts_follow_the_content(spark, alphabet):
+    """After an insertion at the front, a text in any script soon has the same chunks again."""
+    draw = random.Random(1)
+    text = "".join(draw.choices(alphabet, k=30_000))
+    df = spark.createDataFrame([(text,), ("x" * 37 + text,)], "text string")
+    (a,), (b,) = df.select(exact_dedup.chunks(df["text"])).collect()
+    assert len(a) > 20 and len(set(a) & set(b)) > 0.7 * len(a) and "".join(b) == "x" * 37 + text
+
+
 @pytest.mark.parametrize("bucket", [1000, 2])
 def test_near_duplicates(documents, texts, bucket):
     sets = {}
@@ -295,3 +305,18 @@ def test_fixed_text_inside_articles(spark, headlines, kept):
     rows = [(i, "https://c.org/x", page.format(i % headlines, i)) for i in range(12)]
     found = dict(page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())
     assert found == {i: f"Headline {i % headlines} Body {i}" + " Read on in our app" * kept for i in range(12)}
+
+
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_the_template_finds_the_main_text_without_tags_or_names(around):
+    """Menus, adverts and footers differ from page to page too; only their place in the template tells them apart."""
+    draw = random.Random(3)
+    some = lambda n: " ".join(draw.choices(["ah", "bee", "sea", "dee", "ease"], k=n))
+    pages, texts = [], []
+    for i in range(12):
+        blocks = [some(draw.randrange(5, 60)) for _ in range(draw.randrange(1, 6))]
+        menu = "".join(f"<li><a>{some(1)}{i}</a></li>" for _ in range(draw.randrange(3, 7)))
+        body = f"<h1>Title {i}</h1>" + "".join(f"<p>{b}</p>" for b in blocks)
+        pages.append(f"<body><div><ul>{menu}</ul></div><div>{some(9)}</div><{around}>{body}</{around}><div>{some(8)} {i}</div></body>")
+        texts.append(" ".join([f"Title {i}", *blocks]))
+    assert page_text.main_texts([page_text.pieces(page) for page in pages]) == texts
