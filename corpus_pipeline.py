@@ -3,7 +3,7 @@
 Five stages follow one another. Each works on the documents that the stage before it kept, as written to the session's
 checkpoint folder:
 
-1. ``language`` drops documents in no language, such as texts without a letter;
+1. ``language`` drops documents in none of the languages that the labelled ones are in, and texts without a letter;
 2. ``exact_copies`` keeps one document of each text;
 3. ``near_copies`` keeps one document of each class of near duplicates;
 4. ``benchmark_leaks`` drops documents that hold an item of the benchmark;
@@ -49,7 +49,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     docs = docs.withColumn("row_id", F.monotonically_increasing_id())
     if not model.languages:
         return docs
-    labelled = language.label_language(docs.select(F.struct("*").alias("row"), "text"), model)
+    labelled = language.label_language(docs.select(F.struct("*").alias("row"), "text"), model, least_fit=language.LEAST_FIT)
     return labelled.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 
 
