@@ -7,8 +7,8 @@ Scale design. Exact copies are first collapsed into one weighted row (``copies``
 map-side stage merges copies before anything is shuffled, so a batch re-delivered many times never lands in one task.
 A single window over the line key then yields, for every weighted row, the size of its group, the sequence number of
 its first copy and the group totals the ratios need: the whole duplicate path (stages split, ratios, sequence, flag,
-merge, drop) is one shuffle on the collapsed rows instead of a fork and a union. Per-row outputs expand the weights at
-the end without a shuffle.
+merge, drop) is one shuffle on the collapsed rows instead of a fork and a union. A line key with very many different
+versions is cut into ranges, which tasks share. Per-row outputs expand the weights at the end without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.operators.version_ranges import Ranges, find_ranges, running_sums
+
 LINE_KEY = ["ticket_id", "ticket_seq", "ticket_sub_seq"]
 # Earliest-loaded version first; the landing id makes the order total.
 VERSION_ORDER = ["load_seq", "land_id"]
@@ -65,27 +67,31 @@ def annotate_duplicates(
     key: list[str] = LINE_KEY,
     order: list[str] = VERSION_ORDER,
     tie_break: list[str] | None = None,
+    ranges: Ranges | None = None,
 ) -> DataFrame:
     """Add group statistics over the line key to weighted rows.
 
     ``group_rows``: rows (copies included) sharing the key. ``first_seq``: the sequence number, in ``order``, of the
     row's first copy, so the surviving version is the row with ``first_seq == 1``. Two private totals feed
-    :func:`with_ratios`.
+    :func:`with_ratios`. ``ranges``, found for the same key and order, spreads crowded keys over tasks.
     """
-    w = Window.partitionBy(*key)
-    ordered = w.orderBy(*[F.col(c).asc_nulls_last() for c in order + (tie_break or [])])
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     c = F.col(COPIES)
-    cols = {
-        GROUP_ROWS: F.sum(c).over(w),
-        FIRST_SEQ: (F.coalesce(F.sum(c).over(before), F.lit(0)) + 1).cast("int"),
-    }
+    totals = {GROUP_ROWS: c}
     present = set(weighted.columns)
     if "orig_sales_amt" in present:
-        cols[_AMT_TOTAL] = F.sum(F.col("orig_sales_amt") * c).over(w)
+        totals[_AMT_TOTAL] = F.col("orig_sales_amt") * c
     if "disc_amt" in present:
-        cols[_DISC_TOTAL] = F.sum(F.col("disc_amt") * c).over(w)
-    return weighted.withColumns(cols)
+        totals[_DISC_TOTAL] = F.col("disc_amt") * c
+    if ranges is not None:
+        summed = running_sums(weighted, ranges, totals, {FIRST_SEQ: c}, tie_break)
+        return summed.withColumn(FIRST_SEQ, (F.col(FIRST_SEQ) + 1).cast("int"))
+    w = Window.partitionBy(*key)
+    ordered = w.orderBy(*[F.col(c).asc_nulls_last() for c in order + (tie_break or [])])
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    return weighted.withColumns({
+        **{name: F.sum(value).over(w) for name, value in totals.items()},
+        FIRST_SEQ: (F.coalesce(F.sum(c).over(before), F.lit(0)) + 1).cast("int"),
+    })
 
 
 def _share(part: Column, total: Column) -> Column:
@@ -118,7 +124,7 @@ def finish_branches(annotated: DataFrame) -> DataFrame:
 
 def weighted_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Collapse copies of the given columns and annotate the line-key groups."""
-    return annotate_duplicates(collapse_copies(lines.select(*columns)))
+    return annotate_duplicates(collapse_copies(lines.select(*columns)), ranges=find_ranges(lines, LINE_KEY, VERSION_ORDER))
 
 
 _KEY_COLS = ["land_id", *LINE_KEY]
@@ -174,7 +180,7 @@ def surviving_lines(lines: DataFrame, columns: list[str] | None = None) -> DataF
     """
     cols = columns or lines.columns
     needed = list(dict.fromkeys([*cols, *LINE_KEY, *VERSION_ORDER]))
-    ann = annotate_duplicates(collapse_copies(lines.select(*needed)))
+    ann = weighted_lines(lines, needed)
     return ann.where(F.col(FIRST_SEQ) == 1).select(*cols, (F.col(GROUP_ROWS) > 1).alias("is_duplicate"))
 
 

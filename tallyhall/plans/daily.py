@@ -37,6 +37,7 @@ from tallyhall.operators.duplicates import (
     FIRST_SEQ,
     GROUP_ROWS,
     LINE_KEY,
+    VERSION_ORDER,
     annotate_duplicates,
     collapse_copies,
     finish_branches,
@@ -66,6 +67,7 @@ from tallyhall.operators.reconcile import (
     legacy_item_totals,
     without_days,
 )
+from tallyhall.operators.version_ranges import find_ranges
 from tallyhall.plans import reports
 from tallyhall.session import checkpoint_dir, materialize
 from tallyhall.sources.schemas import DAILY_SUMMARY, ITEM_DIFF, RUN_STATUS, STAGE_COUNT_COLUMNS
@@ -144,7 +146,9 @@ def sales_line_stages(lines: DataFrame, run: RunLookups, columns: list[str] | No
     s4 = star_enrich(s3, run.locations, run.sales_channels, run.items.history, run.items.master,
                      run.orders_current, run.currency_rates, sizes=run.sizes)
     s6 = apply_channel_mapping(derive_money_measures(s4))
-    merged = finish_branches(annotate_duplicates(s6, key=[*DAY, *LINE_KEY], tie_break=[DAY_PART_ORD, *STAR_ORDS]))
+    key = [*DAY, *LINE_KEY]
+    merged = finish_branches(annotate_duplicates(s6, key, tie_break=[DAY_PART_ORD, *STAR_ORDS],
+                                                 ranges=find_ranges(lines, key, VERSION_ORDER)))
     return attach_hour_range(merged, run.hour_ranges, run.sizes["hour_ranges"])
 
 
