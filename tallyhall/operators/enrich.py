@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tallyhall.functions.dates import day_of_key, iso_weekday, minute_of_day
 from tallyhall.functions.quantity import qty_value
 from tallyhall.functions.status import joined_key_text
+from tallyhall.operators.key_filter import key_filter, may_match
 from tallyhall.operators.lookup import DEFAULT_BROADCAST_ROWS, bounded_broadcast, is_small, with_match_ordinal
 
 MINUTES_PER_DAY = 1440
@@ -219,6 +220,22 @@ def map_codes(lines: DataFrame, sales_channels: DataFrame) -> DataFrame:
     return out.select("land_id", "org_sales_channel_code", "sales_channel_code", "sales_channel_desc", "mapped")
 
 
+def attach_order(
+    lines: DataFrame, orders_current: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, rows: int | None = None
+) -> DataFrame:
+    """Left join to the current online orders. If they are too many to broadcast, only lines that may have an order are shuffled."""
+    if rows is None:
+        rows = orders_current.limit(max_rows + 1).count()
+    orders = _lookup(orders_current, {"olo_order_id": "_ord_key"},
+                     {"order_mode": "order_mode", "platform": "order_platform",
+                      "deliver_long": "deliver_long", "deliver_lat": "deliver_lat"}, "_o_order", max_rows, rows)
+    on_order = [(F.col("order_ref"), "_ord_key")]
+    if is_small(rows, max_rows):
+        return _left(lines, orders, on_order)
+    may = may_match(F.col("order_ref"), key_filter(orders_current, "olo_order_id"))
+    return _left(lines.where(may), orders, on_order).unionByName(lines.where(~may), allowMissingColumns=True)
+
+
 def star_enrich(
     lines: DataFrame,
     locations: DataFrame,
@@ -257,16 +274,11 @@ def star_enrich(
                          f"_o_{role}_master", n, size("item_master"))
         out = _left(out, master.withColumnsRenamed({"_m_brand": f"_m_brand_{role}", "_m_code": f"_m_code_{role}"}),
                     [(F.col("brand"), f"_m_brand_{role}"), (code, f"_m_code_{role}")], False)
-    orders = _lookup(orders_current, {"olo_order_id": "_ord_key"},
-                     {"order_mode": "order_mode", "platform": "order_platform",
-                      "deliver_long": "deliver_long", "deliver_lat": "deliver_lat"}, "_o_order", n, size("orders"))
-    orders = orders.withColumns({"_ord_null": F.lit(False), "_ord_salt": F.lit(0)})
-    spread = ("land_id", "ticket_id", "ticket_seq", "ticket_sub_seq")
-    out = _left(out, orders, null_spread_pairs(F.col("order_ref"), "_ord_key", "_ord_null", "_ord_salt", spread), False)
+    out = attach_order(out, orders_current, n, size("orders"))
     rates = _lookup(currency_rates, {"currency_code": "_r_cur", "rate_date": "_r_date"},
                     {"rate_to_base": "rate_to_base"}, "_o_rate", n, size("currency_rates"))
     out = _left(out, rates, [(F.col("currency_code"), "_r_cur"), (day_of_key(F.col("date_skey")), "_r_date")], False)
-    keys = ["_loc_key", "_ch_key", "_ord_key", "_ord_null", "_ord_salt", "_r_cur", "_r_date"]
+    keys = ["_loc_key", "_ch_key", "_r_cur", "_r_date"]
     keys += [f"{k}_{role}" for role in ("main", "detail") for k in ("_h_brand", "_h_code", "_m_brand", "_m_code")]
     return out.drop(*keys)
 
