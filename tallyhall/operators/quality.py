@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.quantity import is_bad_qty
+from tallyhall.operators.key_filter import key_filter, may_match
 from tallyhall.operators.lookup import bounded_broadcast
-from tallyhall.session import balanced
+from tallyhall.session import balanced, materialize
 from tallyhall.sources.schemas import TICKET_LINES
 
 LINE_COLUMNS = [f.name for f in TICKET_LINES.fields]
+LANDING_KEY = ["brand", "date_skey", "land_id"]
 
 
 def tag_failures(lines: DataFrame, locations: DataFrame) -> DataFrame:
@@ -72,28 +74,46 @@ def day_run_status(lines: DataFrame, days: DataFrame, brand: str) -> DataFrame:
     return out.select("brand", "date_skey", status.alias("status"), "raw_rows", "bad_rows")
 
 
+def _without_copies(lines: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each distinct line once; ``repeated`` holds at least the ``land_id`` of every line that has copies.
+
+    Only lines that a Bloom filter finds among the repeated ids are shuffled to compare them; the others have no copy for certain.
+    """
+    land_id = F.col("land_id")
+    may_repeat = land_id.isNull() | may_match(land_id, key_filter(repeated, "land_id"))
+    return lines.where(~may_repeat).unionByName(lines.where(may_repeat).distinct())
+
+
 def ingest_ticket_lines(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
     """Land raw lines into a Parquet table partitioned by brand and day, keeping each landing id once.
 
-    Re-delivered copies are merged first (copies are identical, so a distinct with map-side combine keeps one), then
-    landing ids already in the table are left out, so re-running a load or re-delivering a batch adds nothing.
+    Re-delivered copies are merged first (copies are identical, so a distinct with map-side combine keeps one), and
+    landing ids already in the table are left out, so re-running a load or re-delivering a batch adds nothing. Both are
+    found from the ids alone, so whole lines are shuffled only to write them, or if they may have copies; when a table that
+    exists gets more new ids than can be broadcast, they are also shuffled to pick the new ones.
     Returns the rows appended.
     """
-    batch = lines.select(*LINE_COLUMNS).distinct()
+    batch = lines.select(*LINE_COLUMNS)
+    ids = batch.groupBy(*LANDING_KEY).agg(F.count(F.lit(1)).alias("copies"))
     try:
-        existing = spark.read.schema(TICKET_LINES).parquet(table_path).select("brand", "date_skey", "land_id")
+        existing = spark.read.schema(TICKET_LINES).parquet(table_path).select(*LANDING_KEY)
         existing.limit(1).collect()
+    except Exception as err:  # no table yet: everything is new
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+    else:
         # Copies of a landing id share its brand and day, so only the partitions this load touches can hold it; their
         # list is bounded by the load's brands and days and prunes the scan of the stored table.
         touched = lines.select("brand", "date_skey").distinct().collect()
         brands = sorted({r.brand for r in touched if r.brand is not None})
         days = sorted({r.date_skey for r in touched if r.date_skey is not None})
         existing = existing.where(F.col("brand").isin(brands) & F.col("date_skey").isin(days))
-        new = batch.join(existing, ["brand", "date_skey", "land_id"], "left_anti")
-    except Exception as err:  # no table yet: everything is new
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        new = batch
+        ids = materialize(ids.join(existing, LANDING_KEY, "left_anti"), "new_line_ids")
+        if ids.isEmpty():
+            return batch.limit(0)
+        unseen = bounded_broadcast(ids.select(*[F.col(c).alias(f"_new_{c}") for c in LANDING_KEY]))
+        batch = batch.join(unseen, [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in LANDING_KEY], "left_semi")
+    new = _without_copies(batch, ids.where("copies > 1"))
     balanced(new, "brand", "date_skey").write.mode("append").partitionBy("brand", "date_skey").parquet(table_path)
     return new
 
